@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from regiomart.operators import aggregates as A
 from regiomart.operators import filters
+from regiomart.operators import sketches as SK
 from regiomart.operators.joins import sold_by
 from regiomart.plans import mart_metrics as MM
+from regiomart.plans import national as N
+from regiomart.plans import tables as TB
 from regiomart.plans import state_metrics as SM
 from regiomart.plans.fact import build_fact
 from regiomart.plans.mart import REVIEW_EACH, REVIEW_MEAN, build_mart
@@ -262,3 +265,96 @@ def top_sold_categories(spark: SparkSession, tables_dir: str, state: str = DEFAU
 
 def top_bought_categories(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     return SM.top_categories(_fact(spark, tables_dir), state, BUY)
+
+
+# ---------------------------------------------------------------- every state at once
+
+
+def all_state_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.all_state_scorecard(_fact(spark, tables_dir))
+
+
+def state_trade_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.state_trade_flows(_fact(spark, tables_dir))
+
+
+def lane_late_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.lane_late_rate(_fact(spark, tables_dir))
+
+
+def all_state_route_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.all_state_route_performance(_fact(spark, tables_dir))
+
+
+def all_state_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.all_state_top_cities(_fact(spark, tables_dir))
+
+
+def all_state_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.all_state_top_categories(_fact(spark, tables_dir))
+
+
+def all_state_city_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.all_state_city_tickets(_fact(spark, tables_dir))
+
+
+def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.seller_scorecard(_fact(spark, tables_dir))
+
+
+def category_supply_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.category_supply_gap(_fact(spark, tables_dir))
+
+
+def monthly_state_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.monthly_state_trade(_fact(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- per-table steps and checks
+
+def order_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TB.order_day_counts(_tables(spark, tables_dir).order_headers)
+
+
+def deadline_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TB.order_deadline_status(_tables(spark, tables_dir).order_headers)
+
+
+def postal_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TB.postal_zones(_tables(spark, tables_dir))
+
+
+def clean_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TB.clean_categories(_tables(spark, tables_dir).products)
+
+
+def clean_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TB.clean_cities(_tables(spark, tables_dir))
+
+
+def raw_data_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TB.raw_data_audit(_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+def approx_distinct_buyers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct buying persons per customer state (customers named by an order)."""
+    t = _tables(spark, tables_dir)
+    buyers = t.customers.join(t.order_headers.select("customer_id"), "customer_id", "left_semi")
+    out = SK.approx_distinct(buyers, ["customer_state"], "customer_unique_id", "buyers")
+    return out.select(F.col("customer_state").alias("state"), "buyers")
+
+
+def approx_distinct_orders_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SK.approx_distinct(_fact(spark, tables_dir), ["customer_state", "customer_city"], "order_id", "orders")
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    mart = _mart(spark, tables_dir, state).where(F.col("route").isNotNull())
+    return SK.approx_quantiles(mart, ["route"], "delivery_days", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def heavy_sellers(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Sellers holding at least ``min_share`` of all order lines."""
+    return SK.heavy_hitters(_tables(spark, tables_dir).order_items, "seller_id", min_share)

@@ -43,11 +43,15 @@ def with_deadline_status(df: DataFrame) -> DataFrame:
     return df.withColumn("deadline_status", deadline_status_col(dd, pd_))
 
 
-def route_col(state: str, seller_state: Column, customer_state: Column,
+def route_col(state: str | Column, seller_state: Column, customer_state: Column,
               origin_zone: Column, destination_zone: Column) -> Column:
     """metro: both ends in the state and the same (non-null) zone; intrastate: both
-    ends in the state; interstate: anything else, unknown customers included."""
-    both_in = (seller_state == F.lit(state)) & (customer_state == F.lit(state))
+    ends in the state; interstate: anything else, unknown customers included.
+
+    ``state`` may be a column, to classify every seller state's lines at once.
+    """
+    state = state if isinstance(state, Column) else F.lit(state)
+    both_in = (seller_state == state) & (customer_state == state)
     return (F.when(both_in & (origin_zone == destination_zone), F.lit(METRO))
             .when(both_in, F.lit(INTRASTATE))
             .otherwise(F.lit(INTERSTATE)))
