@@ -358,3 +358,18 @@ def approx_delivery_days_quantiles(spark: SparkSession, tables_dir: str, state:
 def heavy_sellers(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``min_share`` of all order lines."""
     return SK.heavy_hitters(_tables(spark, tables_dir).order_items, "seller_id", min_share)
+
+
+# ---------------------------------------------------------------- reference statements (DuckDB)
+
+RAW_TABLES_INGEST_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in ("sellers", "customers", "products", "order_headers", "order_items", "order_reviews"))
+ITEMS_OF_STATE_SELLERS_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value
+FROM order_items WHERE seller_id IN (SELECT seller_id FROM sellers WHERE seller_state = 'BA')"""
+HEAVY_SELLERS_SQL = """
+SELECT seller_id, CAST(count(*) AS BIGINT) AS lines FROM order_items WHERE seller_id IS NOT NULL
+GROUP BY seller_id HAVING CAST(count(*) AS DOUBLE) >= 0.01 * (SELECT count(*) FROM order_items)"""
+SELLERS_IN_STATE_SQL = "SELECT * FROM sellers WHERE seller_state = 'BA'"
+DISTINCT_SELLER_IDS_SQL = "SELECT DISTINCT seller_id FROM sellers WHERE seller_state = 'BA'"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 def sold_by(items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Items whose seller is in ``sellers``; a seller listed twice adds no lines."""
-    return items.join(sellers.select("seller_id"), "seller_id", "left_semi")
+    return items.join(sellers.select("seller_id"), "seller_id", "left_semi").select(*items.columns)
 
 
 def with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:

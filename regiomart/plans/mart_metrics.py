@@ -151,3 +151,7 @@ UNION ALL
 UNION ALL
 {_long_sql(f"({TOP_DESTINATION_CITIES_SQL})", 'destination', "customer_city || ' / ' || customer_state",
            'rank', ['line_count'])})"""
+ROUTE_LINES_SQL = "SELECT * FROM mart WHERE route = 'metro'"
+DELIVERED_LINES_SQL = "SELECT * FROM mart WHERE deadline_status IS DISTINCT FROM 'not_delivered'"
+LATE_LINES_SQL = "SELECT * FROM mart WHERE deadline_status = 'late'"
+MART_SQL = "SELECT * FROM mart"

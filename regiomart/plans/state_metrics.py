@@ -210,3 +210,4 @@ STATE_DIAGNOSTICS_SQL = "\nUNION ALL\n".join([
     _long_sql(STATE_LEAD_TIME_SQL, "lead_time", "NULL", "NULL", "avg_delivery_days"),
     _long_sql(ROUTE_LEAD_TIME_SQL, "lead_time", "route", "NULL", "avg_delivery_days"),
 ])
+FACT_SQL = "SELECT * FROM fact"

@@ -32,6 +32,8 @@ def work_root(spark: SparkSession, root: str | None = None) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError("no work folder: pass root= or set spark.checkpoint.dir "
                            "to a folder every executor can reach")
