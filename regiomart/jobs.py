@@ -373,3 +373,25 @@ SELECT seller_id, CAST(count(*) AS BIGINT) AS lines FROM order_items WHERE selle
 GROUP BY seller_id HAVING CAST(count(*) AS DOUBLE) >= 0.01 * (SELECT count(*) FROM order_items)"""
 SELLERS_IN_STATE_SQL = "SELECT * FROM sellers WHERE seller_state = 'BA'"
 DISTINCT_SELLER_IDS_SQL = "SELECT DISTINCT seller_id FROM sellers WHERE seller_state = 'BA'"
+
+
+# ---------------------------------------------------------------- models over the fact
+
+def state_trade_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from regiomart.plans.trade_rank import trade_rank
+    return trade_rank(_fact(spark, tables_dir))
+
+
+def category_demand_forecast(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    from regiomart.plans.forecast import category_demand_forecast as forecast
+    return forecast(_fact(spark, tables_dir), state)
+
+
+def city_delivery_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from regiomart.plans.clusters import city_delivery_clusters as clusters
+    return clusters(_fact(spark, tables_dir))
+
+
+def category_fit_ranking(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    from regiomart.plans.fit import category_fit_ranking as fit
+    return fit(_fact(spark, tables_dir), state)
