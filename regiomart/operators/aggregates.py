@@ -44,7 +44,8 @@ def average_ticket(df: DataFrame) -> DataFrame:
 
 
 def ticket_col():
-    return ratio(F.sum("price"), F.count_distinct("order_id"))
+    """Revenue over distinct orders; an order whose prices are all null counts with total 0."""
+    return ratio(F.coalesce(F.sum("price"), F.lit(0)), F.count_distinct("order_id"))
 
 
 def route_summary(mart: DataFrame) -> DataFrame:

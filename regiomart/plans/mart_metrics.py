@@ -86,7 +86,7 @@ def mart_diagnostics(mart: DataFrame, k: int = TOP_K) -> DataFrame:
 ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM mart"
 GROSS_REVENUE_SQL = f"SELECT {MONEY} AS revenue FROM mart"
 DISTINCT_ORDERS_SQL = "SELECT CAST(count(DISTINCT order_id) AS BIGINT) AS order_count FROM mart"
-AVERAGE_TICKET_SQL = f"SELECT {ratio_sql('sum(price)', 'count(DISTINCT order_id)')} AS avg_ticket FROM mart"
+AVERAGE_TICKET_SQL = f"SELECT {ratio_sql('coalesce(sum(price), 0)', 'count(DISTINCT order_id)')} AS avg_ticket FROM mart"
 ROUTE_SUMMARY_SQL = f"""
 SELECT route, {MONEY} AS revenue, CAST(count(product_id) AS BIGINT) AS item_count,
        avg(delivery_days) AS avg_delivery_days, avg(promised_days) AS avg_promised_days,
@@ -97,14 +97,14 @@ SELECT route, delivered_count, late_count,
        coalesce({ratio_sql('late_count', 'delivered_count', 100.0)}, 0.0) AS late_pct
 FROM (SELECT route,
              CAST(count_if(deadline_status IS DISTINCT FROM 'not_delivered') AS BIGINT) AS delivered_count,
-             CAST(count_if(deadline_status = 'late') AS BIGINT) AS late_count
+             CAST(count_if(deadline_status IS NOT DISTINCT FROM 'late') AS BIGINT) AS late_count
       FROM mart WHERE route IS NOT NULL GROUP BY route)"""
 SELLER_HUB_RANKING_SQL = f"""
 SELECT {rank_sql('revenue', ['seller_city'])} AS rank, seller_city, revenue, item_count, seller_count,
        avg_item_price
 FROM (SELECT seller_city, {MONEY} AS revenue, CAST(count(product_id) AS BIGINT) AS item_count,
              CAST(count(DISTINCT seller_id) AS BIGINT) AS seller_count,
-             {ratio_sql('sum(price)', 'count(price)')} AS avg_item_price
+             {ratio_sql('coalesce(sum(price), 0)', 'count(price)')} AS avg_item_price
       FROM mart WHERE seller_city IS NOT NULL GROUP BY seller_city)"""
 TOP_MART_CATEGORIES_SQL = f"""
 SELECT * FROM (
@@ -136,7 +136,7 @@ def _long_sql(source: str, section: str, label: str, rank: str, metrics: list[st
 MART_DIAGNOSTICS_SQL = f"""
 SELECT * FROM (
 {_long_sql(f"(SELECT {MONEY} AS revenue, count(DISTINCT order_id) AS order_count, "
-           f"{ratio_sql('sum(price)', 'count(DISTINCT order_id)')} AS avg_ticket FROM mart)",
+           f"{ratio_sql('coalesce(sum(price), 0)', 'count(DISTINCT order_id)')} AS avg_ticket FROM mart)",
            'overview', 'NULL', 'NULL', ['revenue', 'order_count', 'avg_ticket'])}
 UNION ALL
 {_long_sql(f"(SELECT s.*, l.delivered_count, l.late_count, l.late_pct FROM ({ROUTE_SUMMARY_SQL}) s "

@@ -114,7 +114,7 @@ def all_state_city_tickets(fact: DataFrame, k: int = TOP_K, sell_min_orders: int
                            buy_min_orders: int = BUY_MIN_ORDERS) -> DataFrame:
     roles = by_role(fact, city=("seller_city", "customer_city")).where(F.col("city").isNotNull())
     per_city = roles.groupBy("side", "state", "city").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("price").alias("_revenue"))
+        F.count_distinct("order_id").alias("orders"), F.coalesce(F.sum("price"), F.lit(0)).alias("_revenue"))
     threshold = F.when(F.col("side") == F.lit(SELL), F.lit(sell_min_orders)).otherwise(F.lit(buy_min_orders))
     kept = per_city.where(F.col("orders") >= threshold).withColumn(
         "avg_ticket", ratio(F.col("_revenue"), F.col("orders")))
@@ -188,7 +188,7 @@ SELECT seller_state, customer_state, delivered_count, late_count,
        coalesce({ratio_sql('late_count', 'delivered_count', 100.0)}, 0.0) AS late_pct
 FROM (SELECT seller_state, customer_state,
              CAST(count_if(deadline_status IS DISTINCT FROM 'not_delivered') AS BIGINT) AS delivered_count,
-             CAST(count_if(deadline_status = 'late') AS BIGINT) AS late_count
+             CAST(count_if(deadline_status IS NOT DISTINCT FROM 'late') AS BIGINT) AS late_count
       FROM fact_status WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL
       GROUP BY seller_state, customer_state)"""
 
@@ -201,7 +201,7 @@ FROM (SELECT seller_state AS state,
              CAST(count(*) AS BIGINT) AS line_count, {MONEY} AS revenue,
              avg(delivery_days) AS avg_delivery_days,
              count_if(deadline_status IS DISTINCT FROM 'not_delivered') AS delivered,
-             count_if(deadline_status = 'late') AS late
+             count_if(deadline_status IS NOT DISTINCT FROM 'late') AS late
       FROM fact_status WHERE seller_state IS NOT NULL GROUP BY ALL)"""
 
 
@@ -219,14 +219,14 @@ WHERE rank <= 5"""
 ALL_STATE_TOP_CITIES_SQL = _top_per_state_sql("city", MONEY, "revenue")
 ALL_STATE_TOP_CATEGORIES_SQL = _top_per_state_sql("product_category_name", MONEY, "revenue")
 ALL_STATE_CITY_TICKETS_SQL = _top_per_state_sql(
-    "city", ratio_sql("sum(price)", "count(DISTINCT order_id)"), "avg_ticket",
+    "city", ratio_sql("coalesce(sum(price), 0)", "count(DISTINCT order_id)"), "avg_ticket",
     f"HAVING count(DISTINCT order_id) >= CASE WHEN side = 'sell' THEN {SELL_MIN_ORDERS} ELSE {BUY_MIN_ORDERS} END")
 
 SELLER_SCORECARD_SQL = f"""
 SELECT seller_id, max(seller_state) AS seller_state, {MONEY} AS revenue,
        CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS line_count,
        avg(delivery_days) AS avg_delivery_days,
-       coalesce({ratio_sql("count_if(deadline_status = 'late')",
+       coalesce({ratio_sql("count_if(deadline_status IS NOT DISTINCT FROM 'late')",
                            "count_if(deadline_status IS DISTINCT FROM 'not_delivered')", 100.0)}, 0.0) AS late_pct,
        avg(review_score) AS avg_review_score
 FROM fact_status WHERE seller_id IS NOT NULL GROUP BY seller_id"""

@@ -129,14 +129,14 @@ FROM (SELECT {money_if(_side(SELL))} AS revenue, {MONEY} AS national FROM fact)"
 STATE_BUY_SHARE_SQL = f"""
 SELECT revenue, {ratio_sql('revenue', 'national', 100.0)} AS share_pct
 FROM (SELECT {money_if(_side(BUY))} AS revenue, {MONEY} AS national FROM fact)"""
-STATE_SELL_TICKET_SQL = (f"SELECT {ratio_sql('sum(price)', 'count(DISTINCT order_id)')} AS avg_ticket "
+STATE_SELL_TICKET_SQL = (f"SELECT {ratio_sql('coalesce(sum(price), 0)', 'count(DISTINCT order_id)')} AS avg_ticket "
                          f"FROM fact WHERE {_side(SELL)}")
-STATE_BUY_TICKET_SQL = (f"SELECT {ratio_sql('sum(price)', 'count(DISTINCT order_id)')} AS avg_ticket "
+STATE_BUY_TICKET_SQL = (f"SELECT {ratio_sql('coalesce(sum(price), 0)', 'count(DISTINCT order_id)')} AS avg_ticket "
                         f"FROM fact WHERE {_side(BUY)}")
 TRADE_BALANCE_SQL = f"""
 SELECT sold, bought, CAST(sold - bought AS DECIMAL(23,2)) AS balance
 FROM (SELECT {money_if(_side(SELL))} AS sold, {money_if(_side(BUY))} AS bought FROM fact)"""
-NATIONAL_TICKET_SQL = f"SELECT {ratio_sql('sum(price)', 'count(DISTINCT order_id)')} AS avg_ticket FROM fact"
+NATIONAL_TICKET_SQL = f"SELECT {ratio_sql('coalesce(sum(price), 0)', 'count(DISTINCT order_id)')} AS avg_ticket FROM fact"
 STATE_LEAD_TIME_SQL = f"SELECT avg(delivery_days) AS avg_delivery_days FROM fact WHERE {_side(SELL)}"
 _ROUTED_SALES = f"""(SELECT *, {route_sql('BA', 'seller_state', 'customer_state', zone_sql('seller_zip_code_prefix'),
                                            zone_sql('customer_zip_code_prefix'))} AS route
@@ -155,11 +155,11 @@ SELECT * FROM fact WHERE {_side(BUY)} AND customer_city IN (
   GROUP BY customer_city HAVING count(DISTINCT order_id) >= 5)"""
 CITY_TICKET_SQL = f"""
 SELECT 'sell' AS side, seller_city AS city, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
-       {MONEY} AS revenue, {ratio_sql('sum(price)', 'count(DISTINCT order_id)')} AS avg_ticket
+       {MONEY} AS revenue, {ratio_sql('coalesce(sum(price), 0)', 'count(DISTINCT order_id)')} AS avg_ticket
 FROM fact WHERE {_side(SELL)} AND seller_city IS NOT NULL GROUP BY seller_city
 UNION ALL
 SELECT 'buy', customer_city, CAST(count(DISTINCT order_id) AS BIGINT), {MONEY},
-       {ratio_sql('sum(price)', 'count(DISTINCT order_id)')}
+       {ratio_sql('coalesce(sum(price), 0)', 'count(DISTINCT order_id)')}
 FROM fact WHERE {_side(BUY)} AND customer_city IS NOT NULL GROUP BY customer_city"""
 
 
@@ -175,7 +175,7 @@ def _top_ticket_sql(key: str, where: str, n: int) -> str:
     return f"""
 SELECT * FROM (
   SELECT {rank_sql('avg_ticket', [key])} AS rank, {key}, avg_ticket
-  FROM (SELECT {key}, {ratio_sql('sum(price)', 'count(DISTINCT order_id)')} AS avg_ticket FROM fact
+  FROM (SELECT {key}, {ratio_sql('coalesce(sum(price), 0)', 'count(DISTINCT order_id)')} AS avg_ticket FROM fact
         WHERE {where} AND {key} IS NOT NULL GROUP BY {key} HAVING count(DISTINCT order_id) >= {n}))
 WHERE rank <= 5"""
 
