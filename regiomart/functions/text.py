@@ -21,15 +21,32 @@ WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 _LETTER_OR_OTHER_RUNS = r"\p{L}+|\P{L}+"
 
 
+# Stands in for the original spaces while ``initcap`` works on added ones.
+_SPACE_MARK = "\uE000"
+
+
+def title_case_by_runs(c: Column) -> Column:
+    """Title case by splitting into alternating runs of letters and non-letters;
+    ``initcap`` capitalises exactly the first letter of a run of letters and
+    leaves a run without letters unchanged. Exact for any input, but the
+    lambda is interpreted row by row."""
+    runs = F.regexp_extract_all(c, F.lit(_LETTER_OR_OTHER_RUNS), 0)
+    return F.array_join(F.transform(runs, F.initcap), "")
+
+
 def title_case(c: Column) -> Column:
     """Upper-case the first letter of every run of letters and lower-case the rest.
 
-    The string is split into alternating runs of letters and non-letters;
-    ``initcap`` on a run of letters capitalises exactly its first letter,
-    and leaves a run without letters unchanged. Accents are kept.
+    Built from code-generated string functions only: original spaces are
+    parked on a private-use character, a space is put before every run of
+    letters that follows a non-letter, ``initcap`` capitalises after each
+    space, and the added spaces are taken out again. Text that already holds
+    the private-use character takes the exact run-splitting form instead.
     """
-    runs = F.regexp_extract_all(c, F.lit(_LETTER_OR_OTHER_RUNS), 0)
-    return F.array_join(F.transform(runs, F.initcap), "")
+    parked = F.replace(c, F.lit(" "), F.lit(_SPACE_MARK))
+    spaced = F.regexp_replace(parked, r"(\P{L})(?=\p{L})", "$1 ")
+    fast = F.replace(F.replace(F.initcap(spaced), F.lit(" "), F.lit("")), F.lit(_SPACE_MARK), F.lit(" "))
+    return F.when(F.instr(c, _SPACE_MARK) > 0, title_case_by_runs(c)).otherwise(fast)
 
 
 def strip_space(c: Column) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from regiomart.functions import revenue
 from regiomart.operators import aggregates as A
 from regiomart.operators.rankings import ranked
+from regiomart.plans import report as R
 from regiomart.plans.reference_sql import MONEY, rank_sql, ratio_sql
-from regiomart.schemas import REPORT_SCHEMA
 
 TOP_K = 5
 
@@ -41,45 +41,54 @@ def delivery_delay_histogram(mart: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("line_count")))
 
 
-def _long(df: DataFrame, section: str, label, rank, metrics: list[str]) -> DataFrame:
-    wide = df.select(F.lit(section).alias("section"), rank.cast("bigint").alias("rank"),
-                     label.cast("string").alias("label"),
-                     *[F.col(m).cast("double").alias(m) for m in metrics])
-    return wide.unpivot(["section", "rank", "label"], metrics, "metric", "value")
-
-
 def mart_diagnostics(mart: DataFrame, k: int = TOP_K) -> DataFrame:
     """Overview, route performance, seller hubs, top categories and top destinations
-    as one long table ``(section, rank, label, metric, value)``."""
-    null_rank, null_label = F.lit(None).cast("bigint"), F.lit(None).cast("string")
-    overview = mart.agg(revenue().alias("revenue"), F.count_distinct("order_id").alias("order_count"),
-                        A.ticket_col().alias("avg_ticket"))
-    delivered, late = A.late_counts()
-    routes = (mart.where(F.col("route").isNotNull()).groupBy("route").agg(
-        revenue().alias("revenue"), F.count("product_id").alias("item_count"),
-        A.avg_of("delivery_days").alias("avg_delivery_days"),
-        A.avg_of("promised_days").alias("avg_promised_days"),
-        A.avg_of("review_score").alias("avg_review_score"),
-        delivered.alias("delivered_count"), late.alias("late_count"))
-        .withColumn("late_pct", A.late_pct_col(F.col("late_count"), F.col("delivered_count"))))
-    hubs = seller_hub_ranking(mart)
-    cats = top_mart_categories(mart, k)
-    dests = top_destination_cities(mart, k)
-    parts = [
-        _long(overview, "overview", null_label, null_rank, ["revenue", "order_count", "avg_ticket"]),
-        _long(routes, "route", F.col("route"), null_rank,
-              ["revenue", "item_count", "avg_delivery_days", "avg_promised_days", "avg_review_score",
-               "delivered_count", "late_count", "late_pct"]),
-        _long(hubs, "hub", F.col("seller_city"), F.col("rank"),
-              ["revenue", "item_count", "seller_count", "avg_item_price"]),
-        _long(cats, "category", F.col("product_category_name"), F.col("rank"), ["revenue"]),
-        _long(dests, "destination", F.concat_ws(" / ", "customer_city", "customer_state"), F.col("rank"),
-              ["line_count"]),
+    as one long table ``(section, rank, label, metric, value)``, in one pass over the mart.
+
+    Each mart row feeds five sections; the per-section distinct count reads a
+    section-specific column (orders for the overview, sellers for the hubs),
+    so one distinct aggregate serves them all.
+    """
+    status = F.col("deadline_status")
+    common = dict(price=F.col("price"), product_id=F.col("product_id"), dd=F.col("delivery_days"),
+                  pd=F.col("promised_days"), score=F.col("review_score"), status=status)
+    entries = [
+        R.entry("overview", distinct=F.col("order_id"), **common),
+        R.entry("route", key1=F.col("route"), distinct=F.lit(None).cast("string"), **common),
+        R.entry("hub", key1=F.col("seller_city"), distinct=F.col("seller_id"), **common),
+        R.entry("category", key1=F.col("product_category_name"), distinct=F.lit(None).cast("string"), **common),
+        R.entry("destination", key1=F.col("customer_city"), key2=F.col("customer_state"),
+                distinct=F.lit(None).cast("string"), **common),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA])
+    delivered, late = A.late_counts("status")
+    g = R.tagged(mart, entries).groupBy("kind", "key1", "key2").agg(
+        revenue().alias("revenue"), F.count("product_id").alias("item_count"),
+        F.count_distinct("distinct").alias("distinct"), F.count(F.lit(1)).alias("line_count"),
+        A.avg_of("dd").alias("avg_delivery_days"), A.avg_of("pd").alias("avg_promised_days"),
+        A.avg_of("score").alias("avg_review_score"), delivered.alias("delivered_count"),
+        late.alias("late_count"), A.ratio(F.sum("price"), F.count("price")).alias("avg_item_price"))
+    g = g.withColumns({
+        "avg_ticket": A.ratio(F.col("revenue"), F.col("distinct")),
+        "late_pct": A.late_pct_col(F.col("late_count"), F.col("delivered_count")),
+        "by_revenue": R.rank_in_kind("revenue"),
+        "by_lines": R.rank_in_kind("line_count"),
+    })
+    kind, key = F.col("kind"), F.col("key1")
+    overview, route, hub = kind == "overview", kind == "route", kind == "hub"
+    category = (kind == "category") & (F.col("by_revenue") <= k)
+    destination = (kind == "destination") & (F.col("by_lines") <= k)
+    rows = [R.report_row("overview", m, F.col(c), overview)
+            for m, c in (("revenue", "revenue"), ("order_count", "distinct"), ("avg_ticket", "avg_ticket"))]
+    rows += [R.report_row("route", m, F.col(m), route, label=key)
+             for m in ("revenue", "item_count", "avg_delivery_days", "avg_promised_days", "avg_review_score",
+                       "delivered_count", "late_count", "late_pct")]
+    rows += [R.report_row("hub", m, F.col(c), hub, F.col("by_revenue"), key)
+             for m, c in (("revenue", "revenue"), ("item_count", "item_count"), ("seller_count", "distinct"),
+                          ("avg_item_price", "avg_item_price"))]
+    rows.append(R.report_row("category", "revenue", F.col("revenue"), category, F.col("by_revenue"), key))
+    rows.append(R.report_row("destination", "line_count", F.col("line_count"), destination, F.col("by_lines"),
+                             F.concat_ws(" / ", key, F.col("key2"))))
+    return R.emit(g, rows)
 
 
 # Reference statements over the ``mart`` CTE (see reference_sql.mart_ctes).

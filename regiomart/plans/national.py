@@ -10,13 +10,14 @@ the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiomart.functions import postal_zone, ratio, revenue
 from regiomart.operators import aggregates as A
 from regiomart.operators.derive import deadline_status_col, promised_days_col, route_col
 from regiomart.operators.rankings import ranked_within
+from regiomart.plans import report as R
 from regiomart.plans.reference_sql import (
     MONEY, fact_with_status_ctes, money_if, ratio_sql, route_sql, zone_sql,
 )
@@ -44,25 +45,31 @@ def by_role(fact: DataFrame, **role_columns: tuple[str, str]) -> DataFrame:
     return roles.where(F.col("state").isNotNull())
 
 
-def national_total(fact: DataFrame) -> Column:
-    """National revenue as a scalar subquery (one value; the fact's shuffles are reused)."""
-    return fact.select(revenue().alias("n")).scalar()
-
-
 def all_state_scorecard(fact: DataFrame) -> DataFrame:
-    """Per state: revenue sold and bought, national shares, tickets and trade balance."""
-    per_side = (by_role(fact).groupBy("state", "side")
-                .agg(revenue().alias("revenue"), F.count_distinct("order_id").alias("orders")))
-    sell, buy = F.col("side") == F.lit(SELL), F.col("side") == F.lit(BUY)
-    wide = per_side.groupBy("state").agg(
+    """Per state: revenue sold and bought, national shares, tickets and trade balance.
+
+    One pass over the fact: each row feeds the national total, its seller's
+    state and its customer's state. The national total reaches the state rows
+    through a window over the aggregated rows (two per state).
+    """
+    no_order = F.lit(None).cast("string")
+    entries = [R.entry("national", order_id=no_order, price=F.col("price")),
+               R.entry(SELL, key1=F.col("seller_state"), order_id=F.col("order_id"), price=F.col("price")),
+               R.entry(BUY, key1=F.col("customer_state"), order_id=F.col("order_id"), price=F.col("price"))]
+    g = R.tagged(fact, entries).groupBy("kind", "key1").agg(
+        revenue().alias("revenue"), F.count_distinct("order_id").alias("orders"))
+    g = g.withColumn("national", F.max(F.when(F.col("kind") == "national", F.col("revenue")))
+                     .over(Window.partitionBy()))
+    sell, buy = F.col("kind") == F.lit(SELL), F.col("kind") == F.lit(BUY)
+    wide = g.where(F.col("kind") != "national").groupBy(F.col("key1").alias("state")).agg(
         A.money_sum("revenue", sell).alias("sell_revenue"), A.money_sum("revenue", buy).alias("buy_revenue"),
         F.coalesce(F.sum(F.when(sell, F.col("orders"))), F.lit(0)).alias("sell_orders"),
-        F.coalesce(F.sum(F.when(buy, F.col("orders"))), F.lit(0)).alias("buy_orders"))
-    national = national_total(fact)
+        F.coalesce(F.sum(F.when(buy, F.col("orders"))), F.lit(0)).alias("buy_orders"),
+        F.max("national").alias("national"))
     return wide.select(
         "state", "sell_revenue", "buy_revenue",
-        ratio(F.col("sell_revenue"), national, 100.0).alias("sell_share_pct"),
-        ratio(F.col("buy_revenue"), national, 100.0).alias("buy_share_pct"),
+        ratio(F.col("sell_revenue"), F.col("national"), 100.0).alias("sell_share_pct"),
+        ratio(F.col("buy_revenue"), F.col("national"), 100.0).alias("buy_share_pct"),
         ratio(F.col("sell_revenue"), F.col("sell_orders")).alias("sell_ticket"),
         ratio(F.col("buy_revenue"), F.col("buy_orders")).alias("buy_ticket"),
         (F.col("sell_revenue") - F.col("buy_revenue")).cast("decimal(23,2)").alias("balance"))

@@ -70,51 +70,74 @@ def shares_and_tickets(fact: DataFrame, state: str) -> DataFrame:
         F.count_distinct(F.when(buy, F.col("order_id"))).alias("buy_orders"))
 
 
-def state_diagnostics(fact: DataFrame, state: str = DEFAULT_STATE, k: int = TOP_K) -> DataFrame:
-    """Shares, tickets, city and category rankings and lead times as one long table."""
-    null_rank, null_label = F.lit(None).cast("bigint"), F.lit(None).cast("string")
-
-    def long(df, section, label, rank, metrics):
-        wide = df.select(F.lit(section).alias("section"), rank.cast("bigint").alias("rank"),
-                         label.cast("string").alias("label"),
-                         *[F.col(m).cast("double").alias(m) for m in metrics])
-        return wide.unpivot(["section", "rank", "label"], metrics, "metric", "value")
-
-    totals = shares_and_tickets(fact, state)
-    national = totals.select(F.col("national").alias("revenue"))
-    share = totals.select(
-        F.inline(F.array(
-            F.struct(F.lit(SELL).alias("side"), F.col("sell_revenue").cast("double").alias("revenue"),
-                     A.ratio(F.col("sell_revenue"), F.col("national"), 100.0).alias("share_pct"),
-                     A.ratio(F.col("sell_revenue"), F.col("sell_orders")).alias("avg_ticket")),
-            F.struct(F.lit(BUY).alias("side"), F.col("buy_revenue").cast("double").alias("revenue"),
-                     A.ratio(F.col("buy_revenue"), F.col("national"), 100.0).alias("share_pct"),
-                     A.ratio(F.col("buy_revenue"), F.col("buy_orders")).alias("avg_ticket")))))
-    sales = in_state(fact, state, SELL)
-    lead = A.lead_time(sales)
-    lead_routes = A.lead_time(with_route(sales, state), ["route"])
-    parts = [
-        long(national, "national", null_label, null_rank, ["revenue"]),
-        long(share, "share", F.col("side"), null_rank, ["revenue", "share_pct", "avg_ticket"]),
-        long(top_cities_by_revenue(fact, state, SELL, k), "top_selling_city", F.col("seller_city"),
-             F.col("rank"), ["revenue"]),
-        long(top_cities_by_revenue(fact, state, BUY, k), "top_buying_city", F.col("customer_city"),
-             F.col("rank"), ["revenue"]),
-        long(top_cities_by_ticket(fact, state, SELL, k=k), "top_sell_ticket_city", F.col("seller_city"),
-             F.col("rank"), ["avg_ticket"]),
-        long(top_cities_by_ticket(fact, state, BUY, k=k), "top_buy_ticket_city", F.col("customer_city"),
-             F.col("rank"), ["avg_ticket"]),
-        long(top_categories(fact, state, SELL, k), "top_sold_category", F.col("product_category_name"),
-             F.col("rank"), ["revenue"]),
-        long(top_categories(fact, state, BUY, k), "top_bought_category", F.col("product_category_name"),
-             F.col("rank"), ["revenue"]),
-        long(lead, "lead_time", null_label, null_rank, ["avg_delivery_days"]),
-        long(lead_routes, "lead_time", F.col("route"), null_rank, ["avg_delivery_days"]),
+def state_diagnostics(fact: DataFrame, state: str = DEFAULT_STATE, k: int = TOP_K,
+                      sell_min_orders: int = SELL_MIN_ORDERS, buy_min_orders: int = BUY_MIN_ORDERS) -> DataFrame:
+    """Shares, tickets, city and category rankings and lead times as one long table,
+    in one pass over the fact.
+
+    Every fact row feeds the national total; rows of the state's sellers also
+    feed the sell-side sections and rows of its customers the buy-side ones.
+    """
+    from pyspark.sql import Window
+    from regiomart.plans import report as R
+    from regiomart.operators.derive import route_col
+    from regiomart.functions import postal_zone
+
+    sell = F.col("seller_state") == F.lit(state)
+    buy = F.col("customer_state") == F.lit(state)
+    no_order = F.lit(None).cast("string")
+    route = route_col(state, F.col("seller_state"), F.col("customer_state"),
+                      postal_zone(F.col("seller_zip_code_prefix")), postal_zone(F.col("customer_zip_code_prefix")))
+    v = dict(price=F.col("price"), dd=F.col("delivery_days"))
+    entries = [
+        R.entry("national", order_id=no_order, **v),
+        R.entry("sell", sell, order_id=F.col("order_id"), **v),
+        R.entry("buy", buy, order_id=F.col("order_id"), **v),
+        R.entry("sell_city", sell, F.col("seller_city"), order_id=F.col("order_id"), **v),
+        R.entry("buy_city", buy, F.col("customer_city"), order_id=F.col("order_id"), **v),
+        R.entry("sell_category", sell, F.col("product_category_name"), order_id=no_order, **v),
+        R.entry("buy_category", buy, F.col("product_category_name"), order_id=no_order, **v),
+        R.entry("sell_route", sell, route, order_id=no_order, **v),
+    ]
+    g = R.tagged(fact, entries).groupBy("kind", "key1", "key2").agg(
+        revenue().alias("revenue"), F.count_distinct("order_id").alias("orders"),
+        A.avg_of("dd").alias("avg_delivery_days"))
+    kind, key = F.col("kind"), F.col("key1")
+    threshold = F.when(kind == "sell_city", F.lit(sell_min_orders)).otherwise(F.lit(buy_min_orders))
+    eligible = F.col("orders") >= threshold
+    # The national total sits on one row; a window over the aggregated rows
+    # (a handful per city and category of one state) hands it to the others.
+    national = F.max(F.when(kind == "national", F.col("revenue"))).over(Window.partitionBy())
+    g = g.withColumns({
+        "share_pct": A.ratio(F.col("revenue"), national, 100.0),
+        "avg_ticket": A.ratio(F.col("revenue"), F.col("orders")),
+        "by_revenue": R.rank_in_kind("revenue"),
+        "eligible": eligible,
+    }).withColumn("by_ticket", R.rank_in_kind("avg_ticket", F.col("eligible")))
+    top_rev, top_ticket = F.col("by_revenue") <= k, F.col("eligible") & (F.col("by_ticket") <= k)
+    rows = [R.report_row("national", "revenue", F.col("revenue"), kind == "national")]
+    for side in (SELL, BUY):
+        on = kind == side
+        rows += [R.report_row("share", m, F.col(m), on, label=F.lit(side))
+                 for m in ("revenue", "share_pct", "avg_ticket")]
+    rows += [
+        R.report_row("top_selling_city", "revenue", F.col("revenue"), (kind == "sell_city") & top_rev,
+                     F.col("by_revenue"), key),
+        R.report_row("top_buying_city", "revenue", F.col("revenue"), (kind == "buy_city") & top_rev,
+                     F.col("by_revenue"), key),
+        R.report_row("top_sell_ticket_city", "avg_ticket", F.col("avg_ticket"), (kind == "sell_city") & top_ticket,
+                     F.col("by_ticket"), key),
+        R.report_row("top_buy_ticket_city", "avg_ticket", F.col("avg_ticket"), (kind == "buy_city") & top_ticket,
+                     F.col("by_ticket"), key),
+        R.report_row("top_sold_category", "revenue", F.col("revenue"), (kind == "sell_category") & top_rev,
+                     F.col("by_revenue"), key),
+        R.report_row("top_bought_category", "revenue", F.col("revenue"), (kind == "buy_category") & top_rev,
+                     F.col("by_revenue"), key),
+        R.report_row("lead_time", "avg_delivery_days", F.col("avg_delivery_days"), kind == "sell"),
+        R.report_row("lead_time", "avg_delivery_days", F.col("avg_delivery_days"), kind == "sell_route",
+                     label=key),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA])
+    return R.emit(g, rows)
 
 
 # Reference statements over the ``fact`` CTE (see reference_sql.FACT_CTES), for state BA.

@@ -3,7 +3,7 @@ clean names, and a consistency audit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiomart.functions import clean_category, clean_city, postal_zone
@@ -44,47 +44,57 @@ def clean_cities(tables: MarketplaceTables) -> DataFrame:
     return parties.withColumn("city", clean_city(F.col("raw")))
 
 
-def _count(df: DataFrame, table: str, check: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(table).alias("table_name"), F.lit(check).alias("check"), "row_count")
-
-
-def _orphans(df: DataFrame, key: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Rows of ``df`` with a non-null ``key`` matching no ``dim`` row (anti join)."""
-    return df.where(F.col(key).isNotNull()).join(
-        dim.select(F.col(dim_key).alias(key)), key, "left_anti")
+def _table_audit(df: DataFrame, name: str, flags: dict[str, Column],
+                 orphans: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
+    """All checks of one table in one grouped pass.
+
+    Rows are first grouped by every column, which gives each distinct row with
+    its multiplicity (the repeated-row count falls out of it) and shrinks the
+    table by its copies before the orphan lookups. Each orphan check is a left
+    join with the distinct keys of the other table, so it adds no rows.
+    """
+    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    conditions = dict(flags)
+    for check, (key, dim, dim_key) in orphans.items():
+        found = f"_found_{check}"
+        keys = dim.select(F.col(dim_key).alias(found)).where(F.col(found).isNotNull()).distinct()
+        grouped = grouped.join(keys, grouped[key] == keys[found], "left")
+        conditions[check] = F.col(key).isNotNull() & F.col(found).isNull()
+    copies = F.col("_copies")
+    sums = [F.sum(copies).alias("rows"), F.sum(copies - F.lit(1)).alias("repeated_rows")]
+    sums += [F.sum(F.when(cond, copies).otherwise(F.lit(0))).alias(check) for check, cond in conditions.items()]
+    checks = ["rows", "repeated_rows", *conditions]
+    totals = grouped.agg(*sums).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in checks])
+    return totals.select(F.lit(name).alias("table_name"), *checks).unpivot(
+        ["table_name"], checks, "check", "row_count")
 
 
 def raw_data_audit(tables: MarketplaceTables) -> DataFrame:
     """Counts of repeated rows, orphan keys, null keys and impossible delivery records."""
-    checks = []
-    for name in ("sellers", "customers", "products", "order_headers", "order_items", "order_reviews"):
-        df = tables.get(name)
-        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
-        checks.append(_count(df, name, "rows"))
-        checks.append(df.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("table_name"), F.lit("repeated_rows").alias("check"),
-            (F.col("n") - distinct_rows).alias("row_count")))
-    items, orders, t = tables.order_items, tables.order_headers, tables
-    checks += [
-        _count(_orphans(items, "order_id", orders, "order_id"), "order_items", "unknown_order"),
-        _count(_orphans(items, "product_id", t.products, "product_id"), "order_items", "unknown_product"),
-        _count(items.where(F.col("product_id").isNull()), "order_items", "null_product"),
-        _count(_orphans(items, "seller_id", t.sellers, "seller_id"), "order_items", "unknown_seller"),
-        _count(items.where(F.col("price").isNull()), "order_items", "null_price"),
-        _count(_orphans(orders, "customer_id", t.customers, "customer_id"), "order_headers", "unknown_customer"),
-        _count(orders.where(F.col("order_status").isNull()), "order_headers", "null_status"),
-        _count(orders.where((F.col("order_status") == F.lit("delivered"))
-                            & F.col("order_delivered_customer_date").isNull()),
-               "order_headers", "delivered_without_date"),
-        _count(orders.where(F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp")),
-               "order_headers", "delivery_before_purchase"),
-        _count(_orphans(t.order_reviews, "order_id", orders, "order_id"), "order_reviews", "unknown_order"),
-        _count(t.order_reviews.where(F.col("review_score").isNull()), "order_reviews", "null_score"),
+    t = tables
+    delivered_at = F.col("order_delivered_customer_date")
+    audits = [
+        _table_audit(t.sellers, "sellers", {}, {}),
+        _table_audit(t.customers, "customers", {}, {}),
+        _table_audit(t.products, "products", {}, {}),
+        _table_audit(t.order_headers, "order_headers", {
+            "null_status": F.col("order_status").isNull(),
+            "delivered_without_date": (F.col("order_status") == F.lit("delivered")) & delivered_at.isNull(),
+            "delivery_before_purchase": delivered_at < F.col("order_purchase_timestamp"),
+        }, {"unknown_customer": ("customer_id", t.customers, "customer_id")}),
+        _table_audit(t.order_items, "order_items", {
+            "null_product": F.col("product_id").isNull(),
+            "null_price": F.col("price").isNull(),
+        }, {"unknown_order": ("order_id", t.order_headers, "order_id"),
+            "unknown_product": ("product_id", t.products, "product_id"),
+            "unknown_seller": ("seller_id", t.sellers, "seller_id")}),
+        _table_audit(t.order_reviews, "order_reviews", {
+            "null_score": F.col("review_score").isNull(),
+        }, {"unknown_order": ("order_id", t.order_headers, "order_id")}),
     ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
+    out = audits[0]
+    for a in audits[1:]:
+        out = out.unionByName(a)
     return out
 
 

@@ -77,13 +77,14 @@ def _conform(df: DataFrame, table: str, from_text: bool) -> DataFrame:
 
 
 def _locate(spark: SparkSession, root: str, name: str, fmt: str | None) -> tuple[str, str]:
+    """``<root>/<name>.<fmt>`` (file or folder), else a folder ``<root>/<name>``."""
     root = root.rstrip("/")
-    candidates = []
-    for f in ([fmt] if fmt else ["parquet", "csv"]):
-        candidates += [(f"{root}/{name}.{f}", f), (f"{root}/{name}", f)]
-    for path, f in candidates:
-        if fs.exists(spark, path):
-            return path, f
+    formats = [fmt] if fmt else ["parquet", "csv"]
+    for f in formats:
+        if fs.exists(spark, f"{root}/{name}.{f}"):
+            return f"{root}/{name}.{f}", f
+    if fs.exists(spark, f"{root}/{name}"):
+        return f"{root}/{name}", formats[0]
     raise FileNotFoundError(f"table {name} not found under {root}")
 
 
@@ -97,7 +98,9 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path))
         return _conform(raw, name, from_text=True)
-    return _conform(spark.read.parquet(path), name, from_text=False)
+    # The declared schema binds Parquet columns by name and spares Spark from
+    # opening file footers to infer it; a column the file lacks reads as null.
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, root: str, fmt: str | None = None) -> MarketplaceTables:
