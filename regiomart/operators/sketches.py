@@ -1,8 +1,11 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use Greenwald-Khanna summaries (``percentile_approx``); both merge partial
-sketches map-side, so a heavy group never gathers its raw rows in one task.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``):
+a group with few values keeps an exact list of hash coupons, so small cities
+are counted exactly, and a large group switches to HLL registers with about
+0.8% relative standard error at lgK = 14. Quantiles use Greenwald-Khanna
+summaries (``percentile_approx``). All of them merge partial sketches
+map-side, so a heavy group never gathers its raw rows in one task.
 """
 
 from __future__ import annotations
@@ -12,20 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches: 1%, so that
-# estimates stay well inside a 5% relative error.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: 2^14 registers, about 0.8% relative standard
+# error, so a 5% bound is more than six standard errors away.
+DISTINCT_LG_K = 14
 # Quantile summary accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, out: str,
-                    rsd: float = DISTINCT_RSD) -> DataFrame:
+                    lg_k: int = DISTINCT_LG_K) -> DataFrame:
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
-    return df.where(cond).groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias(out))
+    sketches = df.where(cond).groupBy(*keys).agg(F.hll_sketch_agg(column, lg_k).alias("_sketch"))
+    return sketches.select(*keys, F.hll_sketch_estimate("_sketch").cast("bigint").alias(out))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], column: str, quantiles: dict[str, float],

@@ -54,6 +54,22 @@ def _checked_cast(c: Column, name: str, dtype: T.DataType) -> Column:
         F.lit(f"malformed value for {name} ({dtype.simpleString()}): "), c))).otherwise(parsed)
 
 
+def _all_parse(df: DataFrame, schema: T.StructType) -> Column:
+    """True for a row whose typed text values all parse; raises on the first that
+    does not. As a filter it is kept even when no typed column is used later."""
+    messages = []
+    for f in schema:
+        if f.name not in df.columns or isinstance(f.dataType, T.StringType):
+            continue
+        c = F.when(~F.col(f"`{f.name}`").isin(*NULL_TOKENS), F.col(f"`{f.name}`"))
+        messages.append(F.when(c.isNotNull() & c.try_cast(f.dataType).isNull(), F.concat(
+            F.lit(f"malformed value for {f.name} ({f.dataType.simpleString()}): "), c)))
+    if not messages:
+        return F.lit(True)
+    message = F.coalesce(*messages)
+    return F.when(message.isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
+
+
 def _conform(df: DataFrame, table: str, from_text: bool) -> DataFrame:
     schema = RAW_SCHEMAS[table]
     present = set(df.columns)
@@ -61,6 +77,8 @@ def _conform(df: DataFrame, table: str, from_text: bool) -> DataFrame:
     missing = [f.name for f in schema if f.name not in present and f.name not in optional]
     if missing:
         raise ValueError(f"table {table} lacks columns {missing}")
+    if from_text:
+        df = df.where(_all_parse(df, schema))
     cols = []
     for f in schema:
         if f.name not in present:
@@ -109,7 +127,12 @@ def read_tables(spark: SparkSession, root: str, fmt: str | None = None) -> Marke
 
 
 def ingest_counts(tables: MarketplaceTables) -> DataFrame:
-    """Rows read per table, repeats included: ``(table, row_count)``."""
+    """Rows read per table, repeats included: ``(table, row_count)``.
+
+    Text inputs are validated row by row while they are read (see
+    ``_conform``), so the count raises on a malformed value even though it
+    uses no column.
+    """
     parts = [tables.get(n).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table"), "row_count") for n in TABLE_NAMES]
     out = parts[0]
