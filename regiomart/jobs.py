@@ -99,11 +99,17 @@ def mart_csv_load(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STA
     return read_mart_csv(spark, path or mart_csv_folder(spark, state, root))
 
 
-def mart_diagnostics(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
-                     root: str | None = None) -> DataFrame:
-    """Build and store the mart, then report on the stored copy."""
-    stored = dashboard_mart_build(spark, tables_dir, state, root)
-    return MM.mart_diagnostics(stored)
+def mart_diagnostics(spark: SparkSession, tables_dir: str | None, state: str = DEFAULT_STATE,
+                     root: str | None = None, rebuild: bool = True) -> DataFrame:
+    """Report on the stored mart of ``state``.
+
+    With ``rebuild`` the mart is first built from the raw tables and stored;
+    without it the report runs apart from the build, on the current stored
+    version, and raises when none was stored.
+    """
+    if rebuild:
+        dashboard_mart_build(spark, tables_dir, state, root)
+    return MM.mart_diagnostics(read_stored(spark, mart_table_name(state), MART_SCHEMA, root))
 
 
 def state_diagnostics(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
@@ -199,6 +205,14 @@ def delivery_delay_histogram(spark: SparkSession, tables_dir: str, state: str =
     return MM.delivery_delay_histogram(_mart(spark, tables_dir, state))
 
 
+def review_score_by_delay(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    return MM.review_score_by_delay(_mart(spark, tables_dir, state))
+
+
+def freight_share_by_route(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    return MM.freight_share_by_route(_mart(spark, tables_dir, state))
+
+
 # ---------------------------------------------------------------- national view of one state
 
 def national_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,25 @@ def delivery_delay_histogram(mart: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("line_count")))
 
 
+def review_score_by_delay(mart: DataFrame) -> DataFrame:
+    """Per (route, whole-day delay against the promise): lines, scored lines and mean
+    review score, so the cost of lateness in ratings can be read per route."""
+    known = mart.where(F.col("delivery_days").isNotNull() & F.col("promised_days").isNotNull()
+                       & F.col("route").isNotNull())
+    return known.groupBy("route", (F.col("delivery_days") - F.col("promised_days")).alias("delay_days")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.count("review_score").alias("scored_lines"),
+        A.avg_of("review_score").alias("avg_review_score"))
+
+
+def freight_share_by_route(mart: DataFrame) -> DataFrame:
+    """Per route: revenue, freight, freight as a percentage of revenue and mean freight per line."""
+    out = mart.where(F.col("route").isNotNull()).groupBy("route").agg(
+        revenue().alias("revenue"), A.money_sum("freight_value").alias("freight"),
+        A.ratio(F.sum("freight_value"), F.count("freight_value")).alias("avg_freight"))
+    return out.select("route", "revenue", "freight", A.ratio(F.col("freight"), F.col("revenue"), 100.0)
+                      .alias("freight_share_pct"), "avg_freight")
+
+
 def mart_diagnostics(mart: DataFrame, k: int = TOP_K) -> DataFrame:
     """Overview, route performance, seller hubs, top categories and top destinations
     as one long table ``(section, rank, label, metric, value)``, in one pass over the mart.
@@ -164,3 +183,14 @@ ROUTE_LINES_SQL = "SELECT * FROM mart WHERE route = 'metro'"
 DELIVERED_LINES_SQL = "SELECT * FROM mart WHERE deadline_status IS DISTINCT FROM 'not_delivered'"
 LATE_LINES_SQL = "SELECT * FROM mart WHERE deadline_status = 'late'"
 MART_SQL = "SELECT * FROM mart"
+REVIEW_SCORE_BY_DELAY_SQL = """
+SELECT route, delivery_days - promised_days AS delay_days, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count(review_score) AS BIGINT) AS scored_lines, avg(review_score) AS avg_review_score
+FROM mart WHERE delivery_days IS NOT NULL AND promised_days IS NOT NULL AND route IS NOT NULL
+GROUP BY route, delivery_days - promised_days"""
+FREIGHT_SHARE_BY_ROUTE_SQL = f"""
+SELECT route, revenue, freight, {ratio_sql('freight', 'revenue', 100.0)} AS freight_share_pct, avg_freight
+FROM (SELECT route, {MONEY} AS revenue,
+             CAST(coalesce(sum(freight_value), 0) AS DECIMAL(22,2)) AS freight,
+             {ratio_sql('sum(freight_value)', 'count(freight_value)')} AS avg_freight
+      FROM mart WHERE route IS NOT NULL GROUP BY route)"""

@@ -65,6 +65,8 @@ CASES = {
     "top_mart_categories": (jobs.top_mart_categories, _mart(MM.TOP_MART_CATEGORIES_SQL)),
     "top_destination_cities": (jobs.top_destination_cities, _mart(MM.TOP_DESTINATION_CITIES_SQL)),
     "delivery_delay_histogram": (jobs.delivery_delay_histogram, _mart(MM.DELIVERY_DELAY_HISTOGRAM_SQL)),
+    "review_score_by_delay": (jobs.review_score_by_delay, _mart(MM.REVIEW_SCORE_BY_DELAY_SQL)),
+    "freight_share_by_route": (jobs.freight_share_by_route, _mart(MM.FREIGHT_SHARE_BY_ROUTE_SQL)),
     "national_revenue": (jobs.national_revenue, _fact(SM.NATIONAL_REVENUE_SQL)),
     "national_ticket": (jobs.national_ticket, _fact(SM.NATIONAL_TICKET_SQL)),
     "state_sell_share": (jobs.state_sell_share, _fact(SM.STATE_SELL_SHARE_SQL)),
