@@ -4,7 +4,7 @@
     python -m regiomart --list
 
 Without ``--out`` the result is printed; with it the result is written to
-PATH (replacing that folder). Streaming jobs take the landing folder as
+PATH, which must not exist yet. Streaming jobs take the landing folder as
 ``tables_dir`` and the lookup tables with ``--lookups``.
 """
 
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         result = fn(spark, args.tables_dir, **kwargs)
     if args.out:
-        result.write.mode("overwrite").format(args.format).option("header", "true").save(args.out)
+        result.write.mode("errorifexists").format(args.format).option("header", "true").save(args.out)
     else:
         result.show(50, truncate=False)
     return 0

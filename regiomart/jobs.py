@@ -87,7 +87,8 @@ def mart_csv_folder(spark: SparkSession, state: str, root: str | None = None) ->
 
 def mart_csv_export(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
                     path: str | None = None, root: str | None = None) -> DataFrame:
-    """Write the mart as headered CSV (replacing the folder) and return it read back."""
+    """Write the mart as headered CSV (a new current version of the export folder)
+    and return it as read back."""
     path = path or mart_csv_folder(spark, state, root)
     write_mart_csv(_mart(spark, tables_dir, state), path)
     return read_mart_csv(spark, path)

@@ -1,10 +1,14 @@
 """CSV exchange of the mart with BI tools.
 
-The export writes a folder of headered UTF-8 part files in the mart's column
-order. Nulls are empty fields; fields with commas, quotes or line breaks are
-quoted with doubled inner quotes; timestamps are ``yyyy-MM-dd HH:mm:ss``;
-surrounding spaces are kept. The loader reads such a folder back, binding
-columns by name and typing them with the mart schema.
+The export writes headered UTF-8 part files in the mart's column order. Nulls
+are empty fields; fields with commas, quotes or line breaks are quoted with
+doubled inner quotes; timestamps are ``yyyy-MM-dd HH:mm:ss``; surrounding
+spaces are kept. Each export is a new committed version inside the export
+folder, and readers take the newest one, so an export replaces the previous
+contents as far as any reader can see, without deleting anything, and a
+stopped export leaves the previous one in place. The loader reads such a
+folder back (or a plain folder of CSV part files), binding columns by name
+and typing them with the mart schema.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 
 from regiomart.schemas import MART_SCHEMA
 from regiomart.sources import fs
+from regiomart.sources.store import latest_version, new_version
 from regiomart.sources.tables import _checked_cast
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -30,22 +35,27 @@ _CSV_OPTIONS = {
 
 
 def write_mart_csv(mart: DataFrame, path: str) -> str:
-    """Write the mart as headered CSV into ``path``, replacing what the folder held.
+    """Write the mart as headered CSV, as the new current version under ``path``.
 
     ``emptyValue`` writes an empty string as ``""`` so that it stays apart from
-    a null, which is written as an empty field.
+    a null, which is written as an empty field. Returns the version folder.
     """
     out = mart.select(*[F.col(f.name).cast(f.dataType) for f in MART_SCHEMA])
-    (out.write.mode("overwrite").options(**_CSV_OPTIONS)
+    version = f"{path.rstrip('/')}/{new_version()}"
+    (out.write.mode("errorifexists").options(**_CSV_OPTIONS)
      .option("quoteAll", "false").option("emptyValue", '""').option("nullValue", "")
-     .csv(path))
-    return path
+     .csv(version))
+    return version
 
 
 def read_mart_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load a stored mart CSV folder with the mart schema; a missing folder raises."""
     if not fs.exists(spark, path):
         raise FileNotFoundError(f"stored mart not found at {path}")
+    if any(d.startswith("v") for d in fs.list_dirs(spark, path)):
+        path = latest_version(spark, path)
+        if path is None:
+            raise FileNotFoundError("no committed mart export found")
     raw = (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
            .option("mode", "FAILFAST").option("inferSchema", "false")
            .option("nullValue", None).csv(path))

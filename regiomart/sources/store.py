@@ -44,7 +44,7 @@ def table_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{work_root(spark, root)}/tables/{name}"
 
 
-def _new_version() -> str:
+def new_version() -> str:
     # Sortable by time; the random part keeps concurrent builds apart.
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -61,7 +61,7 @@ def store_table(df: DataFrame, name: str, root: str | None = None,
                 partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed version of table ``name``; returns its folder."""
     spark = df.sparkSession
-    path = f"{table_dir(spark, name, root)}/{_new_version()}"
+    path = f"{table_dir(spark, name, root)}/{new_version()}"
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
