@@ -17,6 +17,13 @@ from regiomart.schemas import MISSING_CATEGORY
 # return, next line, and every space separator (\p{Z}, no-break space included).
 WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 
+# The same characters one by one: U+0009-U+000D, U+0020, U+0085, U+00A0,
+# U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE_CHARS = tuple(
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000")
+
 # A run of letters of any script, or a run of anything else.
 _LETTER_OR_OTHER_RUNS = r"\p{L}+|\P{L}+"
 
@@ -42,16 +49,24 @@ def title_case(c: Column) -> Column:
     letters that follows a non-letter, ``initcap`` capitalises after each
     space, and the added spaces are taken out again. Text that already holds
     the private-use character takes the exact run-splitting form instead.
+    Most names hold only letters and spaces, and for them ``initcap`` alone is
+    exact, so the run marking is skipped.
     """
     parked = F.replace(c, F.lit(" "), F.lit(_SPACE_MARK))
     spaced = F.regexp_replace(parked, r"(\P{L})(?=\p{L})", "$1 ")
-    fast = F.replace(F.replace(F.initcap(spaced), F.lit(" "), F.lit("")), F.lit(_SPACE_MARK), F.lit(" "))
-    return F.when(F.instr(c, _SPACE_MARK) > 0, title_case_by_runs(c)).otherwise(fast)
+    marked = F.replace(F.replace(F.initcap(spaced), F.lit(" "), F.lit("")), F.lit(_SPACE_MARK), F.lit(" "))
+    return (F.when(c.rlike(r"^[\p{L} ]*$"), F.initcap(c))
+            .when(F.instr(c, _SPACE_MARK) > 0, title_case_by_runs(c))
+            .otherwise(marked))
 
 
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner spaces stay."""
-    return F.regexp_replace(c, rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    """Remove leading and trailing Unicode white space; inner spaces stay.
+
+    The regular expression only runs on text that starts or ends with white space.
+    """
+    padded = F.substring(c, 1, 1).isin(*WHITE_SPACE_CHARS) | F.substring(c, -1, 1).isin(*WHITE_SPACE_CHARS)
+    return F.when(padded, F.regexp_replace(c, rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")).otherwise(c)
 
 
 def clean_city(c: Column) -> Column:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from regiomart.functions import clean_category, clean_city, floored_days, postal_zone, title_case
+from regiomart.functions import clean_category, clean_city, floored_days, postal_zone, strip_space, title_case
 from regiomart.functions.text import title_case_by_runs
 
 
@@ -49,6 +49,17 @@ def test_fast_title_case_equals_run_splitting(spark, texts):
     assert all(r.a == r.b for r in rows)
 
 
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab \t\n\xa0\u2003\u3000\u200b\x1c-")), max_size=8),
+                min_size=1, max_size=40))
+def test_strip_equals_unguarded_expression(spark, texts):
+    from regiomart.functions.text import WHITE_SPACE_CLASS
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    full = F.regexp_replace(F.col("c"), rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    rows = df.select(strip_space(F.col("c")).alias("a"), full.alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
+
+
 def test_floored_days(spark):
     base = dt.datetime(2018, 1, 1, 10)
     cases = [(base, base + dt.timedelta(days=3, hours=23), 3), (base, base - dt.timedelta(hours=2), -1),
