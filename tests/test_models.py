@@ -88,3 +88,11 @@ def test_category_fit_ranks_every_bought_category(spark, data_root):
                                               & F.col("product_category_name").isNotNull())
               .select("product_category_name").distinct().count())
     assert len(rows) == bought
+
+
+def test_clusters_without_reviews_or_cities(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    from regiomart.plans.clusters import city_delivery_clusters
+    fact = jobs._fact(spark, folder).withColumn("review_score", F.lit(None).cast("int"))
+    assert city_delivery_clusters(fact).count() > 0
+    assert city_delivery_clusters(fact.where(F.lit(False))).count() == 0

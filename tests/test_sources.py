@@ -17,7 +17,8 @@ from regiomart.sources.tables import ingest_counts
 from tests.fixture_tables import golden_tables
 
 CSV_TABLES = {
-    # Extra columns, shuffled order, a quoted line break, doubled quotes and NA tokens.
+    # Made up for the test: extra columns, shuffled order, a quoted line break,
+    # doubled quotes and NA tokens.
     "sellers": 'seller_state,extra,seller_city,seller_id,seller_zip_code_prefix\n'
                'BA,x,salvador,s1,40010\nSP,y,"sao ""paulo""",s2,1310\nBA,z,NA,s3,\n',
     "customers": 'customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n'
