@@ -410,3 +410,102 @@ def city_delivery_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_fit_ranking(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     from regiomart.plans.fit import category_fit_ranking as fit
     return fit(_fact(spark, tables_dir), state)
+
+
+# ---------------------------------------------------------------- single operators
+
+def dashboard_mart(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """The state's mart as a lazy plan (nothing stored): the 15 projected mart columns."""
+    return build_mart(_tables(spark, tables_dir), state)
+
+
+def national_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The national fact as a lazy plan (nothing stored)."""
+    return _fact(spark, tables_dir)
+
+
+def _lines_with_orders(t: MarketplaceTables) -> DataFrame:
+    from regiomart.operators.joins import with_orders
+    return with_orders(t.order_items, t.order_headers)
+
+
+def lines_with_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with their order (inner join: lines of unknown orders drop out)."""
+    return _lines_with_orders(_tables(spark, tables_dir))
+
+
+def lines_with_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with their order and, when known, their product."""
+    from regiomart.operators.joins import with_products
+    t = _tables(spark, tables_dir)
+    return with_products(_lines_with_orders(t), t.products)
+
+
+def lines_with_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with their order and each of its reviews (reviews multiply lines)."""
+    from regiomart.operators.joins import with_reviews
+    t = _tables(spark, tables_dir)
+    return with_reviews(_lines_with_orders(t), t.order_reviews.select("order_id", "review_id", "review_score"))
+
+
+def lines_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with their order and, when known, the buying customer."""
+    from regiomart.operators.joins import with_customers
+    t = _tables(spark, tables_dir)
+    return with_customers(_lines_with_orders(t), t.customers)
+
+
+def lines_with_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with their order and, when known, the selling seller."""
+    from regiomart.operators.joins import with_sellers
+    t = _tables(spark, tables_dir)
+    return with_sellers(_lines_with_orders(t), t.sellers)
+
+
+def typed_order_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order row: the purchase, delivery and estimate times, typed without time zone."""
+    return _tables(spark, tables_dir).order_headers.select(
+        "order_id", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+
+
+def order_delivery_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order row: floored days from purchase to delivery."""
+    return TB.order_day_counts(_tables(spark, tables_dir).order_headers).select("order_id", "delivery_days")
+
+
+def order_promised_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order row: floored days from purchase to the promised date."""
+    return TB.order_day_counts(_tables(spark, tables_dir).order_headers).select("order_id", "promised_days")
+
+
+def seller_hub_stats(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """Per seller city of the state's mart: revenue, lines, sellers and mean line price (unranked)."""
+    return A.hub_stats(_mart(spark, tables_dir, state))
+
+
+def state_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every seller state numbered 1, 2, ... by revenue sold (ties by state code)."""
+    from regiomart.operators.rankings import ranked
+    sales = A.revenue_by(_fact(spark, tables_dir), ["seller_state"])
+    return ranked(sales, "revenue", ["seller_state"])
+
+
+LINES_WITH_ORDERS_SQL = "SELECT * FROM order_items i JOIN order_headers o USING (order_id)"
+LINES_WITH_PRODUCTS_SQL = f"SELECT * FROM ({LINES_WITH_ORDERS_SQL}) l LEFT JOIN products p USING (product_id)"
+LINES_WITH_REVIEWS_SQL = (f"SELECT * FROM ({LINES_WITH_ORDERS_SQL}) l LEFT JOIN "
+                          f"(SELECT order_id, review_id, review_score FROM order_reviews) r USING (order_id)")
+LINES_WITH_CUSTOMERS_SQL = f"SELECT * FROM ({LINES_WITH_ORDERS_SQL}) l LEFT JOIN customers c USING (customer_id)"
+LINES_WITH_SELLERS_SQL = f"SELECT * FROM ({LINES_WITH_ORDERS_SQL}) l LEFT JOIN sellers s USING (seller_id)"
+TYPED_ORDER_TIMESTAMPS_SQL = ("SELECT order_id, order_purchase_timestamp, order_delivered_customer_date, "
+                              "order_estimated_delivery_date FROM order_headers")
+ORDER_DELIVERY_DAYS_SQL = ("SELECT order_id, CAST(floor((epoch_us(order_delivered_customer_date) - "
+                           "epoch_us(order_purchase_timestamp)) / 86400000000) AS BIGINT) AS delivery_days "
+                           "FROM order_headers")
+ORDER_PROMISED_DAYS_SQL = ("SELECT order_id, CAST(floor((epoch_us(order_estimated_delivery_date) - "
+                           "epoch_us(order_purchase_timestamp)) / 86400000000) AS BIGINT) AS promised_days "
+                           "FROM order_headers")
+STATE_SALES_RANKING_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, seller_state ASC NULLS LAST) AS BIGINT) AS rank,
+       seller_state, revenue
+FROM (SELECT seller_state, CAST(coalesce(sum(price), 0) AS DECIMAL(22,2)) AS revenue
+      FROM fact WHERE seller_state IS NOT NULL GROUP BY seller_state)"""

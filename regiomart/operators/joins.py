@@ -12,6 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def _join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on ``key``; the left columns keep their order, the right side's new
+    columns follow."""
+    out = left.join(right, key, how)
+    return out.select(*left.columns, *[c for c in right.columns if c not in left.columns])
+
+
 def sold_by(items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Items whose seller is in ``sellers``; a seller listed twice adds no lines."""
     return items.join(sellers.select("seller_id"), "seller_id", "left_semi").select(*items.columns)
@@ -19,21 +26,21 @@ def sold_by(items: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Inner join: drops lines of unknown orders."""
-    return lines.join(orders, "order_id", "inner")
+    return _join(lines, orders, "order_id", "inner")
 
 
 def with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
-    return lines.join(products, "product_id", "left")
+    return _join(lines, products, "product_id", "left")
 
 
 def with_reviews(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """Left many-to-many join: an order with two reviews doubles its lines."""
-    return lines.join(reviews, "order_id", "left")
+    return _join(lines, reviews, "order_id", "left")
 
 
 def with_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    return lines.join(customers, "customer_id", "left")
+    return _join(lines, customers, "customer_id", "left")
 
 
 def with_sellers(lines: DataFrame, sellers: DataFrame) -> DataFrame:
-    return lines.join(sellers, "seller_id", "left")
+    return _join(lines, sellers, "seller_id", "left")

@@ -194,3 +194,8 @@ FROM (SELECT route, {MONEY} AS revenue,
              CAST(coalesce(sum(freight_value), 0) AS DECIMAL(22,2)) AS freight,
              {ratio_sql('sum(freight_value)', 'count(freight_value)')} AS avg_freight
       FROM mart WHERE route IS NOT NULL GROUP BY route)"""
+SELLER_HUB_STATS_SQL = f"""
+SELECT seller_city, {MONEY} AS revenue, CAST(count(product_id) AS BIGINT) AS item_count,
+       CAST(count(DISTINCT seller_id) AS BIGINT) AS seller_count,
+       {ratio_sql('coalesce(sum(price), 0)', 'count(price)')} AS avg_item_price
+FROM mart WHERE seller_city IS NOT NULL GROUP BY seller_city"""

@@ -67,6 +67,16 @@ CASES = {
     "delivery_delay_histogram": (jobs.delivery_delay_histogram, _mart(MM.DELIVERY_DELAY_HISTOGRAM_SQL)),
     "review_score_by_delay": (jobs.review_score_by_delay, _mart(MM.REVIEW_SCORE_BY_DELAY_SQL)),
     "freight_share_by_route": (jobs.freight_share_by_route, _mart(MM.FREIGHT_SHARE_BY_ROUTE_SQL)),
+    "join_orders": (jobs.lines_with_orders, jobs.LINES_WITH_ORDERS_SQL),
+    "join_products": (jobs.lines_with_products, jobs.LINES_WITH_PRODUCTS_SQL),
+    "join_reviews": (jobs.lines_with_reviews, jobs.LINES_WITH_REVIEWS_SQL),
+    "join_customers": (jobs.lines_with_customers, jobs.LINES_WITH_CUSTOMERS_SQL),
+    "join_sellers": (jobs.lines_with_sellers, jobs.LINES_WITH_SELLERS_SQL),
+    "typed_order_timestamps": (jobs.typed_order_timestamps, jobs.TYPED_ORDER_TIMESTAMPS_SQL),
+    "delivery_days": (jobs.order_delivery_days, jobs.ORDER_DELIVERY_DAYS_SQL),
+    "promised_days": (jobs.order_promised_days, jobs.ORDER_PROMISED_DAYS_SQL),
+    "seller_hub_stats": (jobs.seller_hub_stats, _mart(MM.SELLER_HUB_STATS_SQL)),
+    "rank_position": (jobs.state_sales_ranking, _fact(jobs.STATE_SALES_RANKING_SQL)),
     "national_revenue": (jobs.national_revenue, _fact(SM.NATIONAL_REVENUE_SQL)),
     "national_ticket": (jobs.national_ticket, _fact(SM.NATIONAL_TICKET_SQL)),
     "state_sell_share": (jobs.state_sell_share, _fact(SM.STATE_SELL_SHARE_SQL)),
