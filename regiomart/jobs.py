@@ -375,7 +375,7 @@ def heavy_sellers(spark: SparkSession, tables_dir: str, min_share: float = 0.01)
     return SK.heavy_hitters(_tables(spark, tables_dir).order_items, "seller_id", min_share)
 
 
-# ---------------------------------------------------------------- reference statements (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements (DuckDB)
 
 RAW_TABLES_INGEST_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS \"table\", CAST(count(*) AS BIGINT) AS row_count FROM {t}"

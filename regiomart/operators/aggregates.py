@@ -137,6 +137,3 @@ def with_min_orders(lines: DataFrame, by: str, n: int) -> DataFrame:
             .where(F.col("_orders") >= F.lit(n)).select(by))
     return lines.join(keys, by, "left_semi").select(*lines.columns)
 
-
-def money(c: str):
-    return money_sum(c)

@@ -1,7 +1,7 @@
 """DuckDB statements that restate the fact and mart definitions independently.
 
 They are the tests' second opinion on the Spark plans: each query module
-builds its own reference statement from these pieces, over views named like
+builds its own DuckDB statement from these pieces, over views named like
 the raw tables (sellers, customers, products, order_headers, order_items,
 order_reviews). Spark's ``initcap``/``trim`` shortcuts are deliberately not
 mirrored here: title case and white-space stripping are spelled out.

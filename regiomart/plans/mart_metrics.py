@@ -13,7 +13,7 @@ from regiomart.functions import revenue
 from regiomart.operators import aggregates as A
 from regiomart.operators.rankings import ranked
 from regiomart.plans import report as R
-from regiomart.plans.reference_sql import MONEY, rank_sql, ratio_sql
+from regiomart.plans.duckdb_sql import MONEY, rank_sql, ratio_sql
 
 TOP_K = 5
 
@@ -110,7 +110,7 @@ def mart_diagnostics(mart: DataFrame, k: int = TOP_K) -> DataFrame:
     return R.emit(g, rows)
 
 
-# Reference statements over the ``mart`` CTE (see reference_sql.mart_ctes).
+# DuckDB statements over the ``mart`` CTE (see duckdb_sql.mart_ctes).
 ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM mart"
 GROSS_REVENUE_SQL = f"SELECT {MONEY} AS revenue FROM mart"
 DISTINCT_ORDERS_SQL = "SELECT CAST(count(DISTINCT order_id) AS BIGINT) AS order_count FROM mart"

@@ -18,7 +18,7 @@ from regiomart.operators import aggregates as A
 from regiomart.operators.derive import deadline_status_col, promised_days_col, route_col
 from regiomart.operators.rankings import ranked_within
 from regiomart.plans import report as R
-from regiomart.plans.reference_sql import (
+from regiomart.plans.duckdb_sql import (
     MONEY, fact_with_status_ctes, money_if, ratio_sql, route_sql, zone_sql,
 )
 from regiomart.plans.state_metrics import BUY_MIN_ORDERS, SELL_MIN_ORDERS, TOP_K
@@ -165,7 +165,7 @@ def monthly_state_trade(fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(buy, F.col("orders"))), F.lit(0)).cast("bigint").alias("buy_orders"))
 
 
-# Reference statements over ``fact`` / ``fact_status`` (see reference_sql).
+# DuckDB statements over ``fact`` / ``fact_status`` (see duckdb_sql).
 _ROLES = """(SELECT 'sell' AS side, seller_state AS state, seller_city AS city, product_category_name,
         order_id, price, order_purchase_timestamp FROM fact WHERE seller_state IS NOT NULL
  UNION ALL

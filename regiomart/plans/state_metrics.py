@@ -15,7 +15,7 @@ from regiomart.operators import aggregates as A
 from regiomart.operators.derive import with_route
 from regiomart.operators.filters import in_state
 from regiomart.operators.rankings import ranked
-from regiomart.plans.reference_sql import MONEY, money_if, rank_sql, ratio_sql, route_sql, zone_sql
+from regiomart.plans.duckdb_sql import MONEY, money_if, rank_sql, ratio_sql, route_sql, zone_sql
 from regiomart.schemas import BUY, DEFAULT_STATE, REPORT_SCHEMA, SELL
 
 TOP_K = 5
@@ -59,17 +59,6 @@ def city_tickets(fact: DataFrame, state: str) -> DataFrame:
             .unionByName(buy.withColumn("side", F.lit(BUY)).select(*cols)))
 
 
-def shares_and_tickets(fact: DataFrame, state: str) -> DataFrame:
-    """One pass: national revenue, each side's revenue and distinct orders."""
-    sell = F.col("seller_state") == F.lit(state)
-    buy = F.col("customer_state") == F.lit(state)
-    return fact.agg(
-        revenue().alias("national"),
-        revenue(sell).alias("sell_revenue"), revenue(buy).alias("buy_revenue"),
-        F.count_distinct(F.when(sell, F.col("order_id"))).alias("sell_orders"),
-        F.count_distinct(F.when(buy, F.col("order_id"))).alias("buy_orders"))
-
-
 def state_diagnostics(fact: DataFrame, state: str = DEFAULT_STATE, k: int = TOP_K,
                       sell_min_orders: int = SELL_MIN_ORDERS, buy_min_orders: int = BUY_MIN_ORDERS) -> DataFrame:
     """Shares, tickets, city and category rankings and lead times as one long table,
@@ -140,7 +129,7 @@ def state_diagnostics(fact: DataFrame, state: str = DEFAULT_STATE, k: int = TOP_
     return R.emit(g, rows)
 
 
-# Reference statements over the ``fact`` CTE (see reference_sql.FACT_CTES), for state BA.
+# DuckDB statements over the ``fact`` CTE (see duckdb_sql.FACT_CTES), for state BA.
 def _side(side: str, state: str = "BA") -> str:
     return f"{'seller_state' if side == SELL else 'customer_state'} = '{state}'"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regiomart.functions import clean_category, clean_city, postal_zone
 from regiomart.operators.derive import deadline_status_col, delivery_days_col, promised_days_col
-from regiomart.plans.reference_sql import category_sql, city_sql, days_sql, status_sql, zone_sql
+from regiomart.plans.duckdb_sql import category_sql, city_sql, days_sql, status_sql, zone_sql
 from regiomart.sources.tables import MarketplaceTables
 
 

@@ -23,13 +23,3 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file (fails if it exists)."""
-    fs, jpath = _fs_and_path(spark, path)
-    out = fs.create(jpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()

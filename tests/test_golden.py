@@ -157,3 +157,13 @@ def test_all_null_prices_count_with_total_zero(spark, tables):
     fact = build_fact(replace(tables, order_items=items))
     # Sell side now: o1 200, o2 600, o3 50, o4 (all null) 0, o5 60, o6 40 over 6 orders.
     assert close(A.average_ticket(in_state(fact, "BA", SELL)).first().avg_ticket, 950 / 6)
+
+
+def test_table_steps(tables):
+    from regiomart.operators.derive import with_clean_city, with_day_counts, with_deadline_status
+    orders = with_deadline_status(with_day_counts(tables.order_headers))
+    got = {r.order_id: (r.delivery_days, r.promised_days, r.deadline_status) for r in orders.collect()}
+    assert got["o3"] == (9, 8, "late") and got["o5"] == (None, 18, "on_time")
+    assert got["o6"] == (-1, 9, "not_delivered") and got["o8"] == (None, 18, "not_delivered")
+    cities = {r.seller_id: r.seller_city for r in with_clean_city(tables.sellers, "seller_city").collect()}
+    assert cities["s2"] == "Dias D'Avila"

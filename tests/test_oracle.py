@@ -1,4 +1,4 @@
-"""Every job with a reference statement equals DuckDB over the same tables.
+"""Every job with a DuckDB statement equals DuckDB over the same tables.
 
 Runs on the smallest sample and on the deliberately dirty copy (nulls,
 repeated rows, repeated keys).
@@ -15,7 +15,7 @@ from regiomart.plans import mart_metrics as MM
 from regiomart.plans import national as N
 from regiomart.plans import state_metrics as SM
 from regiomart.plans import tables as TB
-from regiomart.plans.reference_sql import FACT_CTES, mart_ctes
+from regiomart.plans.duckdb_sql import FACT_CTES, mart_ctes
 from tests.oracle import compare, duck_connection
 
 
@@ -114,7 +114,7 @@ def sample(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, sample, name):
+def test_matches_duckdb(spark, sample, name):
     folder, con = sample
     job, sql = CASES[name]
     problems = compare(job(spark, folder), con, sql)
