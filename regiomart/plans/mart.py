@@ -23,7 +23,7 @@ from regiomart.functions import clean_category, clean_city, postal_zone
 from regiomart.operators.derive import deadline_status_col, delivery_days_col, promised_days_col, route_col
 from regiomart.operators.filters import sellers_in_state
 from regiomart.operators.joins import (
-    sold_by, with_customers, with_orders, with_products, with_reviews, with_sellers,
+    size_checked, sold_by, with_customers, with_orders, with_products, with_reviews, with_sellers,
 )
 from regiomart.schemas import DEFAULT_STATE, MART_COLUMNS
 from regiomart.sources.tables import MarketplaceTables
@@ -41,8 +41,8 @@ def per_order_review_mean(reviews: DataFrame) -> DataFrame:
 def mart_lines(tables: MarketplaceTables, state: str = DEFAULT_STATE,
                review_mode: str = REVIEW_EACH) -> DataFrame:
     """The joined, not yet labelled lines of the state's sellers."""
-    sellers = sellers_in_state(tables.sellers, state).select(
-        "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
+    sellers = size_checked(sellers_in_state(tables.sellers, state).select(
+        "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"))
     items = sold_by(tables.order_items.select("order_id", "product_id", "seller_id", "price", "freight_value"),
                     sellers)
     orders = tables.order_headers.select(
@@ -55,7 +55,7 @@ def mart_lines(tables: MarketplaceTables, state: str = DEFAULT_STATE,
     else:
         raise ValueError(f"unknown review mode {review_mode!r}")
     lines = with_reviews(with_orders(items, orders), reviews)
-    lines = with_products(lines, tables.products.select("product_id", "product_category_name"))
+    lines = with_products(lines, size_checked(tables.products.select("product_id", "product_category_name")))
     lines = with_customers(lines, tables.customers.select(
         "customer_id", "customer_zip_code_prefix", "customer_city", "customer_state"))
     return with_sellers(lines, sellers)

@@ -23,3 +23,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+
+
+def total_size(spark: SparkSession, paths: list[str]) -> int:
+    """Bytes on storage of the given files."""
+    total = 0
+    for p in paths:
+        fs, jpath = _fs_and_path(spark, p)
+        total += int(fs.getFileStatus(jpath).getLen())
+    return total
