@@ -20,21 +20,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiomart.operators.filters import in_state
-from regiomart.schemas import BUY, DEFAULT_STATE
+from regiomart.schemas import DEFAULT_STATE
 
 WINDOWS: tuple[int, ...] = (1, 2, 3, 4, 6, 9, 12)
 
 
 def monthly_series(fact: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
-    """``(product_category_name, month, revenue)`` with every month of the fact's span."""
+    """``(product_category_name, month, revenue, is_target)`` with every month of the fact's span.
+
+    One aggregation pass over the fact gives revenue per (category, month) of
+    the state's purchases, plus one row per month for every other line (null
+    category), which carries the fact's month span. That small table is
+    checkpointed, and the span, the category list and the zero-filled grid
+    come from it.
+    """
     month = F.trunc(F.to_date("order_purchase_timestamp"), "month")
-    span = fact.agg(F.min(month).alias("first"), F.max(month).alias("last"))
-    first, last = span.select("first").scalar(), span.select("last").scalar()
-    purchases = in_state(fact, state, BUY).where(F.col("product_category_name").isNotNull())
-    actual = purchases.groupBy("product_category_name", month.alias("month")).agg(
-        F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("revenue"))
-    categories = purchases.where(month < last).select("product_category_name").distinct()
+    bought = (F.col("customer_state") == F.lit(state)) & F.col("product_category_name").isNotNull()
+    monthly = (fact.where(month.isNotNull())
+               .groupBy(F.when(bought, F.col("product_category_name")).alias("product_category_name"),
+                        month.alias("month"))
+               .agg(F.coalesce(F.sum(F.when(bought, F.col("price"))), F.lit(0)).cast("double").alias("revenue"))
+               .checkpoint())
+    first = monthly.agg(F.min("month")).scalar()
+    last = monthly.agg(F.max("month")).scalar()
+    actual = monthly.where(F.col("product_category_name").isNotNull())
+    categories = actual.where(F.col("month") < last).select("product_category_name").distinct()
     grid = categories.select("product_category_name",
                              F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return (grid.join(actual, ["product_category_name", "month"], "left")

@@ -28,14 +28,21 @@ BROADCAST_EDGES = 1_000_000
 
 
 def spending_graph(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(nodes(state), edges(src, dst, p))`` with ``p`` = w(src, dst) / W(src)."""
-    sides = fact.select(F.inline(F.array(F.struct(F.col("seller_state").alias("state")),
-                                         F.struct(F.col("customer_state").alias("state")))))
-    nodes = sides.where(F.col("state").isNotNull()).distinct()
-    weights = (fact.where(F.col("customer_state").isNotNull() & F.col("seller_state").isNotNull())
-               .groupBy(F.col("customer_state").alias("src"), F.col("seller_state").alias("dst"))
-               .agg(F.sum("price").cast("double").alias("w"))
-               .where(F.col("w") > 0))
+    """``(nodes(state), edges(src, dst, p))`` with ``p`` = w(src, dst) / W(src).
+
+    One aggregation pass over the fact, per (customer state, seller state)
+    with null states kept, gives a table of at most (states + 1)^2 rows; it
+    is checkpointed and both the nodes and the edges come from it.
+    """
+    pairs = (fact.groupBy("customer_state", "seller_state")
+             .agg(F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("w"))
+             .checkpoint())
+    nodes = (pairs.select(F.inline(F.array(F.struct(F.col("seller_state").alias("state")),
+                                           F.struct(F.col("customer_state").alias("state")))))
+             .where(F.col("state").isNotNull()).distinct())
+    weights = (pairs.where(F.col("customer_state").isNotNull() & F.col("seller_state").isNotNull()
+                           & (F.col("w") > 0))
+               .select(F.col("customer_state").alias("src"), F.col("seller_state").alias("dst"), "w"))
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     edges = weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     return nodes, edges

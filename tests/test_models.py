@@ -96,3 +96,22 @@ def test_clusters_without_reviews_or_cities(spark, data_root):
     fact = jobs._fact(spark, folder).withColumn("review_score", F.lit(None).cast("int"))
     assert city_delivery_clusters(fact).count() > 0
     assert city_delivery_clusters(fact.where(F.lit(False))).count() == 0
+
+
+def test_monthly_series_matches_duckdb(spark, data_root):
+    from regiomart.plans.duckdb_sql import FACT_CTES
+    from tests.oracle import compare, duck_connection
+    folder = os.path.join(data_root, "odd")
+    sql = f"""WITH {FACT_CTES},
+    span AS (SELECT min(date_trunc('month', order_purchase_timestamp)) AS f,
+                    max(date_trunc('month', order_purchase_timestamp)) AS l FROM fact),
+    bought AS (SELECT product_category_name, date_trunc('month', order_purchase_timestamp) AS m,
+                      CAST(coalesce(sum(price), 0) AS DOUBLE) AS revenue
+               FROM fact WHERE customer_state = 'BA' AND product_category_name IS NOT NULL GROUP BY 1, 2),
+    cats AS (SELECT DISTINCT product_category_name FROM bought, span WHERE m < l),
+    grid AS (SELECT product_category_name, unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS m FROM cats, span)
+    SELECT g.product_category_name, CAST(g.m AS DATE) AS month, coalesce(b.revenue, 0.0) AS revenue,
+           g.m = (SELECT l FROM span) AS is_target
+    FROM grid g LEFT JOIN bought b ON g.product_category_name = b.product_category_name AND g.m = b.m"""
+    problems = compare(monthly_series(jobs._fact(spark, folder), "BA"), duck_connection(folder), sql)
+    assert not problems, problems
