@@ -248,6 +248,10 @@ def city_ticket(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE
     return SM.city_tickets(_fact(spark, tables_dir), state)
 
 
+def state_city_trade_flows(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    return SM.state_city_trade_flows(_fact(spark, tables_dir), state)
+
+
 def state_lead_time(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     return A.lead_time(filters.in_state(_fact(spark, tables_dir), state, SELL))
 

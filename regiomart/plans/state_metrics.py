@@ -50,6 +50,16 @@ def top_categories(fact: DataFrame, state: str, side: str, k: int = TOP_K) -> Da
                   "revenue", ["product_category_name"], k)
 
 
+def state_city_trade_flows(fact: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """Revenue, lines and distinct orders from each seller city to each customer
+    city, over lines sold and bought inside ``state`` (null cities dropped)."""
+    inside = fact.where((F.col("seller_state") == F.lit(state)) & (F.col("customer_state") == F.lit(state))
+                        & F.col("seller_city").isNotNull() & F.col("customer_city").isNotNull())
+    return inside.groupBy("seller_city", "customer_city").agg(
+        revenue().alias("revenue"), F.count(F.lit(1)).alias("line_count"),
+        F.count_distinct("order_id").alias("order_count"))
+
+
 def city_tickets(fact: DataFrame, state: str) -> DataFrame:
     """Per (side, city): orders, revenue and average ticket, no volume threshold."""
     sell = A.city_ticket(in_state(fact, state, SELL), "seller_city").withColumnRenamed("seller_city", "city")
@@ -165,6 +175,11 @@ MIN_ORDERS_FILTER_SQL = f"""
 SELECT * FROM fact WHERE {_side(BUY)} AND customer_city IN (
   SELECT customer_city FROM fact WHERE {_side(BUY)} AND customer_city IS NOT NULL
   GROUP BY customer_city HAVING count(DISTINCT order_id) >= 5)"""
+STATE_CITY_TRADE_FLOWS_SQL = f"""
+SELECT seller_city, customer_city, {MONEY} AS revenue, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS order_count
+FROM fact WHERE {_side(SELL)} AND {_side(BUY)} AND seller_city IS NOT NULL AND customer_city IS NOT NULL
+GROUP BY seller_city, customer_city"""
 CITY_TICKET_SQL = f"""
 SELECT 'sell' AS side, seller_city AS city, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
        {MONEY} AS revenue, {ratio_sql('coalesce(sum(price), 0)', 'count(DISTINCT order_id)')} AS avg_ticket

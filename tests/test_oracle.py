@@ -85,6 +85,7 @@ CASES = {
     "state_buy_ticket": (jobs.state_buy_ticket, _fact(SM.STATE_BUY_TICKET_SQL)),
     "trade_balance": (jobs.trade_balance, _fact(SM.TRADE_BALANCE_SQL)),
     "city_ticket": (jobs.city_ticket, _fact(SM.CITY_TICKET_SQL)),
+    "state_city_trade_flows": (jobs.state_city_trade_flows, _fact(SM.STATE_CITY_TRADE_FLOWS_SQL)),
     "state_lead_time": (jobs.state_lead_time, _fact(SM.STATE_LEAD_TIME_SQL)),
     "route_lead_time": (jobs.route_lead_time, _fact(SM.ROUTE_LEAD_TIME_SQL)),
     "min_orders_filter": (jobs.min_orders_filter, _fact(SM.MIN_ORDERS_FILTER_SQL)),
