@@ -73,3 +73,13 @@ def test_floored_days(spark):
 def test_postal_zone(spark):
     df = spark.createDataFrame([("1310",), ("01310",), ("40010",), (None,)], "p string")
     assert [r.z for r in df.select(postal_zone(F.col("p")).alias("z")).collect()] == ["01", "01", "40", None]
+
+
+def test_numbered_in_order_matches_a_single_sort(spark):
+    from pyspark.sql import Window
+    from regiomart.operators.rankings import numbered_in_order
+    df = spark.range(0, 5000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 37).alias("m"))
+    order = [F.col("m").desc_nulls_last(), F.col("k").asc_nulls_last()]
+    got = {r.k: r.rank for r in numbered_in_order(df.repartition(9), order).collect()}
+    want = {r.k: r.r for r in df.select("k", F.row_number().over(Window.orderBy(*order)).alias("r")).collect()}
+    assert got == want
