@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiomart.functions import avg_of, money_sum, ratio, revenue
+from regiomart.functions import avg_of, ratio, revenue
 from regiomart.schemas import BUY, LATE, NOT_DELIVERED, SELL
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiomart.functions import revenue
+from regiomart.functions import money_sum, revenue
 from regiomart.operators import aggregates as A
 from regiomart.operators.rankings import ranked
 from regiomart.plans import report as R
@@ -54,7 +54,7 @@ def review_score_by_delay(mart: DataFrame) -> DataFrame:
 def freight_share_by_route(mart: DataFrame) -> DataFrame:
     """Per route: revenue, freight, freight as a percentage of revenue and mean freight per line."""
     out = mart.where(F.col("route").isNotNull()).groupBy("route").agg(
-        revenue().alias("revenue"), A.money_sum("freight_value").alias("freight"),
+        revenue().alias("revenue"), money_sum("freight_value").alias("freight"),
         A.ratio(F.sum("freight_value"), F.count("freight_value")).alias("avg_freight"))
     return out.select("route", "revenue", "freight", A.ratio(F.col("freight"), F.col("revenue"), 100.0)
                       .alias("freight_share_pct"), "avg_freight")

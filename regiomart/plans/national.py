@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiomart.functions import postal_zone, ratio, revenue
+from regiomart.functions import money_sum, postal_zone, ratio, revenue
 from regiomart.operators import aggregates as A
 from regiomart.operators.derive import deadline_status_col, promised_days_col, route_col
 from regiomart.operators.rankings import ranked_within
@@ -62,7 +62,7 @@ def all_state_scorecard(fact: DataFrame) -> DataFrame:
                      .over(Window.partitionBy()))
     sell, buy = F.col("kind") == F.lit(SELL), F.col("kind") == F.lit(BUY)
     wide = g.where(F.col("kind") != "national").groupBy(F.col("key1").alias("state")).agg(
-        A.money_sum("revenue", sell).alias("sell_revenue"), A.money_sum("revenue", buy).alias("buy_revenue"),
+        money_sum("revenue", sell).alias("sell_revenue"), money_sum("revenue", buy).alias("buy_revenue"),
         F.coalesce(F.sum(F.when(sell, F.col("orders"))), F.lit(0)).alias("sell_orders"),
         F.coalesce(F.sum(F.when(buy, F.col("orders"))), F.lit(0)).alias("buy_orders"),
         F.max("national").alias("national"))
@@ -160,7 +160,7 @@ def monthly_state_trade(fact: DataFrame) -> DataFrame:
         revenue().alias("revenue"), F.count_distinct("order_id").alias("orders"))
     sell, buy = F.col("side") == F.lit(SELL), F.col("side") == F.lit(BUY)
     return per_side.groupBy("month", "state").agg(
-        A.money_sum("revenue", sell).alias("sell_revenue"), A.money_sum("revenue", buy).alias("buy_revenue"),
+        money_sum("revenue", sell).alias("sell_revenue"), money_sum("revenue", buy).alias("buy_revenue"),
         F.coalesce(F.sum(F.when(sell, F.col("orders"))), F.lit(0)).cast("bigint").alias("sell_orders"),
         F.coalesce(F.sum(F.when(buy, F.col("orders"))), F.lit(0)).cast("bigint").alias("buy_orders"))
 

@@ -16,7 +16,7 @@ from regiomart.operators.derive import with_route
 from regiomart.operators.filters import in_state
 from regiomart.operators.rankings import ranked
 from regiomart.plans.duckdb_sql import MONEY, money_if, rank_sql, ratio_sql, route_sql, zone_sql
-from regiomart.schemas import BUY, DEFAULT_STATE, REPORT_SCHEMA, SELL
+from regiomart.schemas import BUY, DEFAULT_STATE, SELL
 
 TOP_K = 5
 SELL_MIN_ORDERS = 2

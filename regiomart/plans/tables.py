@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from regiomart.functions import clean_category, clean_city, postal_zone
 from regiomart.operators.derive import deadline_status_col, delivery_days_col, promised_days_col
+from regiomart.operators.joins import size_checked
 from regiomart.plans.duckdb_sql import category_sql, city_sql, days_sql, status_sql, zone_sql
 from regiomart.sources.tables import MarketplaceTables
 
@@ -57,7 +58,7 @@ def _table_audit(df: DataFrame, name: str, flags: dict[str, Column],
     conditions = dict(flags)
     for check, (key, dim, dim_key) in orphans.items():
         found = f"_found_{check}"
-        keys = dim.select(F.col(dim_key).alias(found)).where(F.col(found).isNotNull()).distinct()
+        keys = size_checked(dim.select(F.col(dim_key).alias(found)).where(F.col(found).isNotNull()).distinct())
         grouped = grouped.join(keys, grouped[key] == keys[found], "left")
         conditions[check] = F.col(key).isNotNull() & F.col(found).isNull()
     copies = F.col("_copies")
