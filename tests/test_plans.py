@@ -36,3 +36,30 @@ def test_state_filter_reaches_the_sellers_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(seller_state), EqualTo(seller_state,BA)" in plan
     # The order-lines scan reads only the four columns the mart needs.
     assert "ReadSchema: struct<order_id:string,product_id:string,seller_id:string,price:decimal(12,2)>" in plan
+
+
+@pytest.mark.parametrize("name,node", [("all_state_top_cities", "WindowGroupLimit"),
+                                       ("all_state_city_tickets", "WindowGroupLimit"),
+                                       ("top_selling_cities", "TakeOrderedAndProject")])
+def test_top_k_limits_before_the_exchange(spark, data_root, name, node):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert node in plan
+
+
+def test_order_lines_never_shuffled_on_seller(spark, data_root):
+    # With every automatic broadcast off, the state's sellers still join by
+    # broadcast after their size check, so the lines keep their partitioning.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(jobs.dashboard_mart(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    import re
+    shuffled_keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    assert "seller_id" not in shuffled_keys, shuffled_keys
