@@ -411,6 +411,11 @@ def city_delivery_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters(_fact(spark, tables_dir))
 
 
+def seller_recruitment_targets(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    from regiomart.plans.recruitment import seller_recruitment_targets as targets
+    return targets(_fact(spark, tables_dir), state)
+
+
 def category_fit_ranking(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     from regiomart.plans.fit import category_fit_ranking as fit
     return fit(_fact(spark, tables_dir), state)

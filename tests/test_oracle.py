@@ -13,6 +13,7 @@ import pytest
 from regiomart import jobs
 from regiomart.plans import mart_metrics as MM
 from regiomart.plans import national as N
+from regiomart.plans import recruitment as RECRUITMENT
 from regiomart.plans import state_metrics as SM
 from regiomart.plans import tables as TB
 from regiomart.plans.duckdb_sql import FACT_CTES, mart_ctes
@@ -105,6 +106,8 @@ CASES = {
     "category_supply_gap": (jobs.category_supply_gap, _fact(N.CATEGORY_SUPPLY_GAP_SQL)),
     "monthly_state_trade": (jobs.monthly_state_trade, _fact(N.MONTHLY_STATE_TRADE_SQL)),
     "heavy_sellers": (jobs.heavy_sellers, jobs.HEAVY_SELLERS_SQL),
+    "seller_recruitment_targets": (jobs.seller_recruitment_targets,
+                                   _fact(RECRUITMENT.SELLER_RECRUITMENT_TARGETS_SQL)),
 }
 
 
