@@ -85,29 +85,29 @@ def mart_diagnostics(mart: DataFrame, k: int = TOP_K) -> DataFrame:
         F.count_distinct("distinct").alias("distinct"), F.count(F.lit(1)).alias("line_count"),
         A.avg_of("dd").alias("avg_delivery_days"), A.avg_of("pd").alias("avg_promised_days"),
         A.avg_of("score").alias("avg_review_score"), delivered.alias("delivered_count"),
-        late.alias("late_count"), A.ratio(F.sum("price"), F.count("price")).alias("avg_item_price"))
-    g = g.withColumns({
+        late.alias("late_count"), A.ratio(F.sum("price"), F.count("price")).alias("avg_item_price")).checkpoint()
+    kind, key = F.col("kind"), F.col("key1")
+    plain = g.where(kind.isin("overview", "route")).withColumns({
         "avg_ticket": A.ratio(F.col("revenue"), F.col("distinct")),
         "late_pct": A.late_pct_col(F.col("late_count"), F.col("delivered_count")),
-        "by_revenue": R.rank_in_kind("revenue"),
-        "by_lines": R.rank_in_kind("line_count"),
     })
-    kind, key = F.col("kind"), F.col("key1")
-    overview, route, hub = kind == "overview", kind == "route", kind == "hub"
-    category = (kind == "category") & (F.col("by_revenue") <= k)
-    destination = (kind == "destination") & (F.col("by_lines") <= k)
-    rows = [R.report_row("overview", m, F.col(c), overview)
+    rows = [R.report_row("overview", m, F.col(c), kind == "overview")
             for m, c in (("revenue", "revenue"), ("order_count", "distinct"), ("avg_ticket", "avg_ticket"))]
-    rows += [R.report_row("route", m, F.col(m), route, label=key)
+    rows += [R.report_row("route", m, F.col(m), kind == "route", label=key)
              for m in ("revenue", "item_count", "avg_delivery_days", "avg_promised_days", "avg_review_score",
                        "delivered_count", "late_count", "late_pct")]
-    rows += [R.report_row("hub", m, F.col(c), hub, F.col("by_revenue"), key)
-             for m, c in (("revenue", "revenue"), ("item_count", "item_count"), ("seller_count", "distinct"),
-                          ("avg_item_price", "avg_item_price"))]
-    rows.append(R.report_row("category", "revenue", F.col("revenue"), category, F.col("by_revenue"), key))
-    rows.append(R.report_row("destination", "line_count", F.col("line_count"), destination, F.col("by_lines"),
-                             F.concat_ws(" / ", key, F.col("key2"))))
-    return R.emit(g, rows)
+    hubs = R.numbered_kind(g, "hub", "revenue", "by_revenue")
+    hub_rows = [R.report_row("hub", m, F.col(c), None, F.col("by_revenue"), key)
+                for m, c in (("revenue", "revenue"), ("item_count", "item_count"), ("seller_count", "distinct"),
+                             ("avg_item_price", "avg_item_price"))]
+    categories = R.top_in_kind(g, ["category"], "revenue", k, "by_revenue")
+    destinations = R.top_in_kind(g, ["destination"], "line_count", k, "by_lines")
+    return (R.emit(plain, rows).unionByName(R.emit(hubs, hub_rows))
+            .unionByName(R.emit(categories, [R.report_row("category", "revenue", F.col("revenue"), None,
+                                                          F.col("by_revenue"), key)]))
+            .unionByName(R.emit(destinations, [R.report_row("destination", "line_count", F.col("line_count"), None,
+                                                            F.col("by_lines"),
+                                                            F.concat_ws(" / ", key, F.col("key2")))])))
 
 
 # DuckDB statements over the ``mart`` CTE (see duckdb_sql.mart_ctes).

@@ -4,9 +4,10 @@ A report over the mart or the fact has many sections (totals, per-route,
 per-city, per-category figures). Computing each section as its own query
 would read and join the input once per section. Here every input row instead
 emits one tagged entry per section it belongs to, ``(kind, key...)``, and a
-single aggregation computes every section's figures at once; rankings and
-ratios then run on the small aggregated table, one window partition per
-section (bounded by the number of cities, categories or routes).
+single aggregation computes every section's figures at once. That small
+aggregated table is checkpointed, and the sections read it: top-k sections
+keep k rows per section before any exchange, a full ranking is numbered over
+range partitions, and the remaining rows need no ordering at all.
 """
 
 from __future__ import annotations
@@ -49,6 +50,27 @@ def rank_in_kind(metric: str, eligible: Column | None = None) -> Column:
     return F.row_number().over(Window.partitionBy("kind").orderBy(*order)).cast("bigint")
 
 
+def top_in_kind(g: DataFrame, kinds: Sequence[str], metric: str, k: int, rank_name: str,
+                eligible: Column | None = None) -> DataFrame:
+    """The ``k`` best rows of each listed section by ``metric``, with their rank.
+
+    The filter on the row number sits right above the window, so Spark keeps
+    only k rows per section in each task before the exchange.
+    """
+    rows = g.where(F.col("kind").isin(*kinds))
+    if eligible is not None:
+        rows = rows.where(eligible)
+    return rows.withColumn(rank_name, rank_in_kind(metric)).where(F.col(rank_name) <= k)
+
+
+def numbered_kind(g: DataFrame, kind: str, metric: str, rank_name: str) -> DataFrame:
+    """Every row of one section numbered by ``metric``, spread over range partitions."""
+    from regiomart.operators.rankings import numbered_in_order
+    rows = g.where(F.col("kind") == kind)
+    order = [F.col(metric).desc_nulls_last(), F.col("key1").asc_nulls_last(), F.col("key2").asc_nulls_last()]
+    return numbered_in_order(rows, order).withColumnRenamed("rank", rank_name)
+
+
 def report_row(section: str, metric: str, value: Column, when: Column | None = None,
                rank: Column | None = None, label: Column | None = None) -> Column:
     return F.when(F.lit(True) if when is None else when, F.struct(

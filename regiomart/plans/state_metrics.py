@@ -7,14 +7,15 @@ by the national revenue computed in the same aggregate pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiomart.functions import revenue
+from regiomart.functions import postal_zone, revenue
 from regiomart.operators import aggregates as A
-from regiomart.operators.derive import with_route
+from regiomart.operators.derive import route_col, with_route
 from regiomart.operators.filters import in_state
 from regiomart.operators.rankings import ranked
+from regiomart.plans import report as R
 from regiomart.plans.duckdb_sql import MONEY, money_if, rank_sql, ratio_sql, route_sql, zone_sql
 from regiomart.schemas import BUY, DEFAULT_STATE, SELL
 
@@ -77,11 +78,6 @@ def state_diagnostics(fact: DataFrame, state: str = DEFAULT_STATE, k: int = TOP_
     Every fact row feeds the national total; rows of the state's sellers also
     feed the sell-side sections and rows of its customers the buy-side ones.
     """
-    from pyspark.sql import Window
-    from regiomart.plans import report as R
-    from regiomart.operators.derive import route_col
-    from regiomart.functions import postal_zone
-
     sell = F.col("seller_state") == F.lit(state)
     buy = F.col("customer_state") == F.lit(state)
     no_order = F.lit(None).cast("string")
@@ -100,43 +96,35 @@ def state_diagnostics(fact: DataFrame, state: str = DEFAULT_STATE, k: int = TOP_
     ]
     g = R.tagged(fact, entries).groupBy("kind", "key1", "key2").agg(
         revenue().alias("revenue"), F.count_distinct("order_id").alias("orders"),
-        A.avg_of("dd").alias("avg_delivery_days"))
+        A.avg_of("dd").alias("avg_delivery_days")).checkpoint()
+    g = g.withColumn("avg_ticket", A.ratio(F.col("revenue"), F.col("orders")))
     kind, key = F.col("kind"), F.col("key1")
-    threshold = F.when(kind == "sell_city", F.lit(sell_min_orders)).otherwise(F.lit(buy_min_orders))
-    eligible = F.col("orders") >= threshold
-    # The national total sits on one row; a window over the aggregated rows
-    # (a handful per city and category of one state) hands it to the others.
+    # Unranked rows: the national total, both sides and the routes (at most
+    # six rows), so the window that hands the total to the sides is tiny.
+    plain = g.where(kind.isin("national", "sell", "buy", "sell_route"))
     national = F.max(F.when(kind == "national", F.col("revenue"))).over(Window.partitionBy())
-    g = g.withColumns({
-        "share_pct": A.ratio(F.col("revenue"), national, 100.0),
-        "avg_ticket": A.ratio(F.col("revenue"), F.col("orders")),
-        "by_revenue": R.rank_in_kind("revenue"),
-        "eligible": eligible,
-    }).withColumn("by_ticket", R.rank_in_kind("avg_ticket", F.col("eligible")))
-    top_rev, top_ticket = F.col("by_revenue") <= k, F.col("eligible") & (F.col("by_ticket") <= k)
+    plain = plain.withColumn("share_pct", A.ratio(F.col("revenue"), national, 100.0))
     rows = [R.report_row("national", "revenue", F.col("revenue"), kind == "national")]
     for side in (SELL, BUY):
-        on = kind == side
-        rows += [R.report_row("share", m, F.col(m), on, label=F.lit(side))
+        rows += [R.report_row("share", m, F.col(m), kind == side, label=F.lit(side))
                  for m in ("revenue", "share_pct", "avg_ticket")]
-    rows += [
-        R.report_row("top_selling_city", "revenue", F.col("revenue"), (kind == "sell_city") & top_rev,
-                     F.col("by_revenue"), key),
-        R.report_row("top_buying_city", "revenue", F.col("revenue"), (kind == "buy_city") & top_rev,
-                     F.col("by_revenue"), key),
-        R.report_row("top_sell_ticket_city", "avg_ticket", F.col("avg_ticket"), (kind == "sell_city") & top_ticket,
-                     F.col("by_ticket"), key),
-        R.report_row("top_buy_ticket_city", "avg_ticket", F.col("avg_ticket"), (kind == "buy_city") & top_ticket,
-                     F.col("by_ticket"), key),
-        R.report_row("top_sold_category", "revenue", F.col("revenue"), (kind == "sell_category") & top_rev,
-                     F.col("by_revenue"), key),
-        R.report_row("top_bought_category", "revenue", F.col("revenue"), (kind == "buy_category") & top_rev,
-                     F.col("by_revenue"), key),
-        R.report_row("lead_time", "avg_delivery_days", F.col("avg_delivery_days"), kind == "sell"),
-        R.report_row("lead_time", "avg_delivery_days", F.col("avg_delivery_days"), kind == "sell_route",
-                     label=key),
-    ]
-    return R.emit(g, rows)
+    rows += [R.report_row("lead_time", "avg_delivery_days", F.col("avg_delivery_days"), kind == "sell"),
+             R.report_row("lead_time", "avg_delivery_days", F.col("avg_delivery_days"), kind == "sell_route",
+                          label=key)]
+    by_revenue = R.top_in_kind(g, ["sell_city", "buy_city", "sell_category", "buy_category"], "revenue", k,
+                               "by_revenue")
+    revenue_rows = [R.report_row(section, "revenue", F.col("revenue"), kind == source, F.col("by_revenue"), key)
+                    for section, source in (("top_selling_city", "sell_city"), ("top_buying_city", "buy_city"),
+                                            ("top_sold_category", "sell_category"),
+                                            ("top_bought_category", "buy_category"))]
+    threshold = F.when(kind == "sell_city", F.lit(sell_min_orders)).otherwise(F.lit(buy_min_orders))
+    by_ticket = R.top_in_kind(g, ["sell_city", "buy_city"], "avg_ticket", k, "by_ticket",
+                              eligible=F.col("orders") >= threshold)
+    ticket_rows = [R.report_row(section, "avg_ticket", F.col("avg_ticket"), kind == source, F.col("by_ticket"), key)
+                   for section, source in (("top_sell_ticket_city", "sell_city"),
+                                           ("top_buy_ticket_city", "buy_city"))]
+    return R.emit(plain, rows).unionByName(R.emit(by_revenue, revenue_rows)).unionByName(
+        R.emit(by_ticket, ticket_rows))
 
 
 # DuckDB statements over the ``fact`` CTE (see duckdb_sql.FACT_CTES), for state BA.
