@@ -33,4 +33,7 @@ def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
         "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Rankings, reports and models checkpoint small intermediate tables;
+        # let Spark remove those files once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
