@@ -25,6 +25,8 @@ MAX_ITERATIONS = 1000
 STEPS_PER_CHECKPOINT = 20
 # The edge table is broadcast to the iteration joins only up to this many rows.
 BROADCAST_EDGES = 1_000_000
+# Up to this many states the rank vector is kept in a single partition.
+ONE_PARTITION_NODES = 100_000
 
 
 def spending_graph(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,9 +50,12 @@ def spending_graph(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def _step(ranks: DataFrame, edges: DataFrame) -> DataFrame:
+def _step(ranks: DataFrame, edges: DataFrame, one_partition: bool = False) -> DataFrame:
     """x(s) <- (1 - d) / N + d * sum_b x(b) p(b, s), with a zero self-edge per state
-    so every state stays in the vector; one join and one aggregate."""
+    so every state stays in the vector; one join and one aggregate. In one
+    partition the aggregate needs no exchange."""
+    if one_partition:
+        ranks = ranks.coalesce(1)
     return (ranks.join(edges, ranks.state == edges.src)
             .groupBy(F.col("dst").alias("state"))
             .agg((F.lit(1.0 - DAMPING) * F.first("teleport")
@@ -74,14 +79,19 @@ def trade_rank(fact: DataFrame, tolerance: float = TOLERANCE, max_iterations: in
         return nodes.select("state", F.lit(None).cast("double").alias("trade_rank"))
     loops = nodes.select(F.col("state").alias("src"), F.col("state").alias("dst"), F.lit(0.0).alias("p"))
     edges = edges.unionByName(loops).withColumn("teleport", F.lit(1.0 / n)).checkpoint()
-    if edges.count() <= BROADCAST_EDGES:
+    edges_shuffled = edges.count() > BROADCAST_EDGES
+    if not edges_shuffled:
         edges = F.broadcast(edges)
+    # A short vector stays in one partition: with the edges broadcast, each
+    # step's aggregation then needs no exchange and a block of steps runs as
+    # one stage. Longer vectors are aggregated across partitions.
+    one_partition = n <= ONE_PARTITION_NODES and not edges_shuffled
     ranks = nodes.select("state", F.lit(1.0 / n).alias("r")).checkpoint()
     done = 0
     while done < max_iterations:
         previous = ranks
         for _ in range(STEPS_PER_CHECKPOINT):
-            ranks = _step(ranks, edges)
+            ranks = _step(ranks, edges, one_partition)
         ranks = ranks.checkpoint()
         done += STEPS_PER_CHECKPOINT
         change = (ranks.join(previous.withColumnRenamed("r", "r0"), "state")
