@@ -79,3 +79,20 @@ def test_state_revenue_and_review_scores(spark, data_root, tmp_path):
     for r in want.collect():
         assert got[r.seller_id].scored_lines == r.scored_lines
         assert abs(got[r.seller_id].avg_review_score - r.avg_review_score) < 1e-12
+
+
+def test_csv_landing_files(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "work")
+    rows_ = spark.read.parquet(os.path.join(folder, "order_headers.parquet"))
+    (rows_.repartition(2).write.option("header", True).option("escape", '"')
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(landing))
+    from regiomart.streaming.queries import daily_order_rows
+    from regiomart.streaming.sinks import run_snapshots
+    from regiomart.streaming.sources import read_stream
+    from regiomart.sources import read_stored
+    stream = daily_order_rows(read_stream(spark, landing, "order_headers", fmt="csv"))
+    run_snapshots(stream, "csv_daily", str(tmp_path / "ck"), root).awaitTermination()
+    got = read_stored(spark, "csv_daily", root=root)
+    assert got.agg(F.sum("order_rows")).first()[0] == rows_.where(
+        F.col("order_purchase_timestamp").isNotNull()).count()
