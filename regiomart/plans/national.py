@@ -75,6 +75,22 @@ def all_state_scorecard(fact: DataFrame) -> DataFrame:
         (F.col("sell_revenue") - F.col("buy_revenue")).cast("decimal(23,2)").alias("balance"))
 
 
+def customer_repeat_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: buying persons, persons with two or more distinct
+    orders, and their percentage. Persons are counted per state in two
+    aggregation levels (state and person, then state), so a populous state
+    is spread over many tasks."""
+    placed = (orders.select("order_id", "customer_id")
+              .join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id")
+              .where(F.col("customer_state").isNotNull() & F.col("customer_unique_id").isNotNull()
+                     & F.col("order_id").isNotNull()))
+    per_person = placed.groupBy("customer_state", "customer_unique_id").agg(
+        F.count_distinct("order_id").alias("_orders"))
+    out = per_person.groupBy(F.col("customer_state").alias("state")).agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("_orders") >= 2).alias("repeat_buyers"))
+    return out.withColumn("repeat_rate_pct", ratio(F.col("repeat_buyers"), F.col("buyers"), 100.0))
+
+
 def state_trade_flows(fact: DataFrame) -> DataFrame:
     pairs = fact.where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
     return pairs.groupBy("seller_state", "customer_state").agg(
@@ -252,3 +268,13 @@ FROM (SELECT *, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS m
 GROUP BY month, state"""
 
 STATUS_CTES = fact_with_status_ctes()
+
+CUSTOMER_REPEAT_RATE_SQL = f"""
+SELECT state, buyers, repeat_buyers, {ratio_sql('repeat_buyers', 'buyers', 100.0)} AS repeat_rate_pct
+FROM (SELECT customer_state AS state, CAST(count(*) AS BIGINT) AS buyers,
+             CAST(count_if(n >= 2) AS BIGINT) AS repeat_buyers
+      FROM (SELECT c.customer_state, c.customer_unique_id, count(DISTINCT o.order_id) AS n
+            FROM order_headers o JOIN customers c ON o.customer_id = c.customer_id
+            WHERE c.customer_state IS NOT NULL AND c.customer_unique_id IS NOT NULL AND o.order_id IS NOT NULL
+            GROUP BY 1, 2)
+      GROUP BY customer_state)"""
