@@ -317,6 +317,11 @@ def all_state_city_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.all_state_city_tickets(_fact(spark, tables_dir))
 
 
+def seller_delivery_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return N.seller_delivery_sla(t.order_items, t.order_headers)
+
+
 def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return N.customer_repeat_rate(t.order_headers, t.customers)

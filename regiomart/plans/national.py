@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiomart.functions import money_sum, postal_zone, ratio, revenue
+from regiomart.functions import floored_days, money_sum, postal_zone, ratio, revenue
 from regiomart.operators import aggregates as A
 from regiomart.operators.derive import deadline_status_col, promised_days_col, route_col
+from regiomart.operators.joins import with_orders
 from regiomart.operators.rankings import ranked_within
 from regiomart.plans import report as R
 from regiomart.plans.duckdb_sql import (
-    MONEY, fact_with_status_ctes, money_if, ratio_sql, route_sql, zone_sql,
+    MONEY, days_sql, fact_with_status_ctes, money_if, ratio_sql, route_sql, status_sql, zone_sql,
 )
 from regiomart.plans.state_metrics import BUY_MIN_ORDERS, SELL_MIN_ORDERS, TOP_K
 from regiomart.schemas import BUY, SELL
@@ -91,6 +92,37 @@ def customer_repeat_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return out.withColumn("repeat_rate_pct", ratio(F.col("repeat_buyers"), F.col("buyers"), 100.0))
 
 
+def seller_delivery_sla(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: lines, lines handed to the carrier after the seller's shipping
+    deadline, their percentage, and the late-delivery percentage of the lines
+    dispatched late and of those dispatched on time (late = 'late' status of
+    the order; statuses other than delivered do not count as delivered).
+
+    A line with no carrier date or no deadline counts in ``line_count`` only.
+    """
+    lines = with_orders(items.select("order_id", "seller_id", "shipping_limit_date"), orders.select(
+        "order_id", "order_status", "order_purchase_timestamp", "order_delivered_carrier_date",
+        "order_delivered_customer_date", "order_estimated_delivery_date"))
+    dd = floored_days(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
+    pd_ = floored_days(F.col("order_purchase_timestamp"), F.col("order_estimated_delivery_date"))
+    status = deadline_status_col(dd, pd_)
+    dispatched_late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    dispatched_on_time = F.col("order_delivered_carrier_date") <= F.col("shipping_limit_date")
+    delivered = ~status.eqNullSafe(F.lit("not_delivered"))
+    late = status == F.lit("late")
+    out = lines.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(dispatched_late).alias("late_dispatch_lines"),
+        F.count_if(dispatched_late | dispatched_on_time).alias("_dated"),
+        F.count_if(dispatched_late & delivered).alias("_ld"), F.count_if(dispatched_late & late).alias("_ll"),
+        F.count_if(dispatched_on_time & delivered).alias("_od"), F.count_if(dispatched_on_time & late).alias("_ol"))
+    return out.select(
+        "seller_id", "line_count", "late_dispatch_lines",
+        ratio(F.col("late_dispatch_lines"), F.col("_dated"), 100.0).alias("late_dispatch_pct"),
+        ratio(F.col("_ll"), F.col("_ld"), 100.0).alias("late_pct_after_late_dispatch"),
+        ratio(F.col("_ol"), F.col("_od"), 100.0).alias("late_pct_after_on_time_dispatch"))
+
+
 def state_trade_flows(fact: DataFrame) -> DataFrame:
     pairs = fact.where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
     return pairs.groupBy("seller_state", "customer_state").agg(
@@ -278,3 +310,21 @@ FROM (SELECT customer_state AS state, CAST(count(*) AS BIGINT) AS buyers,
             WHERE c.customer_state IS NOT NULL AND c.customer_unique_id IS NOT NULL AND o.order_id IS NOT NULL
             GROUP BY 1, 2)
       GROUP BY customer_state)"""
+
+SELLER_DELIVERY_SLA_SQL = f"""
+SELECT seller_id, line_count, late_dispatch_lines, {ratio_sql('late_dispatch_lines', 'dated', 100.0)} AS late_dispatch_pct,
+       {ratio_sql('ll', 'ld', 100.0)} AS late_pct_after_late_dispatch,
+       {ratio_sql('ol', 'od', 100.0)} AS late_pct_after_on_time_dispatch
+FROM (SELECT seller_id, CAST(count(*) AS BIGINT) AS line_count,
+             CAST(count_if(coalesce(lt, false)) AS BIGINT) AS late_dispatch_lines,
+             count_if(lt IS NOT NULL) AS dated,
+             count_if(coalesce(lt, false) AND st IS DISTINCT FROM 'not_delivered') AS ld,
+             count_if(coalesce(lt, false) AND st = 'late') AS ll,
+             count_if(coalesce(NOT lt, false) AND st IS DISTINCT FROM 'not_delivered') AS od,
+             count_if(coalesce(NOT lt, false) AND st = 'late') AS ol
+      FROM (SELECT i.seller_id, o.order_delivered_carrier_date > i.shipping_limit_date AS lt,
+                   {status_sql(days_sql('o.order_purchase_timestamp', 'o.order_delivered_customer_date'),
+                               days_sql('o.order_purchase_timestamp', 'o.order_estimated_delivery_date'))} AS st
+            FROM order_items i JOIN order_headers o ON i.order_id = o.order_id
+            WHERE i.seller_id IS NOT NULL)
+      GROUP BY seller_id)"""

@@ -104,6 +104,7 @@ CASES = {
     "all_state_city_tickets": (jobs.all_state_city_tickets, _fact(N.ALL_STATE_CITY_TICKETS_SQL)),
     "seller_scorecard": (jobs.seller_scorecard, _status(N.SELLER_SCORECARD_SQL)),
     "customer_repeat_rate": (jobs.customer_repeat_rate, N.CUSTOMER_REPEAT_RATE_SQL),
+    "seller_delivery_sla": (jobs.seller_delivery_sla, N.SELLER_DELIVERY_SLA_SQL),
     "category_supply_gap": (jobs.category_supply_gap, _fact(N.CATEGORY_SUPPLY_GAP_SQL)),
     "monthly_state_trade": (jobs.monthly_state_trade, _fact(N.MONTHLY_STATE_TRADE_SQL)),
     "heavy_sellers": (jobs.heavy_sellers, jobs.HEAVY_SELLERS_SQL),
