@@ -63,3 +63,19 @@ def test_order_lines_never_shuffled_on_seller(spark, data_root):
     import re
     shuffled_keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
     assert "seller_id" not in shuffled_keys, shuffled_keys
+
+
+def test_size_check_falls_back_to_a_shuffled_join(spark, data_root):
+    from regiomart.operators.joins import size_checked
+    t = jobs._tables(spark, os.path.join(data_root, "sf0.001"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = t.order_items.join(size_checked(t.sellers), "seller_id")
+        large = t.order_items.join(size_checked(t.sellers, max_rows=1, max_stored_bytes=0), "seller_id")
+        assert "BroadcastHashJoin" in plan_of(small)
+        assert "BroadcastHashJoin" not in plan_of(large) and "SortMergeJoin" in plan_of(large)
+        assert small.count() == large.count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
