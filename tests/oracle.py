@@ -27,7 +27,8 @@ def _norm(v):
             return "nan"
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01"))) if v == v.to_integral_value() or True else str(v)
+        # Money has two decimals in both engines; compare the text at that scale.
+        return str(v.quantize(decimal.Decimal("0.01")))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     return v
