@@ -119,3 +119,14 @@ def test_build_jobs_store_and_read_back(spark, data_root, tmp_path):
     exported = jobs.mart_csv_export(spark, folder, root=root)
     loaded = jobs.mart_csv_load(spark, folder, root=root)
     assert exported.count() == loaded.count() == mart.count()
+
+
+def test_tables_as_folders(spark, data_root, tmp_path):
+    from regiomart.schemas import TABLE_NAMES
+    source = os.path.join(data_root, "sf0.001")
+    for name in TABLE_NAMES:
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).repartition(3).write.parquet(
+            str(tmp_path / name))
+    as_files = {r.table: r.row_count for r in ingest_counts(read_tables(spark, source)).collect()}
+    as_folders = {r.table: r.row_count for r in ingest_counts(read_tables(spark, str(tmp_path))).collect()}
+    assert as_files == as_folders
