@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from regiomart.llm.exact_dedup import find_copies
 from regiomart.llm.mixing import mix_sources
 from regiomart.llm.secrets import BASE_RULES, scan_secrets
+from regiomart.llm.simhash import near_copies
+from regiomart.llm.topk import top_k
 from regiomart.llm.url_filter import filter_urls
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
@@ -44,3 +46,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: which row of its group of equal texts stays."""
     return find_copies(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest-scoring vectors for every fiftieth vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the group of near copies it belongs to."""
+    return near_copies(_table(spark, tables_dir, "documents"))
