@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiomart.llm.exact_dedup import find_copies
+from regiomart.llm.labelled import fold
 from regiomart.llm.mixing import mix_sources
+from regiomart.llm.packing import pack_documents
+from regiomart.llm.quality import fit_quality, quality_score
 from regiomart.llm.secrets import BASE_RULES, scan_secrets
 from regiomart.llm.simhash import near_copies
 from regiomart.llm.topk import top_k
@@ -57,3 +60,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its SimHash fingerprint and the group of near copies it belongs to."""
     return near_copies(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents as pieces of training sequences, with a checksum of each piece's token ids."""
+    packed = pack_documents(_table(spark, tables_dir, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the probability of good quality, learnt outside the held-out fold."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = docs.select("doc_id", quality_score(F.col("text"), fit_quality(docs, _table(spark, tables_dir, "labels"))).alias("score"))
+    return _decided(scored, 0.3)
+
+
+def _decided(scored: DataFrame, threshold: float) -> DataFrame:
+    held_out = F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
