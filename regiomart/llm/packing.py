@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,23 +28,52 @@ KNOWN_CHUNKS = 300_000
 END_ID = 1
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else the next free one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    free = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(free)) for b in range(256)}
+
+
 class ChunkIds(dict):
-    """Token ids of white-space separated chunks, each tokenised once while it is remembered.
+    """Token ids (as bytes) of white-space separated chunks, each tokenised once while it is remembered.
 
-    Valid for tokenizers that never join text across white space.
+    Valid for byte-level tokenizers that lower-case, drop white space and split
+    letters from punctuation. Words of Latin letters then go straight to the
+    vocabulary, which is several times as fast as the whole tokenizer.
     """
 
+    LETTERS = _byte_letters()
+
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
+        super().__init__({"": b""})
+        self.tokenizer, self.model = tokenizer, tokenizer.model
 
-    def __missing__(self, chunk: str) -> list[int]:
+    def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KNOWN_CHUNKS:
             self.clear()
-        ids = self[chunk] = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+            self[""] = b""
+        word = chunk.lower()
+        if word.isalpha() and max(word) < "\u0250":
+            if word != chunk:
+                ids = self[word]
+            else:
+                letters = word if word.isascii() else "".join(map(self.LETTERS.__getitem__, word.encode()))
+                ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        elif chunk[-1] in ".,;:!?" and word[:-1].isalpha():
+            ids = self[chunk[:-1]] + self[chunk[-1]]
+        else:
+            ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        self[chunk] = ids
         return ids
 
 
+def _spaced(text: str) -> str:
+    for space in "\t\n\r\v\f":
+        text = text.replace(space, " ")
+    return text
+
+
 def _tokenized(tokenizer_file: str):
     """Batches of doc_id and text become doc_id and token ids (unsigned 32-bit, little-endian, end id included)."""
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -53,10 +81,9 @@ def _tokenized(tokenizer_file: str):
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = ChunkIds(Tokenizer.from_str(definition))
-        spaces = str.maketrans(dict.fromkeys("\t\n\r\v\f", " "))
+        end = END_ID.to_bytes(4, "little")
         for batch in batches:
-            texts = ((t or "").translate(spaces).split(" ") for t in batch.column(1).to_pylist())
-            ids = [np.fromiter(chain(chain.from_iterable(known[c] for c in chunks if c), (END_ID,)), "<u4").tobytes() for chunks in texts]
+            ids = [b"".join(map(known.__getitem__, _spaced(t or "").split(" "))) + end for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
     return tokenize
 

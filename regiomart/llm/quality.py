@@ -70,16 +70,21 @@ class QualityModel:
 
 
 def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Points of the rising curve that fits the labels best: neighbours in the wrong order are pooled."""
+    """Points of the rising curve that fits the labels best: neighbours in the wrong order are pooled.
+
+    Each pool is a flat stretch from its lowest to its highest score, tilted a
+    little so that scores keep their order.
+    """
     order = np.argsort(scores, kind="stable")
-    blocks: list[list[float]] = []  # sum of scores, sum of labels, rows
+    pools: list[tuple[float, float, float, int]] = []  # lowest and highest score, sum of labels, rows
     for s, y in zip(scores[order], labels[order], strict=True):
-        blocks.append([s, y, 1])
-        while len(blocks) > 1 and blocks[-2][1] * blocks[-1][2] >= blocks[-1][1] * blocks[-2][2]:
-            last = blocks.pop()
-            blocks[-1] = [a + b for a, b in zip(blocks[-1], last, strict=True)]
-    s, y, n = np.array(blocks).T
-    return s / n, (y + 0.5 * y.sum() / n.sum()) / (n + 0.5)
+        pools.append((s, s, y, 1))
+        while len(pools) > 1 and pools[-2][2] * pools[-1][3] >= pools[-1][2] * pools[-2][3]:
+            low, high = pools[-2:]
+            pools[-2:] = [(low[0], high[1], low[2] + high[2], low[3] + high[3])]
+    first, last, y, n = np.array(pools).T
+    share = (y + 0.5 * y.sum() / n.sum()) / (n + 0.5)
+    return np.column_stack([first, last]).ravel(), np.maximum.accumulate(np.column_stack([share * 0.998, share * 0.998 + 0.001]).ravel())
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS, seed: int = 11) -> QualityModel | None:
