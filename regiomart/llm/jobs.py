@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from regiomart.llm.exact_dedup import find_copies
 from regiomart.llm.labelled import fold
+from regiomart.llm.language import fit_languages, language_of
 from regiomart.llm.mixing import mix_sources
 from regiomart.llm.packing import pack_documents
 from regiomart.llm.quality import fit_quality, quality_score
 from regiomart.llm.secrets import BASE_RULES, scan_secrets
 from regiomart.llm.simhash import near_copies
 from regiomart.llm.topk import top_k
+from regiomart.llm.toxicity import fit_toxicity, toxicity_score
 from regiomart.llm.url_filter import filter_urls
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
@@ -78,3 +80,17 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _decided(scored: DataFrame, threshold: float) -> DataFrame:
     held_out = F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the language whose texts are most like it, learnt outside the held-out fold."""
+    docs = _table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", language_of(F.col("text"), fit_languages(docs)).alias("found"))
+    return found.select("doc_id", F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"), F.col("found.nearest").alias("lang_pred"), "found.score")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, learnt outside the held-out fold."""
+    docs = _table(spark, tables_dir, "documents")
+    model = fit_toxicity(docs, _table(spark, tables_dir, "labels"))
+    return _decided(docs.select("doc_id", toxicity_score(F.col("text"), model).alias("score")), 0.5)

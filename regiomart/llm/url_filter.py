@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiomart.llm.membership import CAPITALS, SMALL
+
 PREFIX_DIGITS = 8  # hexadecimal digits of a digest that the join compares
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def url_host(url: Column) -> Column:
