@@ -335,6 +335,10 @@ def category_supply_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.category_supply_gap(_fact(spark, tables_dir))
 
 
+def category_freight_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.category_freight_burden(_fact(spark, tables_dir))
+
+
 def monthly_state_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.monthly_state_trade(_fact(spark, tables_dir))
 

@@ -1,47 +1,14 @@
 """The joins of the fact and the mart: single-key equi-joins, null keys match nothing.
 
-Orders, customers and reviews grow with the data and are never forced to
-broadcast; Spark's adaptive execution broadcasts a side only when its
-measured size is under ``spark.sql.autoBroadcastJoinThreshold``. The seller
-and product dimensions are broadcast only after a bounded row-count check
-(``size_checked``), so the order lines are not shuffled by a skewed seller
-key; beyond the bound the join is shuffled and adaptive execution splits a
-skewed partition (a seller with a large share of the lines) into several
-tasks.
+No side is forced to broadcast. Spark does so when its statistics put a side
+under ``spark.sql.autoBroadcastJoinThreshold``; otherwise the join is shuffled
+and adaptive execution splits a skewed partition, such as a seller with a
+large share of the lines, into several tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from regiomart.sources import fs
-
-# A broadcast side is copied to every task. Dimension rows here are an id and
-# a few short texts (about 100 bytes), so this many stay near 50 MB.
-BROADCAST_MAX_ROWS = 500_000
-# Inputs this small on storage are broadcast without counting (the bound
-# Spark's own planner applies to file sizes); at most this many input files
-# are measured.
-BROADCAST_MAX_STORED_BYTES = 8 * 1024 * 1024
-MEASURED_FILES = 64
-
-
-def size_checked(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                 max_stored_bytes: int = BROADCAST_MAX_STORED_BYTES) -> DataFrame:
-    """``dim`` marked for broadcast when its input files are small or it has at
-    most ``max_rows`` rows; otherwise left to a shuffled join, where adaptive
-    execution splits skewed keys.
-
-    The file sizes come from a listing; the row count stops after
-    ``max_rows + 1`` rows, so the check stays cheap whatever the table's size.
-    Deciding before the join keeps a large fact side from being shuffled on a
-    key that a broadcast would not need.
-    """
-    files = dim.inputFiles()
-    if 0 < len(files) <= MEASURED_FILES and fs.total_size(dim.sparkSession, files) <= max_stored_bytes:
-        return F.broadcast(dim)
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
 
 
 def _join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:

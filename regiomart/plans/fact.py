@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from regiomart.functions import clean_category, clean_city
 from regiomart.operators.derive import delivery_days_col
 from regiomart.operators.joins import (
-    size_checked, with_customers, with_orders, with_products, with_reviews, with_sellers,
+    with_customers, with_orders, with_products, with_reviews, with_sellers,
 )
 from regiomart.schemas import FACT_COLUMNS
 from regiomart.sources.tables import MarketplaceTables
@@ -41,9 +41,10 @@ def build_fact(tables: MarketplaceTables) -> DataFrame:
     orders = tables.order_headers.select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date")
+    # Buyers join the orders first, so that the many lines are not shuffled on customer_id.
+    orders = with_customers(orders, clean_customers(tables.customers))
     lines = with_reviews(with_orders(items, orders), tables.order_reviews.select("order_id", "review_score"))
-    lines = with_customers(lines, clean_customers(tables.customers))
-    lines = with_sellers(lines, size_checked(clean_sellers(tables.sellers)))
-    lines = with_products(lines, size_checked(clean_products(tables.products)))
+    lines = with_sellers(lines, clean_sellers(tables.sellers))
+    lines = with_products(lines, clean_products(tables.products))
     lines = lines.withColumn("delivery_days", delivery_days_col())
     return lines.select(*FACT_COLUMNS)

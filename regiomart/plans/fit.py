@@ -38,7 +38,7 @@ def category_fit_ranking(fact: DataFrame, state: str = DEFAULT_STATE) -> DataFra
     # Percent ranks compare the categories of one state: a window over one
     # row per product category, bounded by the category catalogue.
     def pct(c: str):
-        return F.percent_rank().over(Window.orderBy(F.col(c).asc_nulls_first(), F.col("product_category_name")))
+        return F.percent_rank().over(Window.orderBy(F.col(c).asc_nulls_first()))
 
     scored = signals.withColumn("_satisfaction_gap", F.lit(5.0) - F.col("avg_review_score"))
     scored = scored.withColumn("fit_score", (pct("demand") + pct("supply_gap") + pct("avg_delivery_days")

@@ -4,13 +4,14 @@ Series: monthly revenue per category over the state's buy side, with every
 month from the fact's first to its last month present (0 where nothing was
 bought). The last month M is the target; only the months before it are used.
 
-Model: a moving average of the last k months, with k chosen by a rolling
-one-step backtest over the training months, pooled over all categories (the
-k with the least total absolute error wins; k = 1 is the naive forecast). A
-longer window smooths the sparse, noisy category series; the backtest keeps
-the naive forecast when recent levels matter more. Everything runs as window
-functions over one category's series at a time, so the work per task is one
-series, however many lines the fact holds.
+Model: the median of the last k months, with k chosen by a rolling one-step
+backtest over the training months, pooled over all categories (the k with the
+least total absolute error wins, the shorter one on a tie). The median is the
+forecast with the least absolute error, and sparse categories that sell in
+fewer than half of the months get 0. Early months are forecast from as many
+months as there are, so short histories need no other rule. Everything runs as
+window functions over one category's series at a time, so the work per task is
+one series, however many lines the fact holds.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from regiomart.schemas import DEFAULT_STATE
 
-WINDOWS: tuple[int, ...] = (1, 2, 3, 4, 6, 9, 12)
+WINDOWS: tuple[int, ...] = (3, 4, 6, 9, 12)
 
 
 def monthly_series(fact: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
@@ -55,28 +56,18 @@ def monthly_series(fact: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
 def category_demand_forecast(fact: DataFrame, state: str = DEFAULT_STATE,
                              windows: Sequence[int] = WINDOWS) -> DataFrame:
     series = monthly_series(fact, state)
-    train = series.where(~F.col("is_target"))
     by_month = Window.partitionBy("product_category_name").orderBy("month")
-    longest = max(windows)
-    scored = train.withColumn("t", F.row_number().over(by_month))
-    for k in windows:
-        scored = scored.withColumn(f"ma{k}", F.avg("revenue").over(by_month.rowsBetween(-k, -1)))
-    # Backtest on months where every candidate has a full window.
-    backtest = scored.where(F.col("t") > longest).select(F.inline(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.abs(F.col(f"ma{k}") - F.col("revenue")).alias("err"))
-        for k in windows])))
-    # Too short a history to backtest falls back to the naive forecast (k = 1).
-    naive = train.limit(1).select(F.lit(1).alias("k"), F.lit(None).cast("double").alias("err"))
-    chosen = (backtest.groupBy("k").agg(F.sum("err").alias("err")).unionByName(naive)
-              .orderBy(F.col("err").asc_nulls_last(), F.col("k")).limit(1).select("k"))
-    # Forecast: the mean of the last k training months, for each candidate k.
-    last_rank = Window.partitionBy("product_category_name").orderBy(F.col("month").desc())
-    recent = train.withColumn("age", F.row_number().over(last_rank)).where(F.col("age") <= longest)
-    forecasts = recent.select("product_category_name", F.inline(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.when(F.col("age") <= k, F.col("revenue")).alias("v"))
-        for k in windows]))).groupBy("product_category_name", "k").agg(F.avg("v").alias("forecast_revenue"))
-    target = series.where(F.col("is_target")).select("product_category_name", "month")
-    picked = forecasts.join(F.broadcast(chosen), "k").drop("k")
-    return target.join(picked, "product_category_name").select(
-        "product_category_name", "month",
-        F.greatest(F.coalesce("forecast_revenue", F.lit(0.0)), F.lit(0.0)).alias("forecast_revenue"))
+
+    def median(k: int):
+        before = F.array_sort(F.collect_list("revenue").over(by_month.rowsBetween(-k, -1)))
+        n = F.size(before)
+        return F.when(n > 0, (F.get(before, F.floor((n - 1) / 2).cast("int")) + F.get(before, F.floor(n / 2).cast("int"))) / 2)
+
+    forecasts = series.select("*", *[median(k).alias(f"median{k}") for k in windows]).select(
+        "product_category_name", "month", "revenue", "is_target",
+        F.inline(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"median{k}").alias("forecast")) for k in windows])))
+    # Each k's error over the training months; the target month's revenue plays no part.
+    error = F.sum(F.when(~F.col("is_target"), F.abs(F.col("forecast") - F.col("revenue"))))
+    chosen = forecasts.groupBy("k").agg(error.alias("error")).orderBy(F.col("error").asc_nulls_last(), "k").limit(1).select("k")
+    return forecasts.where("is_target").join(F.broadcast(chosen), "k").select(
+        "product_category_name", "month", F.greatest(F.coalesce("forecast", F.lit(0.0)), F.lit(0.0)).alias("forecast_revenue"))

@@ -200,6 +200,18 @@ def category_supply_gap(fact: DataFrame) -> DataFrame:
     return out.withColumn("gap", (F.col("bought") - F.col("sold")).cast("decimal(23,2)"))
 
 
+def category_freight_burden(fact: DataFrame) -> DataFrame:
+    """Freight as a percentage of price per category and buyer's state, over all lines and over those from other states."""
+    distant = F.col("seller_state") != F.col("customer_state")
+    priced = fact.where("price is not null and product_category_name is not null and customer_state is not null")
+    sums = priced.groupBy("product_category_name", "customer_state").agg(
+        F.count(F.lit(1)).alias("line_count"), revenue().alias("revenue"), money_sum("freight_value").alias("freight"),
+        F.count_if(distant).alias("distant_line_count"), revenue(distant).alias("_revenue"), money_sum("freight_value", distant).alias("_freight"))
+    return sums.select("product_category_name", "customer_state", "line_count", "revenue", "freight",
+                       ratio(F.col("freight"), F.col("revenue"), 100).alias("freight_pct"), "distant_line_count",
+                       ratio(F.col("_freight"), F.col("_revenue"), 100).alias("distant_freight_pct"))
+
+
 def monthly_state_trade(fact: DataFrame) -> DataFrame:
     """Per purchase month and state: revenue and distinct orders as seller and as buyer."""
     dated = fact.withColumn("month", F.trunc(F.to_date("order_purchase_timestamp"), "month"))
@@ -292,6 +304,16 @@ FROM (SELECT state, product_category_name, {money_if("side = 'buy'")} AS bought,
              {money_if("side = 'sell'")} AS sold
       FROM {_ROLES} WHERE product_category_name IS NOT NULL GROUP BY state, product_category_name)"""
 
+CATEGORY_FREIGHT_BURDEN_SQL = """
+SELECT product_category_name, customer_state, count(*) AS line_count,
+       CAST(sum(price) AS DECIMAL(22,2)) AS revenue, CAST(sum(freight_value) AS DECIMAL(22,2)) AS freight,
+       CAST(sum(freight_value) AS DOUBLE) * 100.0 / nullif(CAST(sum(price) AS DOUBLE), 0) AS freight_pct,
+       count(*) FILTER (seller_state <> customer_state) AS distant_line_count,
+       CAST(sum(freight_value) FILTER (seller_state <> customer_state) AS DOUBLE) * 100.0
+           / nullif(CAST(sum(price) FILTER (seller_state <> customer_state) AS DOUBLE), 0) AS distant_freight_pct
+FROM fact WHERE price IS NOT NULL AND product_category_name IS NOT NULL AND customer_state IS NOT NULL
+GROUP BY product_category_name, customer_state"""
+
 MONTHLY_STATE_TRADE_SQL = f"""
 SELECT month, state, {money_if("side = 'sell'")} AS sell_revenue, {money_if("side = 'buy'")} AS buy_revenue,
        CAST(count(DISTINCT CASE WHEN side = 'sell' THEN order_id END) AS BIGINT) AS sell_orders,

@@ -25,10 +25,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
-def total_size(spark: SparkSession, paths: list[str]) -> int:
-    """Bytes on storage of the given files."""
-    total = 0
-    for p in paths:
-        fs, jpath = _fs_and_path(spark, p)
-        total += int(fs.getFileStatus(jpath).getLen())
-    return total
+def visible(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder that Spark's readers would look at; empty when it does not exist."""
+    fs, jpath = _fs_and_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
+def move_into(spark: SparkSession, folder: str, names: list[str], target: str) -> None:
+    """Move entries of ``folder`` into the folder ``target``, which is made if needed."""
+    fs, jpath = _fs_and_path(spark, target)
+    fs.mkdirs(jpath)
+    for name in names:
+        if not fs.rename(_fs_and_path(spark, f"{folder}/{name}")[1], jpath):
+            raise OSError(f"could not move {folder}/{name} to {target}")

@@ -3,12 +3,10 @@
 The export writes headered UTF-8 part files in the mart's column order. Nulls
 are empty fields; fields with commas, quotes or line breaks are quoted with
 doubled inner quotes; timestamps are ``yyyy-MM-dd HH:mm:ss``; surrounding
-spaces are kept. Each export is a new committed version inside the export
-folder, and readers take the newest one, so an export replaces the previous
-contents as far as any reader can see, without deleting anything, and a
-stopped export leaves the previous one in place. The loader reads such a
-folder back (or a plain folder of CSV part files), binding columns by name
-and typing them with the mart schema.
+spaces are kept. An export's part files lie in the folder itself, so that any
+reader of the folder sees one mart. What an earlier export left there moves to
+a subfolder ``_earlier-...``, whose name makes readers pass it over; nothing is
+deleted. The loader binds columns by name and types them with the mart schema.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from regiomart.schemas import MART_SCHEMA
 from regiomart.sources import fs
-from regiomart.sources.store import latest_version, new_version
+from regiomart.sources.store import new_version
 from regiomart.sources.tables import _checked_cast
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -35,27 +33,30 @@ _CSV_OPTIONS = {
 
 
 def write_mart_csv(mart: DataFrame, path: str) -> str:
-    """Write the mart as headered CSV, as the new current version under ``path``.
+    """Write the mart as headered CSV to the folder ``path``, in place of what readers found there.
 
-    ``emptyValue`` writes an empty string as ``""`` so that it stays apart from
-    a null, which is written as an empty field. Returns the version folder.
+    The files are moved there once all are written, so a failed export leaves
+    the previous one. ``emptyValue`` writes an empty string as ``""`` so that it
+    stays apart from a null, which is written as an empty field.
     """
+    spark, path = mart.sparkSession, path.rstrip("/")
     out = mart.select(*[F.col(f.name).cast(f.dataType) for f in MART_SCHEMA])
-    version = f"{path.rstrip('/')}/{new_version()}"
+    version = new_version()
+    written = f"{path}/_written-{version}"
     (out.write.mode("errorifexists").options(**_CSV_OPTIONS)
      .option("quoteAll", "false").option("emptyValue", '""').option("nullValue", "")
-     .csv(version))
-    return version
+     .csv(written))
+    earlier = fs.visible(spark, path)
+    if earlier:
+        fs.move_into(spark, path, earlier, f"{path}/_earlier-{version}")
+    fs.move_into(spark, written, fs.visible(spark, written), path)
+    return path
 
 
 def read_mart_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load a stored mart CSV folder with the mart schema; a missing folder raises."""
-    if not fs.exists(spark, path):
+    """Load a stored mart CSV folder with the mart schema; a missing or empty folder raises."""
+    if not fs.visible(spark, path):
         raise FileNotFoundError(f"stored mart not found at {path}")
-    if any(d.startswith("v") for d in fs.list_dirs(spark, path)):
-        path = latest_version(spark, path)
-        if path is None:
-            raise FileNotFoundError("no committed mart export found")
     raw = (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
            .option("mode", "FAILFAST").option("inferSchema", "false")
            .option("nullValue", None).csv(path))

@@ -22,11 +22,11 @@ from pyspark.sql import types as T
 from regiomart.schemas import OPTIONAL_COLUMNS, RAW_SCHEMAS, TABLE_NAMES
 from regiomart.sources import fs
 
-NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
+NULL_TOKENS = ("", "NA", "NULL", "nan")
 
-# Tables whose free text may hold line breaks; a multi-line CSV cannot be
-# split across tasks, so only these are read that way.
-MULTILINE_TABLES = frozenset({"order_reviews"})
+# Tables with texts that may hold line breaks. One such CSV file is read by one
+# task, so the two tables of ids, numbers and times are left out.
+MULTILINE_TABLES = frozenset({"sellers", "customers", "products", "order_reviews"})
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,8 @@ def _conform(df: DataFrame, table: str, from_text: bool) -> DataFrame:
         if from_text:
             c = F.when(~c.isin(*NULL_TOKENS), c)
             c = _checked_cast(c, f.name, f.dataType)
+        elif isinstance(df.schema[f.name].dataType, T.StringType):
+            c = _checked_cast(c, f.name, f.dataType)
         elif df.schema[f.name].dataType != f.dataType:
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
@@ -106,9 +108,9 @@ def _locate(spark: SparkSession, root: str, name: str, fmt: str | None) -> tuple
     raise FileNotFoundError(f"table {name} not found under {root}")
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
-    """Read one raw table by name, typed by its declared schema."""
-    path, f = _locate(spark, root, name, fmt)
+def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None, stored_as: str | None = None) -> DataFrame:
+    """Read one raw table, typed by its declared schema, from the file or folder ``stored_as`` (without ending) or its own name."""
+    path, f = _locate(spark, root, stored_as or name, fmt)
     if f == "csv":
         raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
                .option("multiLine", name in MULTILINE_TABLES).option("mode", "FAILFAST")
@@ -116,14 +118,15 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path))
         return _conform(raw, name, from_text=True)
-    # The declared schema binds Parquet columns by name and spares Spark from
-    # opening file footers to infer it; a column the file lacks reads as null.
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    return _conform(spark.read.parquet(path), name, from_text=False)
+
 
+def read_tables(spark: SparkSession, root: str, fmt: str | None = None, names: dict[str, str] | None = None) -> MarketplaceTables:
+    """Read all six tables under ``root``; a missing one raises ``FileNotFoundError``.
 
-def read_tables(spark: SparkSession, root: str, fmt: str | None = None) -> MarketplaceTables:
-    """Read all six tables under ``root``; a missing one raises ``FileNotFoundError``."""
-    return MarketplaceTables(**{n: read_table(spark, root, n, fmt) for n in TABLE_NAMES})
+    ``names`` maps table names to file names without their ending, for exports that are named differently.
+    """
+    return MarketplaceTables(**{n: read_table(spark, root, n, fmt, (names or {}).get(n)) for n in TABLE_NAMES})
 
 
 def ingest_counts(tables: MarketplaceTables) -> DataFrame:

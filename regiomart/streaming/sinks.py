@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from regiomart.sources import fs
-from regiomart.sources.store import table_dir
+from regiomart.sources.store import new_version, table_dir
 
 
 def run_snapshots(stream: DataFrame, name: str, checkpoint: str, root: str | None = None,
                   available_now: bool = True, processing_time: str | None = None):
     """Keep table ``name`` current: each micro-batch writes the whole result as a
-    version named by its batch id. A replayed batch writes another attempt of
-    the same version, which holds the same rows; readers take the newest
-    committed version. Returns the started query."""
+    version named by the time of writing, so that a later run follows an earlier
+    one even if its batches are numbered from zero again. Readers take the
+    newest committed version. Returns the started query."""
     spark = stream.sparkSession
     base = table_dir(spark, name, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{base}/v{batch_id:020d}-{uuid.uuid4().hex[:8]}")
+        batch.write.mode("errorifexists").parquet(f"{base}/{new_version()}")
 
     writer = (stream.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))

@@ -48,7 +48,7 @@ def test_trade_rank_matches_power_iteration(spark, data_root):
         assert abs(got[s] - v) <= 1e-6 * v, (s, got[s], v)
 
 
-@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.01", "sf0.1"])
 def test_forecast_not_worse_than_repeating_last_month(spark, data_root, sample):
     folder = os.path.join(data_root, sample)
     fact = jobs._fact(spark, folder)

@@ -50,32 +50,13 @@ def test_top_k_limits_before_the_exchange(spark, data_root, name, node):
     assert node in plan
 
 
-def test_order_lines_never_shuffled_on_seller(spark, data_root):
-    # With every automatic broadcast off, the state's sellers still join by
-    # broadcast after their size check, so the lines keep their partitioning.
+def test_lines_are_not_shuffled_on_customer(spark, data_root):
+    """Buyers join the orders, not the lines, even without any broadcast."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = plan_of(jobs.dashboard_mart(spark, os.path.join(data_root, "sf0.001")))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    import re
-    shuffled_keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
-    assert "seller_id" not in shuffled_keys, shuffled_keys
-
-
-def test_size_check_falls_back_to_a_shuffled_join(spark, data_root):
-    from regiomart.operators.joins import size_checked
-    t = jobs._tables(spark, os.path.join(data_root, "sf0.001"))
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = t.order_items.join(size_checked(t.sellers), "seller_id")
-        large = t.order_items.join(size_checked(t.sellers, max_rows=1, max_stored_bytes=0), "seller_id")
-        assert "BroadcastHashJoin" in plan_of(small)
-        assert "BroadcastHashJoin" not in plan_of(large) and "SortMergeJoin" in plan_of(large)
-        assert small.count() == large.count()
+        plan = plan_of(jobs.national_fact(spark, os.path.join(data_root, "sf0.001")))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning(customer_id#") <= 2

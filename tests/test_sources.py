@@ -12,6 +12,7 @@ from regiomart import jobs
 from regiomart.plans.mart import build_mart
 from regiomart.schemas import MART_COLUMNS
 from regiomart.sources import read_mart_csv, read_stored, read_tables, store_table, write_mart_csv
+from regiomart.sources.tables import read_table
 from regiomart.sources.store import latest_version, table_dir
 from regiomart.sources.tables import ingest_counts
 from tests.fixture_tables import golden_tables
@@ -86,6 +87,32 @@ def test_mart_csv_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, data.collect()), key=repr)
     write_mart_csv(mart, folder)  # replaces the previous contents
     assert read_mart_csv(spark, folder).count() == mart.count()
+    # Any other reader of the folder sees one mart as well.
+    for deep in ("false", "true"):
+        plain = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("recursiveFileLookup", deep)
+        assert plain.csv(folder).count() == mart.count()
+
+
+def test_parquet_columns_are_typed_by_name(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    items = spark.read.parquet(f"{source}/order_items.parquet")
+    loose = items.selectExpr("'x' extra", "cast(price as double) price", "cast(shipping_limit_date as string) shipping_limit_date",
+                             "* except (price, shipping_limit_date)")
+    loose.write.parquet(str(tmp_path / "exported_items.parquet"))
+    back = read_table(spark, str(tmp_path), "order_items", stored_as="exported_items")
+    want = read_table(spark, source, "order_items")
+    assert back.schema == want.schema
+    assert back.exceptAll(want).count() == want.exceptAll(back).count() == 0
+    items.drop("price").write.parquet(str(tmp_path / "order_items.parquet"))
+    with pytest.raises(ValueError, match="price"):
+        read_table(spark, str(tmp_path), "order_items")
+
+
+def test_line_break_in_a_city_splits_no_row(spark, tmp_path):
+    # A seller table made up for the test.
+    (tmp_path / "sellers.csv").write_text('seller_id,seller_zip_code_prefix,seller_city,seller_state\na,1,"two\nlines",BA\nb,2,null,SP\n')
+    rows = read_table(spark, str(tmp_path), "sellers").collect()
+    assert [(r.seller_id, r.seller_city) for r in rows] == [("a", "two\nlines"), ("b", "null")]
 
 
 def test_missing_stored_mart_raises(spark, tmp_path):
