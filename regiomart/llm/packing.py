@@ -25,6 +25,7 @@ SHARD_DOCUMENTS = 1000
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
 KNOWN_CHUNKS = 300_000
+ROWS_AT_ONCE = 1000
 END_ID = 1
 
 
@@ -54,12 +55,12 @@ class ChunkIds(dict):
             self.clear()
             self[""] = b""
         word = chunk.lower()
-        if word.isalpha() and max(word) < "\u0250":
+        if word.isalpha() and (word.isascii() or max(word) < "\u0250"):
             if word != chunk:
                 ids = self[word]
             else:
                 letters = word if word.isascii() else "".join(map(self.LETTERS.__getitem__, word.encode()))
-                ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+                ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
         elif chunk[-1] in ".,;:!?" and word[:-1].isalpha():
             ids = self[chunk[:-1]] + self[chunk[-1]]
         else:
@@ -82,7 +83,7 @@ def _tokenized(tokenizer_file: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = ChunkIds(Tokenizer.from_str(definition))
         end = END_ID.to_bytes(4, "little")
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             ids = [b"".join(map(known.__getitem__, _spaced(t or "").split(" "))) + end for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
     return tokenize
