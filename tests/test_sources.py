@@ -12,9 +12,8 @@ from regiomart import jobs
 from regiomart.plans.mart import build_mart
 from regiomart.schemas import MART_COLUMNS
 from regiomart.sources import read_mart_csv, read_stored, read_tables, store_table, write_mart_csv
-from regiomart.sources.tables import read_table
 from regiomart.sources.store import latest_version, table_dir
-from regiomart.sources.tables import ingest_counts
+from regiomart.sources.tables import ingest_counts, read_table
 from tests.fixture_tables import golden_tables
 
 CSV_TABLES = {
