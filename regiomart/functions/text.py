@@ -8,6 +8,10 @@ non-letter ("d'oeste" -> "D'Oeste", "xique-xique" -> "Xique-Xique",
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,3 +81,16 @@ def clean_city(c: Column) -> Column:
 def clean_category(c: Column, missing: str = MISSING_CATEGORY) -> Column:
     """Category as shown in reports: missing filled, underscores to spaces, title case."""
     return title_case(F.translate(F.coalesce(c, F.lit(missing)), "_", " "))
+
+
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """Every character that Unicode's canonical decomposition splits into one character and marks, and that character."""
+    split = {chr(p): unicodedata.normalize("NFD", chr(p)) for p in range(0xC0, sys.maxunicode + 1) if unicodedata.decomposition(chr(p))}
+    plain = {c: d[0] for c, d in split.items() if d != c and all(unicodedata.category(m)[0] == "M" for m in d[1:])}
+    return "".join(plain), "".join(plain.values())
+
+
+def plain_letters(c: Column) -> Column:
+    """Lower-case text without accents, to compare spellings; letters like 'ø' are not accented and stay."""
+    return F.lower(F.regexp_replace(F.translate(c, *_accented_letters()), r"\p{M}+", ""))

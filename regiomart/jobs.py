@@ -8,6 +8,7 @@ write it under the shared work folder (``spark.checkpoint.dir`` unless
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from urllib.parse import quote
 
@@ -20,6 +21,7 @@ from regiomart.operators import sketches as SK
 from regiomart.operators.joins import sold_by
 from regiomart.plans import mart_metrics as MM
 from regiomart.plans import national as N
+from regiomart.plans import sourcing as SO
 from regiomart.plans import tables as TB
 from regiomart.plans import state_metrics as SM
 from regiomart.plans.fact import build_fact
@@ -343,6 +345,39 @@ def monthly_state_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.monthly_state_trade(_fact(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- supply, sellers and reviews
+
+def city_names_unified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return SO.city_names_unified(t.sellers, t.customers)
+
+
+def freight_per_kilogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SO.freight_per_kilogram(build_fact(_tables(spark, tables_dir), "product_weight_g"))
+
+
+def local_sourcing_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SO.local_sourcing_gain(_fact(spark, tables_dir))
+
+
+def seller_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return SO.seller_cohort_retention(t.order_items, t.order_headers, t.sellers)
+
+
+def review_word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return SO.review_word_scores(t.order_reviews, t.order_items, t.products)
+
+
+def delivery_days_estimate(spark: SparkSession, tables_dir: str, since: dt.datetime = dt.datetime(2018, 7, 1), root: str | None = None) -> DataFrame:
+    """Estimated and promised delivery days of the orders purchased from ``since`` on, learned from those delivered before."""
+    from regiomart.plans.delivery_estimate import estimate_delivery_days, fit_delivery_days
+    t = _tables(spark, tables_dir)
+    fit_delivery_days(spark, t, since, root)
+    return estimate_delivery_days(spark, t, t.order_headers.where(F.col("order_purchase_timestamp") >= F.lit(since)), root)
+
+
 # ---------------------------------------------------------------- per-table steps and checks
 
 def order_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

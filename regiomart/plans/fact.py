@@ -20,8 +20,8 @@ from regiomart.schemas import FACT_COLUMNS
 from regiomart.sources.tables import MarketplaceTables
 
 
-def clean_products(products: DataFrame) -> DataFrame:
-    return products.select("product_id", clean_category(F.col("product_category_name")).alias("product_category_name"))
+def clean_products(products: DataFrame, *more: str) -> DataFrame:
+    return products.select("product_id", clean_category(F.col("product_category_name")).alias("product_category_name"), *more)
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def clean_sellers(sellers: DataFrame) -> DataFrame:
                           clean_city(F.col("seller_city")).alias("seller_city"), "seller_state")
 
 
-def build_fact(tables: MarketplaceTables) -> DataFrame:
-    """The national fact (lazy), in the documented column order."""
+def build_fact(tables: MarketplaceTables, *product_columns: str) -> DataFrame:
+    """The national fact (lazy), in the documented column order, then further ``product_columns`` if asked for."""
     items = tables.order_items.select("order_id", "order_item_id", "product_id", "seller_id",
                                       "price", "freight_value")
     orders = tables.order_headers.select(
@@ -45,6 +45,6 @@ def build_fact(tables: MarketplaceTables) -> DataFrame:
     orders = with_customers(orders, clean_customers(tables.customers))
     lines = with_reviews(with_orders(items, orders), tables.order_reviews.select("order_id", "review_score"))
     lines = with_sellers(lines, clean_sellers(tables.sellers))
-    lines = with_products(lines, clean_products(tables.products))
+    lines = with_products(lines, clean_products(tables.products, *product_columns))
     lines = lines.withColumn("delivery_days", delivery_days_col())
-    return lines.select(*FACT_COLUMNS)
+    return lines.select(*FACT_COLUMNS, *product_columns)
