@@ -104,12 +104,12 @@ def _locate(spark: SparkSession, root: str, name: str, fmt: str | None) -> tuple
         if fs.exists(spark, f"{root}/{name}.{f}"):
             return f"{root}/{name}.{f}", f
     if fs.exists(spark, f"{root}/{name}"):
-        return f"{root}/{name}", formats[0]
+        return f"{root}/{name}", "csv" if name.endswith(".csv") else formats[0]
     raise FileNotFoundError(f"table {name} not found under {root}")
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None, stored_as: str | None = None) -> DataFrame:
-    """Read one raw table, typed by its declared schema, from the file or folder ``stored_as`` (without ending) or its own name."""
+    """Read one raw table, typed by its declared schema, from the file or folder ``stored_as`` or its own name."""
     path, f = _locate(spark, root, stored_as or name, fmt)
     if f == "csv":
         raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
@@ -124,7 +124,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None
 def read_tables(spark: SparkSession, root: str, fmt: str | None = None, names: dict[str, str] | None = None) -> MarketplaceTables:
     """Read all six tables under ``root``; a missing one raises ``FileNotFoundError``.
 
-    ``names`` maps table names to file names without their ending, for exports that are named differently.
+    ``names`` maps table names to file names, with or without their ending, for exports that are named differently.
     """
     return MarketplaceTables(**{n: read_table(spark, root, n, fmt, (names or {}).get(n)) for n in TABLE_NAMES})
 

@@ -10,10 +10,11 @@ import os
 
 import pytest
 
-from regiomart import jobs
+from regiomart import jobs, upkeep
 from regiomart.plans import mart_metrics as MM
 from regiomart.plans import national as N
 from regiomart.plans import recruitment as RECRUITMENT
+from regiomart.plans import sourcing as SO
 from regiomart.plans import state_metrics as SM
 from regiomart.plans import tables as TB
 from regiomart.plans.duckdb_sql import FACT_CTES, mart_ctes
@@ -110,6 +111,13 @@ CASES = {
     "heavy_sellers": (jobs.heavy_sellers, jobs.HEAVY_SELLERS_SQL),
     "seller_recruitment_targets": (jobs.seller_recruitment_targets,
                                    _fact(RECRUITMENT.SELLER_RECRUITMENT_TARGETS_SQL)),
+    "city_names_unified": (jobs.city_names_unified, SO.CITY_NAMES_UNIFIED_SQL),
+    "freight_per_kilogram": (jobs.freight_per_kilogram, _fact(SO.FREIGHT_PER_KILOGRAM_SQL)),
+    "local_sourcing_gain": (jobs.local_sourcing_gain, _fact(SO.LOCAL_SOURCING_GAIN_SQL)),
+    "seller_cohort_retention": (jobs.seller_cohort_retention, SO.SELLER_COHORT_RETENTION_SQL),
+    "review_word_scores": (jobs.review_word_scores, SO.REVIEW_WORD_SCORES_SQL),
+    "clean_tables_build": (upkeep.clean_tables_build, upkeep.CLEAN_TABLES_SQL),
+    "national_reports_publish": (upkeep.national_reports_publish, _status(upkeep.PUBLISHED_REPORTS_SQL)),
 }
 
 
