@@ -157,8 +157,11 @@ def late_lines(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE)
 
 def min_orders_filter(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
                       n: int = SM.BUY_MIN_ORDERS) -> DataFrame:
-    """Buy-side lines in customer cities with at least ``n`` distinct orders."""
-    purchases = filters.in_state(_fact(spark, tables_dir), state, BUY)
+    """Buy-side lines in customer cities with at least ``n`` distinct orders.
+
+    The state's lines are read twice, so they are checkpointed.
+    """
+    purchases = filters.in_state(_fact(spark, tables_dir), state, BUY).checkpoint()
     return A.with_min_orders(purchases, "customer_city", n)
 
 

@@ -25,19 +25,17 @@ def seller_recruitment_targets(fact: DataFrame, state: str = DEFAULT_STATE, k_ca
                                k_sellers: int = SELLERS_PER_CATEGORY) -> DataFrame:
     buy = F.col("customer_state") == F.lit(state)
     sell = F.col("seller_state") == F.lit(state)
-    with_category = fact.where(F.col("product_category_name").isNotNull())
-    gaps = (with_category.where(buy | sell).groupBy("product_category_name")
-            .agg(revenue(buy).alias("bought"), revenue(sell).alias("sold"))
-            .withColumn("gap", (F.col("bought") - F.col("sold")).cast("decimal(23,2)"))
-            .where(F.col("gap") > 0))
+    # Both rankings come from this one table, so that the fact is built once.
+    g = (fact.where(F.col("product_category_name").isNotNull()).groupBy("product_category_name", "seller_id")
+         .agg(revenue(buy).alias("bought"), revenue(sell).alias("sold"), F.max("seller_state").alias("seller_state"),
+              revenue().alias("seller_revenue"), F.count_distinct("order_id").alias("seller_orders"),
+              avg_of("review_score").alias("avg_review_score")).checkpoint())
+    gaps = (g.groupBy("product_category_name")
+            .agg((F.sum("bought") - F.sum("sold")).cast("decimal(23,2)").alias("gap")).where(F.col("gap") > 0))
     top_gaps = ranked(gaps, "gap", ["product_category_name"], k_categories).select(
         F.col("rank").alias("category_rank"), "product_category_name", "gap")
-    outside = with_category.where(F.col("seller_state").isNotNull() & ~sell & F.col("seller_id").isNotNull())
-    sellers = (outside.join(top_gaps.select("product_category_name"), "product_category_name", "left_semi")
-               .groupBy("product_category_name", "seller_id")
-               .agg(F.max("seller_state").alias("seller_state"), revenue().alias("seller_revenue"),
-                    F.count_distinct("order_id").alias("seller_orders"),
-                    avg_of("review_score").alias("avg_review_score")))
+    sellers = (g.where(F.col("seller_state").isNotNull() & ~sell & F.col("seller_id").isNotNull()).drop("bought", "sold")
+               .join(top_gaps.select("product_category_name"), "product_category_name", "left_semi"))
     best = ranked_within(sellers, ["product_category_name"], "seller_revenue", ["seller_id"], k_sellers)
     return top_gaps.join(best, "product_category_name").select(
         "category_rank", "product_category_name", "gap", F.col("rank").alias("seller_rank"), "seller_id",

@@ -62,12 +62,13 @@ def state_city_trade_flows(fact: DataFrame, state: str = DEFAULT_STATE) -> DataF
 
 
 def city_tickets(fact: DataFrame, state: str) -> DataFrame:
-    """Per (side, city): orders, revenue and average ticket, no volume threshold."""
-    sell = A.city_ticket(in_state(fact, state, SELL), "seller_city").withColumnRenamed("seller_city", "city")
-    buy = A.city_ticket(in_state(fact, state, BUY), "customer_city").withColumnRenamed("customer_city", "city")
-    cols = ["side", "city", "order_count", "revenue", "avg_ticket"]
-    return (sell.withColumn("side", F.lit(SELL)).select(*cols)
-            .unionByName(buy.withColumn("side", F.lit(BUY)).select(*cols)))
+    """Per (side, city): orders, revenue and average ticket, no volume threshold; one pass over the fact."""
+    sell, buy = F.col("seller_state") == F.lit(state), F.col("customer_state") == F.lit(state)
+    v = dict(order_id=F.col("order_id"), price=F.col("price"))
+    entries = [R.entry(SELL, sell, F.col("seller_city"), **v), R.entry(BUY, buy, F.col("customer_city"), **v)]
+    cities = R.tagged(fact.where(sell | buy), entries).groupBy(F.col("kind").alias("side"), F.col("key1").alias("city")).agg(
+        F.count_distinct("order_id").alias("order_count"), revenue().alias("revenue"))
+    return cities.withColumn("avg_ticket", A.ratio(F.col("revenue"), F.col("order_count")))
 
 
 def state_diagnostics(fact: DataFrame, state: str = DEFAULT_STATE, k: int = TOP_K,

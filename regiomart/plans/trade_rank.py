@@ -7,26 +7,18 @@ whose customers spent nothing spreads its weight evenly. The stationary weight
 of each state is its trade rank (ranks sum to 1).
 
 The heavy work is one aggregation of the fact into the edge table, whose size
-depends only on the number of states. Power iteration then runs on that small
-table as ordinary DataFrame joins; lineage is cut with ``checkpoint()`` into
-the cluster's checkpoint folder every few steps, so plans stay short and a
-lost executor only replays from the last checkpoint.
+depends only on the number of states. A step of the walk is a linear map over
+the states; squaring it doubles the steps it covers, so eight small joins
+stand for 256 steps. Each square is checkpointed, which keeps plans short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-# The error after stopping is at most about d^20 / (1 - d^20) = 4% of the last block change.
-TOLERANCE = 1e-9
-MAX_ITERATIONS = 1000
-STEPS_PER_CHECKPOINT = 20
-# The edge table is broadcast to the iteration joins only up to this many rows.
-BROADCAST_EDGES = 1_000_000
-# Up to this many states the rank vector is kept in a single partition.
-ONE_PARTITION_NODES = 100_000
+DOUBLINGS = 8  # 256 steps leave an error of about 0.85 ** 256, below a double's resolution
 
 
 def spending_graph(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,53 +42,29 @@ def spending_graph(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def _step(ranks: DataFrame, edges: DataFrame, one_partition: bool = False) -> DataFrame:
-    """x(s) <- (1 - d) / N + d * sum_b x(b) p(b, s), with a zero self-edge per state
-    so every state stays in the vector; one join and one aggregate. In one
-    partition the aggregate needs no exchange."""
-    if one_partition:
-        ranks = ranks.coalesce(1)
-    return (ranks.join(edges, ranks.state == edges.src)
-            .groupBy(F.col("dst").alias("state"))
-            .agg((F.lit(1.0 - DAMPING) * F.first("teleport")
-                  + F.lit(DAMPING) * F.sum(F.col("r") * F.col("p"))).alias("r")))
+def _squared(steps: DataFrame) -> DataFrame:
+    """The map applied twice: one join and one aggregate."""
+    a, b = steps.alias("a"), steps.alias("b")
+    return (a.join(b, F.col("a.source").eqNullSafe(F.col("b.target")))
+            .groupBy(F.col("a.target").alias("target"), F.col("b.source").alias("source"))
+            .agg(F.sum(F.col("a.v") * F.col("b.v")).alias("v")))
 
 
-def trade_rank(fact: DataFrame, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def trade_rank(fact: DataFrame) -> DataFrame:
     """``(state, trade_rank)``.
 
     When states that spent nothing spread their weight evenly, as the random
     jump does, the stationary weights are the solution of
     x = (1 - d) / N + d * P^T x (P without rows for those states), scaled to
-    sum 1. Iterating that linear map needs no global sum per step; it
-    contracts by d, and stops when the L1 change over a block of steps is
-    below ``tolerance``.
+    sum 1. The map's rows (target, source, v) add ``v`` times the source's
+    weight to the target; the null source stands for the constant 1.
     """
     nodes, edges = spending_graph(fact)
-    nodes = nodes.checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("state", F.lit(None).cast("double").alias("trade_rank"))
-    loops = nodes.select(F.col("state").alias("src"), F.col("state").alias("dst"), F.lit(0.0).alias("p"))
-    edges = edges.unionByName(loops).withColumn("teleport", F.lit(1.0 / n)).checkpoint()
-    edges_shuffled = edges.count() > BROADCAST_EDGES
-    if not edges_shuffled:
-        edges = F.broadcast(edges)
-    # A short vector stays in one partition: with the edges broadcast, each
-    # step's aggregation then needs no exchange and a block of steps runs as
-    # one stage. Longer vectors are aggregated across partitions.
-    one_partition = n <= ONE_PARTITION_NODES and not edges_shuffled
-    ranks = nodes.select("state", F.lit(1.0 / n).alias("r")).checkpoint()
-    done = 0
-    while done < max_iterations:
-        previous = ranks
-        for _ in range(STEPS_PER_CHECKPOINT):
-            ranks = _step(ranks, edges, one_partition)
-        ranks = ranks.checkpoint()
-        done += STEPS_PER_CHECKPOINT
-        change = (ranks.join(previous.withColumnRenamed("r", "r0"), "state")
-                  .agg(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0])
-        if change is not None and change < tolerance:
-            break
-    total = ranks.agg(F.sum("r")).scalar()
-    return ranks.select("state", (F.col("r") / total).alias("trade_rank"))
+    nobody = F.lit(None).cast("string")
+    jump = nodes.select("state", nobody.alias("source"), (F.lit(1.0 - DAMPING) / F.count(F.lit(1)).over(Window.partitionBy())).alias("v"))
+    constant = nodes.sparkSession.range(1).select(nobody.alias("target"), nobody.alias("source"), F.lit(1.0).alias("v"))
+    steps = edges.select(F.col("dst").alias("target"), F.col("src").alias("source"), (F.lit(DAMPING) * F.col("p")).alias("v")).union(jump).union(constant).checkpoint()
+    for _ in range(DOUBLINGS):
+        steps = _squared(steps).checkpoint()
+    ranks = steps.where("source is null and target is not null")
+    return ranks.select(F.col("target").alias("state"), (F.col("v") / F.sum("v").over(Window.partitionBy())).alias("trade_rank"))

@@ -60,3 +60,10 @@ def test_lines_are_not_shuffled_on_customer(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning(customer_id#") <= 2
+
+
+@pytest.mark.parametrize("name", ["city_ticket", "min_orders_filter", "seller_recruitment_targets"])
+def test_order_lines_are_scanned_at_most_once(spark, data_root, name):
+    plan = plan_of(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    # Of the six tables only the order lines have a price. Checkpointed rows are not read from the tables again.
+    assert plan.count("price:decimal(12,2)") == (1 if name == "city_ticket" else 0)
