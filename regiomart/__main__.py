@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from regiomart import jobs
+from regiomart import jobs, upkeep
 from regiomart.streaming import jobs as streaming_jobs
 
 STREAMING = {name: fn for name, fn in inspect.getmembers(streaming_jobs, inspect.isfunction)
@@ -24,8 +24,8 @@ STREAMING = {name: fn for name, fn in inspect.getmembers(streaming_jobs, inspect
 
 
 def batch_jobs() -> dict:
-    return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-            if fn.__module__ == jobs.__name__ and not name.startswith("_")
+    return {name: fn for module in (jobs, upkeep) for name, fn in inspect.getmembers(module, inspect.isfunction)
+            if fn.__module__ == module.__name__ and not name.startswith("_")
             and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]}
 
 

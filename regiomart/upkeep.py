@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regiomart.functions import revenue
 from regiomart.plans import national as N
@@ -56,7 +57,9 @@ def clean_tables_build(spark: SparkSession, tables_dir: str, names: dict[str, st
 def read_monthly_fact(spark: SparkSession, root: str | None = None) -> DataFrame:
     """The fact that ``refresh_fact`` keeps; raises if there is none yet."""
     folders = [r.folder for r in read_stored(spark, "monthly_fact", root=root).select("folder").collect()]
-    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], ", ".join(f"{c} string" for c in FACT_COLUMNS))
+    types = {f.name: f.dataType for schema in RAW_SCHEMAS.values() for f in schema} | {"delivery_days": T.LongType()}
+    schema = T.StructType([T.StructField(c, types[c]) for c in FACT_COLUMNS])
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def refresh_fact(spark: SparkSession, tables: MarketplaceTables, root: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from regiomart.__main__ import main
 def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert {"state_diagnostics", "dashboard_mart_build", "streaming_state_revenue", "trade_balance"} <= set(listed)
+    assert {"state_diagnostics", "dashboard_mart_build", "streaming_state_revenue", "trade_balance", "clean_tables_build"} <= set(listed)
 
 
 def test_runs_a_job_into_a_new_folder(spark, data_root, tmp_path):
