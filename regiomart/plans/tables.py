@@ -48,11 +48,15 @@ def _table_audit(df: DataFrame, name: str, flags: dict[str, Column],
                  orphans: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
     """All checks of one table in one grouped pass.
 
-    Rows are first grouped by every column, which gives each distinct row with
+    Rows are partitioned by the first orphan check's key, which serves both the
+    grouping and that check's join, so the table is shuffled on it only once.
+    They are first grouped by every column, which gives each distinct row with
     its multiplicity (the repeated-row count falls out of it) and shrinks the
     table by its copies before the orphan lookups. Each orphan check is a left
     join with the distinct keys of the other table, so it adds no rows.
     """
+    if orphans:
+        df = df.repartition(next(iter(orphans.values()))[0])
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     conditions = dict(flags)
     for check, (key, dim, dim_key) in orphans.items():

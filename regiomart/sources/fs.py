@@ -39,3 +39,9 @@ def move_into(spark: SparkSession, folder: str, names: list[str], target: str) -
     for name in names:
         if not fs.rename(_fs_and_path(spark, f"{folder}/{name}")[1], jpath):
             raise OSError(f"could not move {folder}/{name} to {target}")
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and what is in it. Only for folders that the same run has written."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)

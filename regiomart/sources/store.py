@@ -6,7 +6,7 @@ marker only once every task has committed. Readers take the newest version
 that carries the marker, so a build that stops half way never shows a
 partial or doubled table: the previous complete version stays current until
 the next build commits. Older versions are kept for the data team's own
-retention policy; this library never deletes them.
+retention policy; a build never deletes those of earlier ones.
 
 The work root is the cluster's shared ``spark.checkpoint.dir`` unless the
 caller names another shared folder.

@@ -37,8 +37,8 @@ def _finish(queries, spark: SparkSession, available_now: bool, read):
     return read()
 
 
-def _snapshot_job(spark, stream, name, root, available_now, processing_time):
-    q = run_snapshots(stream, name, _checkpoint(spark, name, root), root, available_now, processing_time)
+def _snapshot_job(spark, stream, name, root, available_now, processing_time, finish=None):
+    q = run_snapshots(stream, name, _checkpoint(spark, name, root), root, available_now, processing_time, finish)
     return _finish([q], spark, available_now, lambda: read_stored(spark, name, root=root))
 
 
@@ -47,8 +47,9 @@ def streaming_state_revenue(spark: SparkSession, landing_dir: str, tables_dir: s
                             processing_time: str | None = None):
     """Running sell-side and buy-side revenue and lines per state as order lines arrive."""
     items = read_stream(spark, landing_dir, "order_items", max_files_per_trigger)
-    stream = Q.state_revenue(items, read_tables(spark, tables_dir))
-    return _snapshot_job(spark, stream, "streaming_state_revenue", root, available_now, processing_time)
+    tables = read_tables(spark, tables_dir)
+    return _snapshot_job(spark, Q.seller_sales(items, tables), "streaming_state_revenue", root, available_now,
+                         processing_time, lambda sales: Q.state_revenue(sales, tables.sellers))
 
 
 def streaming_route_late_rate(spark: SparkSession, landing_dir: str, tables_dir: str,
@@ -70,33 +71,34 @@ def streaming_seller_review_scores(spark: SparkSession, landing_dir: str, tables
     return _snapshot_job(spark, stream, "streaming_seller_review_scores", root, available_now, processing_time)
 
 
+DAILY_ROWS, DAILY_DISTINCT = "streaming_daily_orders/rows", "streaming_daily_orders/distinct"
+
+
+def daily_orders(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """The current table of ``streaming_daily_orders``, also while the job keeps running."""
+    rows, distinct = (read_stored(spark, name, root=root) for name in (DAILY_ROWS, DAILY_DISTINCT))
+    return rows.join(distinct, "day", "full").select(
+        "day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("order_rows", "order_count", "delivered_rows")])
+
+
 def streaming_daily_orders(spark: SparkSession, landing_dir: str, root: str | None = None,
                            available_now: bool = True, max_files_per_trigger: int | None = None,
                            processing_time: str | None = None):
     """Orders per purchase day as order records arrive, late ones included.
 
     Two running aggregates share the stream: row counts per day, and distinct
-    orders per day after de-duplicating (day, order id); the result joins the
-    two current tables on the day.
+    orders per day after de-duplicating (day, order id); ``daily_orders`` joins
+    the two current tables on the day.
     """
-    rows_name, distinct_name = "streaming_daily_orders/rows", "streaming_daily_orders/distinct"
     queries = [
         run_snapshots(Q.daily_order_rows(read_stream(spark, landing_dir, "order_headers", max_files_per_trigger)),
-                      rows_name, _checkpoint(spark, rows_name, root), root, available_now, processing_time),
+                      DAILY_ROWS, _checkpoint(spark, DAILY_ROWS, root), root, available_now, processing_time),
         run_snapshots(Q.daily_distinct_orders(read_stream(spark, landing_dir, "order_headers",
                                                           max_files_per_trigger)),
-                      distinct_name, _checkpoint(spark, distinct_name, root), root, available_now,
+                      DAILY_DISTINCT, _checkpoint(spark, DAILY_DISTINCT, root), root, available_now,
                       processing_time),
     ]
-
-    def read() -> DataFrame:
-        rows = read_stored(spark, rows_name, root=root)
-        distinct = read_stored(spark, distinct_name, root=root)
-        return rows.join(distinct, "day", "full").select(
-            "day", F.coalesce("order_rows", F.lit(0)).alias("order_rows"),
-            F.coalesce("order_count", F.lit(0)).alias("order_count"),
-            F.coalesce("delivered_rows", F.lit(0)).alias("delivered_rows"))
-    return _finish(queries, spark, available_now, read)
+    return _finish(queries, spark, available_now, lambda: daily_orders(spark, root))
 
 
 def mart_stream_path(spark: SparkSession, state: str, root: str | None = None) -> str:

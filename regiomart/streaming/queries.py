@@ -16,19 +16,29 @@ from regiomart.schemas import BUY, DEFAULT_STATE, DELIVERED, SELL
 from regiomart.sources.tables import MarketplaceTables
 
 
-def state_revenue(items: DataFrame, tables: MarketplaceTables) -> DataFrame:
-    """Running sell-side and buy-side revenue and lines per state (reviews play no part)."""
+def seller_sales(items: DataFrame, tables: MarketplaceTables) -> DataFrame:
+    """Running revenue and lines per seller and buyer state (reviews play no part).
+
+    A busy seller's lines are added up before they are shuffled; joined with
+    the sellers first, they would all go to one task.
+    """
     lines = with_orders(items.select("order_id", "seller_id", "price"),
                         tables.order_headers.select("order_id", "customer_id"))
     lines = with_customers(lines, tables.customers.select("customer_id", "customer_state"))
-    lines = with_sellers(lines, tables.sellers.select("seller_id", "seller_state"))
-    roles = lines.select("price", F.inline(F.array(
+    return lines.groupBy("seller_id", "customer_state").agg(F.sum("price").alias("price"), F.count(F.lit(1)).alias("lines"))
+
+
+def state_revenue(sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Sell-side and buy-side revenue and lines per state, from a batch of ``seller_sales``."""
+    sales = with_sellers(sales, sellers.select("seller_id", "seller_state"))
+    roles = sales.select("price", "lines", F.inline(F.array(
         F.struct(F.lit(SELL).alias("side"), F.col("seller_state").alias("state")),
         F.struct(F.lit(BUY).alias("side"), F.col("customer_state").alias("state")))))
     sell, buy = F.col("side") == F.lit(SELL), F.col("side") == F.lit(BUY)
     return roles.where(F.col("state").isNotNull()).groupBy("state").agg(
         revenue(sell).alias("sell_revenue"), revenue(buy).alias("buy_revenue"),
-        F.count_if(sell).alias("sell_lines"), F.count_if(buy).alias("buy_lines"))
+        F.sum(F.when(sell, F.col("lines")).otherwise(0)).alias("sell_lines"),
+        F.sum(F.when(buy, F.col("lines")).otherwise(0)).alias("buy_lines"))
 
 
 def mart_rows(items: DataFrame, tables: MarketplaceTables, state: str = DEFAULT_STATE) -> DataFrame:

@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regiomart.sources import fs
 from regiomart.sources.store import new_version, table_dir
 
+KEPT_SNAPSHOTS = 20
+
 
 def run_snapshots(stream: DataFrame, name: str, checkpoint: str, root: str | None = None,
-                  available_now: bool = True, processing_time: str | None = None):
+                  available_now: bool = True, processing_time: str | None = None,
+                  finish: Callable[[DataFrame], DataFrame] | None = None, keep: int = KEPT_SNAPSHOTS):
     """Keep table ``name`` current: each micro-batch writes the whole result as a
     version named by the time of writing, so that a later run follows an earlier
     one even if its batches are numbered from zero again. Readers take the
-    newest committed version. Returns the started query."""
+    newest committed version. ``finish`` turns the running aggregates into the
+    stored result.
+
+    Of the versions that this run writes, the newest ``keep`` stay, so a reader
+    has that many triggers to finish. Those of earlier runs are left alone.
+    Returns the started query."""
+    if keep < 1:
+        raise ValueError("keep must be at least 1")
     spark = stream.sparkSession
     base = table_dir(spark, name, root)
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{base}/{new_version()}")
+        version = f"{base}/{new_version()}"
+        (finish(batch) if finish else batch).write.mode("errorifexists").parquet(version)
+        written.append(version)
+        while len(written) > keep:
+            fs.delete_folder(spark, written.pop(0))
 
     writer = (stream.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -42,5 +59,3 @@ def appended(spark: SparkSession, path: str) -> DataFrame:
     if not fs.exists(spark, f"{path}/_spark_metadata"):
         raise FileNotFoundError(f"no streamed table at {path}")
     return spark.read.parquet(path)
-
-

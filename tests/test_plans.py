@@ -62,6 +62,17 @@ def test_lines_are_not_shuffled_on_customer(spark, data_root):
     assert plan.count("Exchange hashpartitioning(customer_id#") <= 2
 
 
+def test_audit_shuffles_order_lines_once(spark, data_root):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(jobs.raw_data_audit(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "price#" in line]
+    assert not shuffles  # none on all columns, only the one on order_id
+    assert plan.count("REPARTITION_BY_COL") == 3
+
+
 @pytest.mark.parametrize("name", ["city_ticket", "min_orders_filter", "seller_recruitment_targets"])
 def test_order_lines_are_scanned_at_most_once(spark, data_root, name):
     plan = plan_of(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))

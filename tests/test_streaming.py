@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from regiomart import jobs
 from regiomart.operators import aggregates as A
+from regiomart.sources import read_stored
 from regiomart.streaming import jobs as S
+from regiomart.streaming.queries import daily_order_rows
+from regiomart.streaming.sinks import run_snapshots
+from regiomart.streaming.sources import read_stream
 
 
 def land_in_two_waves(spark, folder, table, landing, run):
@@ -48,6 +52,7 @@ def test_daily_orders_count_late_rows(spark, data_root, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "work")
     got = land_in_two_waves(spark, folder, "order_headers", landing, lambda: S.streaming_daily_orders(
         spark, landing, root=root, max_files_per_trigger=1))
+    assert rows(S.daily_orders(spark, root)) == rows(got)
     orders = jobs._tables(spark, folder).order_headers.where(F.col("order_purchase_timestamp").isNotNull())
     want = orders.groupBy(F.to_date("order_purchase_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("order_rows"), F.count_distinct("order_id").alias("order_count"),
@@ -66,9 +71,10 @@ def test_state_revenue_and_review_scores(spark, data_root, tmp_path):
     lines = (t.order_items.join(t.order_headers.select("order_id", "customer_id"), "order_id")
              .join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
              .join(t.sellers.select("seller_id", "seller_state"), "seller_id", "left"))
-    for r in lines.groupBy("seller_state").agg(A.revenue().alias("rev"), F.count(F.lit(1)).alias("n")).collect():
-        if r.seller_state is not None:
-            assert (score[r.seller_state].sell_revenue, score[r.seller_state].sell_lines) == (r.rev, r.n)
+    for side, column in (("sell", "seller_state"), ("buy", "customer_state")):
+        want = lines.where(F.col(column).isNotNull()).groupBy(column).agg(A.revenue().alias("rev"), F.count(F.lit(1)).alias("n"))
+        found = {state: (r[f"{side}_revenue"], r[f"{side}_lines"]) for state, r in score.items() if r[f"{side}_lines"]}
+        assert found == {r[column]: (r.rev, r.n) for r in want.collect()}
     reviews_landing = str(tmp_path / "reviews")
     scores = land_in_two_waves(spark, folder, "order_reviews", reviews_landing,
                                lambda: S.streaming_seller_review_scores(spark, reviews_landing, folder, root=root))
@@ -81,16 +87,24 @@ def test_state_revenue_and_review_scores(spark, data_root, tmp_path):
         assert abs(got[r.seller_id].avg_review_score - r.avg_review_score) < 1e-12
 
 
+def test_a_run_keeps_its_newest_snapshots_and_those_of_others(spark, data_root, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "work")
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_headers.parquet"))
+    orders.repartition(4).write.parquet(landing)
+    for run in (1, 2):
+        stream = daily_order_rows(read_stream(spark, landing, "order_headers", 1))
+        run_snapshots(stream, "daily", str(tmp_path / f"checkpoint-{run}"), root, keep=2).awaitTermination()
+        assert len(os.listdir(f"{root}/tables/daily")) == 2 * run
+    assert read_stored(spark, "daily", root=root).agg(F.sum("order_rows")).first()[0] == orders.where(
+        F.col("order_purchase_timestamp").isNotNull()).count()
+
+
 def test_csv_landing_files(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     landing, root = str(tmp_path / "landing"), str(tmp_path / "work")
     rows_ = spark.read.parquet(os.path.join(folder, "order_headers.parquet"))
     (rows_.repartition(2).write.option("header", True).option("escape", '"')
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(landing))
-    from regiomart.streaming.queries import daily_order_rows
-    from regiomart.streaming.sinks import run_snapshots
-    from regiomart.streaming.sources import read_stream
-    from regiomart.sources import read_stored
     stream = daily_order_rows(read_stream(spark, landing, "order_headers", fmt="csv"))
     run_snapshots(stream, "csv_daily", str(tmp_path / "ck"), root).awaitTermination()
     got = read_stored(spark, "csv_daily", root=root)
