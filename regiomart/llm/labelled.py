@@ -18,10 +18,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) ->
 
     Which ones is settled by a hash of the id. Rows with a null label or id
     are left out; a document labelled twice counts once, with the greater
-    label. The sample is broadcast, so the documents are not shuffled.
+    label. The labels are broadcast, so the documents are not shuffled.
     """
     known = (labels.select(F.col("doc_id").alias("_labelled"), F.col(label).cast("int").alias("label")).dropna()
              .where(fold(F.col("_labelled")) != 0).groupBy("_labelled").agg(F.max("label").alias("label"))
              .orderBy(F.xxhash64("_labelled"), "_labelled").limit(most))
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(known), F.col("doc_id") == F.col("_labelled"))
             .select("doc_id", "text", "label", fold(F.col("doc_id")).alias("fold")))
+
+
+def one_each(rows: DataFrame, value: str) -> DataFrame:
+    """``doc_id``, ``label``, ``fold`` and the least ``value`` of each document, so that rows sharing an id can't swell a sample."""
+    return rows.groupBy("doc_id", "label", "fold").agg(F.min(value).alias(value))

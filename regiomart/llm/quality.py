@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiomart.llm.labelled import labelled_texts
+from regiomart.llm.labelled import labelled_texts, one_each
 from regiomart.llm.storage import stored
 
 FEATURES = 256
@@ -93,7 +93,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS, s
     def described(texts: pd.Series) -> pd.Series:
         return pd.Series(list(_matrix(texts)))
 
-    rows = stored(labelled_texts(docs, labels, "quality", most).select("label", "fold", described("text").alias("stats")), "quality-statistics")
+    known = labelled_texts(docs, labels, "quality", most).select("doc_id", "label", "fold", described("text").alias("stats"))
+    rows = stored(one_each(known, "stats"), "quality-statistics")
     width = len(statistics(""))
     moments = rows.agg(*[f(F.col("stats")[i]) for f in (F.avg, F.stddev_pop) for i in range(width)]).first()
     if moments[0] is None:
