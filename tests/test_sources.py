@@ -75,7 +75,7 @@ def test_missing_table_raises(spark, tmp_path):
 def test_mart_csv_round_trip(spark, tmp_path):
     mart = build_mart(golden_tables(spark), "BA")
     # Awkward texts made up for the test: commas, quotes, a line break, accents, padding, empty.
-    odd = mart.limit(5).withColumn("seller_city", F.element_at(F.array(
+    odd = mart.orderBy(*mart.columns).limit(5).withColumn("seller_city", F.element_at(F.array(
         F.lit('a, "b"'), F.lit("linha\nquebrada"), F.lit("  São  "), F.lit(""), F.lit(None).cast("string")),
         (F.abs(F.hash("order_id", "price")) % 5 + 1).cast("int")))
     data = mart.unionByName(odd)
