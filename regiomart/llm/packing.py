@@ -1,25 +1,32 @@
 """Packing documents into training sequences with lexically related neighbours.
 
-Documents are tokenised, then dealt to shards of bounded size. Each shard has
-a BM25 inverted index of its documents. A seed document opens a window; the
-index returns its best-matching unused neighbours, which fill the window in
-that order. The document that reaches the window's end is cut, and its rest
-seeds the next window, so that only a shard's last window can be short. That
-one is cut into lengths that are powers of two, which need no padding.
+Documents are tokenised, ordered by content and cut into shards of bounded
+size. The order comes from a tree that halves a sample of the documents again
+and again between two clusters, so that related documents mostly end up side by
+side; those that it parts are not found as neighbours. Each shard has a BM25
+index of its documents, with term rarity and mean length taken from the whole
+corpus. A seed document opens a window; the index returns its best-matching
+unused neighbours, which fill the window in that order. The document that
+reaches the window's end is cut, and its rest seeds the next window, so that
+only a shard's last window can be short. That one is cut into lengths that are
+powers of two, which need no padding.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from regiomart.llm.storage import stored
+
 WINDOW = 2048
 SHARD_DOCUMENTS = 1000
 QUERY_TERMS = 12
@@ -27,6 +34,11 @@ K1, B = 1.2, 0.75
 KNOWN_CHUNKS = 300_000
 ROWS_AT_ONCE = 1000
 END_ID = 1
+SLOTS = 512
+SAMPLE = 8000
+LEAST_IN_LEAF = 8  # documents of the sample
+TURNS = 8
+TIES = 1 << 20  # places for documents that the order doesn't tell apart
 
 
 def _byte_letters() -> dict[int, str]:
@@ -75,36 +87,144 @@ def _spaced(text: str) -> str:
     return text
 
 
-def _tokenized(tokenizer_file: str):
-    """Batches of doc_id and text become doc_id and token ids (unsigned 32-bit, little-endian, end id included)."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
-
+def _tokenized(definition: str, kind: str):
+    """Batches of doc_id and text become doc_id and token ids (numbers of type ``kind``, end id included)."""
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = ChunkIds(Tokenizer.from_str(definition))
         end = END_ID.to_bytes(4, "little")
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             ids = [b"".join(map(known.__getitem__, _spaced(t or "").split(" "))) + end for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.frombuffer(i, "<u4").astype(kind).tobytes() for i in ids], pa.binary())], ["doc_id", "ids"])
     return tokenize
 
 
+@dataclass
+class Corpus:
+    """What BM25 needs to know of all documents: their number, mean length, and how many hold each term."""
+
+    documents: int
+    mean_length: float
+    held: np.ndarray
+
+    def __post_init__(self):
+        self.rarity = np.log(1 + (self.documents - self.held + 0.5) / (self.held + 0.5))
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """BM25 weights of terms that occur ``counts`` times in documents of the given lengths."""
+        return self.rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.mean_length))
+
+
+def _counted(kind: str, terms: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(terms + 2, np.int64)  # the last two count documents and tokens
+        for batch in batches:
+            for ids in batch.column(0).to_pylist():
+                ids = np.frombuffer(ids, kind)
+                held[np.unique(ids)] += 1
+                held[terms:] += 1, len(ids)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(terms + 2)), pa.array(held)], ["term", "n"])
+    return count
+
+
+def survey(tokens: DataFrame, kind: str, terms: int) -> Corpus:
+    """Document frequencies and mean length over all rows of token ids below ``terms``."""
+    sums = tokens.select("ids").mapInArrow(_counted(kind, terms), "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    held = np.zeros(terms + 2, np.int64)
+    held[sums["term"]] = sums["n"]
+    return Corpus(int(held[terms]), held[terms + 1] / max(1, held[terms]), held[:terms])
+
+
+def _vectors(docs: list[np.ndarray], corpus: Corpus) -> np.ndarray:
+    """Vectors of length one: BM25 weights of the terms that documents share, added up in hashed slots with hashed signs."""
+    out = np.zeros((len(docs), SLOTS), np.float32)
+    for i, doc in enumerate(docs):
+        terms, counts = np.unique(doc, return_counts=True)
+        code = terms.astype(np.uint32) * np.uint32(2654435761)
+        weights = corpus.weights(terms, counts, len(doc)) * (corpus.held[terms] > 1)
+        out[i] = np.bincount(code >> np.uint32(23), np.where(code & np.uint32(1 << 22), weights, -weights), SLOTS)
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+class ContentOrder:
+    """A balanced tree of planes, each between two clusters of the sampled vectors on its side of the planes above."""
+
+    def __init__(self, vectors: np.ndarray, depth: int):
+        self.depth = depth
+        self.planes, self.cuts = np.zeros((1 << depth, SLOTS), np.float32), np.zeros(1 << depth, np.float32)
+        leaf = np.ones(len(vectors), np.int64)
+        for node in range(1, 1 << depth):
+            own = np.flatnonzero(leaf == node)
+            if len(own):
+                self.planes[node], self.cuts[node] = self._halved(vectors[own])
+                leaf[own] = 2 * node + (vectors[own] @ self.planes[node] > self.cuts[node])
+
+    @staticmethod
+    def _halved(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+        first, second = vectors[np.random.default_rng(1).choice(len(vectors), 2)]
+        for _ in range(TURNS):
+            along = vectors @ (second - first)
+            upper = along > np.median(along)
+            if not upper.any():
+                break
+            first, second = vectors[~upper].mean(0), vectors[upper].mean(0)
+        return second - first, float(np.median(vectors @ (second - first)))
+
+    def places(self, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Numbers to order documents by: their leaf, then their heaviest slot, then a hash of the row's number."""
+        node = np.ones(len(vectors), np.int64)
+        for _ in range(self.depth):
+            node = 2 * node + (np.einsum("ij,ij->i", vectors, self.planes[node]) > self.cuts[node])
+        ties = (rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+        return (node * SLOTS + np.abs(vectors).argmax(1)) * TIES + ties
+
+
+def _sampled(kind: str, corpus: Corpus):
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _vectors([np.frombuffer(b, kind) for b in batch.column(1).to_pylist()], corpus)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([v.tobytes() for v in found], pa.binary())], ["row", "vector"])
+    return vectors
+
+
+def _placed(kind: str, corpus: Corpus, order: ContentOrder, bounds: np.ndarray):
+    """Adds each document's place in the order, and the number of the part between two bounds that it falls in."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+            vectors = _vectors([np.frombuffer(b, kind) for b in batch.column(1).to_pylist()], corpus)
+            places = order.places(vectors, batch.column(2).to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places), pa.array(np.searchsorted(bounds, places, "right").astype(np.int32))], ["doc_id", "ids", "row", "place", "part"])
+    return place
+
+
+def by_content(tokens: DataFrame, kind: str, corpus: Corpus) -> DataFrame:
+    """``doc_id`` and ``ids`` in an order that puts related documents side by side, within and across partitions."""
+    spark = tokens.sparkSession
+    shards = max(1, -(-corpus.documents // SHARD_DOCUMENTS))
+    drawn = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) / F.lit(1 << 30) * F.lit(corpus.documents) < SAMPLE
+    sample = tokens.where(drawn).select("row", "ids").mapInArrow(_sampled(kind, corpus), "row bigint, vector binary").orderBy("row").toPandas()
+    vectors = np.frombuffer(b"".join(sample["vector"]), np.float32).reshape(-1, SLOTS)
+    depth = min((shards - 1).bit_length(), max(1, len(vectors) // LEAST_IN_LEAF).bit_length() - 1)
+    order = ContentOrder(vectors, depth)
+    parts = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    places = np.sort(order.places(vectors, sample["row"].to_numpy(np.int64)))
+    bounds = places[np.arange(1, parts) * len(places) // parts] if len(places) else places
+    placed = tokens.select("doc_id", "ids", "row").mapInArrow(_placed(kind, corpus, order, bounds), "doc_id bigint, ids binary, row bigint, place bigint, part int")
+    return placed.repartitionById(parts, F.col("part")).sortWithinPartitions("place", "row").select("doc_id", "ids")
+
+
 class LexicalIndex:
-    """A BM25 inverted index of token-id arrays."""
+    """A BM25 inverted index of token-id arrays from a larger corpus."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus):
         terms = [np.unique(d, return_counts=True) for d in docs]
         term, count = (np.concatenate([t[i] for t in terms]) for i in (0, 1))
         doc = np.repeat(np.arange(len(docs)), [len(t[0]) for t in terms])
         order = np.argsort(term, kind="stable")
-        self.terms, first, held = np.unique(term[order], return_index=True, return_counts=True)
+        self.terms, first = np.unique(term[order], return_index=True)
         self.bounds = np.append(first, len(order))
-        self.rarity = np.log(1 + (len(docs) - held + 0.5) / (held + 0.5))
+        self.rarity = corpus.rarity[self.terms]
         self.doc = doc[order]
-        lengths = np.array([len(d) for d in docs], float)
-        norm = K1 * (1 - B + B * lengths / lengths.mean())
-        count = count[order]
-        self.weight = np.repeat(self.rarity, held) * count * (K1 + 1) / (count + norm[self.doc])
+        self.weight = corpus.weights(term[order], count[order], np.array([len(d) for d in docs])[self.doc])
         self.own = terms
 
     def scores(self, doc: int) -> np.ndarray:
@@ -119,9 +239,22 @@ class LexicalIndex:
         return out
 
 
-def fill_windows(docs: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
-    """Pieces (document, start, length, sequence, offset) that cover every token once."""
-    index, unused = LexicalIndex(docs), np.ones(len(docs), bool)
+def _copies_last(order: np.ndarray, seed: int, text: np.ndarray) -> np.ndarray:
+    """The documents of ``order``, with those whose text came before, or is the seed's, moved to the end."""
+    first = np.zeros(len(order) + 1, bool)
+    first[np.unique(text[np.append(seed, order)], return_index=True)[1]] = True
+    return np.concatenate([order[first[1:]], order[~first[1:]]])
+
+
+def fill_windows(docs: list[np.ndarray], corpus: Corpus, window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
+    """Pieces (document, start, length, sequence, offset) that cover every token once.
+
+    Copies of a text are its nearest neighbours but teach nothing new, so a
+    window takes them only after all other documents.
+    """
+    index, unused = LexicalIndex(docs, corpus), np.ones(len(docs), bool)
+    numbers: dict[bytes, int] = {}
+    text = np.array([numbers.setdefault(d.tobytes(), len(numbers)) for d in docs])
     next_seed, sequence, space, pieces = 0, 0, window, []
     doc, start, queue = None, 0, iter(())
     while True:
@@ -137,7 +270,8 @@ def fill_windows(docs: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple
         if space == window and len(docs[doc]) - start < window:
             # This piece seeds the window: its neighbours come next.
             match = np.where(unused, index.scores(doc), -1.0)
-            queue = iter(np.argsort(-match, kind="stable")[:int(unused.sum())].tolist())
+            order = np.argsort(-match, kind="stable")[:int(unused.sum())]
+            queue = iter((order if len(numbers) == len(docs) else _copies_last(order, doc, text)).tolist())
         length = min(space, len(docs[doc]) - start)
         pieces.append((doc, start, length, sequence, window - space))
         start, space = start + length, space - length
@@ -160,11 +294,33 @@ def fill_windows(docs: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple
         sequence += 1
 
 
-def _packed(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-    docs = [np.frombuffer(b, "<u4") for b in shard["ids"]]
-    d, start, length, sequence, offset = map(np.array, zip(*fill_windows(docs), strict=True))
-    return pd.DataFrame({"doc_id": shard["doc_id"].to_numpy()[d], "start": start, "length": length, "ids": [docs[i][s:s + n].tobytes() for i, s, n in zip(d, start, length, strict=True)],
-                         "doc_tokens": [len(docs[i]) for i in d], "sequence_id": (key[0] << 32) + sequence, "offset": offset})
+def _shards(batches: Iterator[pa.RecordBatch], size: int = SHARD_DOCUMENTS) -> Iterator[pa.Table]:
+    """Rows in their order, cut into tables of ``size``; what is left at the end is cut evenly."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        while rows >= 2 * size:
+            table = pa.Table.from_batches(held)
+            yield table.slice(0, size)
+            held, rows = table.slice(size).to_batches(), rows - size
+    if rows:
+        table, parts = pa.Table.from_batches(held), -(-rows // size)
+        for i in range(parts):
+            yield table.slice(rows * i // parts, rows * (i + 1) // parts - rows * i // parts)
+
+
+def _packed(kind: str, corpus: Corpus):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences = TaskContext.get().partitionId() << 32
+        for shard in _shards(batches):
+            docs = [np.frombuffer(b, kind) for b in shard.column("ids").to_pylist()]
+            d, start, length, sequence, offset = map(np.array, zip(*fill_windows(docs, corpus), strict=True))
+            ids = pa.array([docs[i][s:s + n].astype("<u4").tobytes() for i, s, n in zip(d, start, length, strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays([shard.column("doc_id").combine_chunks().take(pa.array(d)), *map(pa.array, (start, length)), ids, pa.array(np.array([len(t) for t in docs])[d]), pa.array(sequences + sequence), pa.array(offset)],
+                                             ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            sequences += int(sequence.max()) + 1
+    return pack
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -178,7 +334,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
     word tokenizer in the folder that TOKENIZER_DIR names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    shards = max(1, -(-docs.count() // SHARD_DOCUMENTS))
-    dealt = (docs.select("doc_id", "text").mapInArrow(_tokenized(tokenizer_file), "doc_id bigint, ids binary")
-             .withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards))))
-    return dealt.groupBy("shard").applyInPandas(_packed, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    terms = max(END_ID, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+    kind = "<u2" if terms <= 1 << 16 else "<u4"
+    tokens = docs.select("doc_id", "text").mapInArrow(_tokenized(definition, kind), "doc_id bigint, ids binary")
+    tokens = stored(tokens.withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    corpus = survey(tokens, kind, terms)
+    return by_content(tokens, kind, corpus).mapInArrow(_packed(kind, corpus), "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")

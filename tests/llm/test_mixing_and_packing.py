@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from regiomart.llm.mixing import mix_sources
 from regiomart.llm.packing import pack_documents
+from tests.llm.conftest import made_up_text
 
 
 def test_mix_reaches_target_weights(spark):
@@ -50,3 +51,20 @@ def test_pieces_put_together_give_the_documents(request, name):
         assert sum(p.length for p in pieces[doc_id]) * 4 == sum(map(len, want))
         if len(want) == 1:
             assert b"".join(p.ids for p in sorted(pieces[doc_id], key=lambda p: p.start)) == want[0]
+
+
+def windows_of(packed) -> dict[int, set[int]]:
+    found = defaultdict(set)
+    for p in packed.select("doc_id", "sequence_id").collect():
+        found[p.doc_id].add(p.sequence_id)
+    return found
+
+
+def test_related_documents_share_windows_in_a_large_corpus(spark):
+    rows = []
+    for subject in range(1500):  # two texts each, of words made up for the subject
+        words = made_up_text(subject, 40).split()
+        rows += [(2 * subject + i, " ".join(np.random.default_rng(2 * subject + i).choice(words, 200))) for i in range(2)]
+    found = windows_of(pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert len(found) == 3000
+    assert np.mean([bool(found[i] & found[i + 1]) for i in range(0, 3000, 2)]) > 0.5
