@@ -29,7 +29,9 @@ from regiomart.llm.storage import stored
 
 WINDOW = 2048
 SHARD_DOCUMENTS = 1000
-QUERY_TERMS = 12
+SHARD_BYTES = 16 << 20  # of token ids: thousands of windows
+COMMON = 1 / 16  # share of a shard's documents from which a term is scored by matrix product
+TERMS_AT_ONCE = 1024
 K1, B = 1.2, 0.75
 KNOWN_CHUNKS = 300_000
 ROWS_AT_ONCE = 1000
@@ -92,7 +94,7 @@ def _tokenized(definition: str, kind: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = ChunkIds(Tokenizer.from_str(definition))
         end = END_ID.to_bytes(4, "little")
-        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+        for batch in _few(batches):
             ids = [b"".join(map(known.__getitem__, _spaced(t or "").split(" "))) + end for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.frombuffer(i, "<u4").astype(kind).tobytes() for i in ids], pa.binary())], ["doc_id", "ids"])
     return tokenize
@@ -114,14 +116,26 @@ class Corpus:
         return self.rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.mean_length))
 
 
+def postings(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, term and count for each term of each document, in this order, and the documents' lengths."""
+    lengths = np.array([len(d) for d in docs], np.int64)
+    pairs = np.repeat(np.arange(len(docs), dtype=np.int64) << 32, lengths) | np.concatenate([np.zeros(0, np.int64), *docs])
+    pairs.sort()  # one sort is several times as fast as one for each document
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return pairs[first] >> 32, pairs[first] & 0xFFFFFFFF, np.diff(first, append=len(pairs)), lengths
+
+
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE))
+
+
 def _counted(kind: str, terms: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(terms + 2, np.int64)  # the last two count documents and tokens
-        for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                ids = np.frombuffer(ids, kind)
-                held[np.unique(ids)] += 1
-                held[terms:] += 1, len(ids)
+        for batch in _few(batches):
+            _, term, _, lengths = postings([np.frombuffer(b, kind) for b in batch.column(0).to_pylist()])
+            held[:terms] += np.bincount(term, minlength=terms)
+            held[terms:] += len(lengths), lengths.sum()
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(terms + 2)), pa.array(held)], ["term", "n"])
     return count
 
@@ -136,12 +150,11 @@ def survey(tokens: DataFrame, kind: str, terms: int) -> Corpus:
 
 def _vectors(docs: list[np.ndarray], corpus: Corpus) -> np.ndarray:
     """Vectors of length one: BM25 weights of the terms that documents share, added up in hashed slots with hashed signs."""
-    out = np.zeros((len(docs), SLOTS), np.float32)
-    for i, doc in enumerate(docs):
-        terms, counts = np.unique(doc, return_counts=True)
-        code = terms.astype(np.uint32) * np.uint32(2654435761)
-        weights = corpus.weights(terms, counts, len(doc)) * (corpus.held[terms] > 1)
-        out[i] = np.bincount(code >> np.uint32(23), np.where(code & np.uint32(1 << 22), weights, -weights), SLOTS)
+    doc, term, count, lengths = postings(docs)
+    code = term.astype(np.uint32) * np.uint32(2654435761)
+    weight = corpus.weights(term, count, lengths[doc]) * (corpus.held[term] > 1)
+    slot = doc * SLOTS + (code >> np.uint32(23))
+    out = np.bincount(slot, np.where(code & np.uint32(1 << 22), weight, -weight), len(docs) * SLOTS).reshape(-1, SLOTS).astype(np.float32)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
@@ -180,7 +193,7 @@ class ContentOrder:
 
 def _sampled(kind: str, corpus: Corpus):
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             found = _vectors([np.frombuffer(b, kind) for b in batch.column(1).to_pylist()], corpus)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([v.tobytes() for v in found], pa.binary())], ["row", "vector"])
     return vectors
@@ -189,7 +202,7 @@ def _sampled(kind: str, corpus: Corpus):
 def _placed(kind: str, corpus: Corpus, order: ContentOrder, bounds: np.ndarray):
     """Adds each document's place in the order, and the number of the part between two bounds that it falls in."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+        for batch in _few(batches):
             vectors = _vectors([np.frombuffer(b, kind) for b in batch.column(1).to_pylist()], corpus)
             places = order.places(vectors, batch.column(2).to_numpy())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places), pa.array(np.searchsorted(bounds, places, "right").astype(np.int32))], ["doc_id", "ids", "row", "place", "part"])
@@ -213,31 +226,44 @@ def by_content(tokens: DataFrame, kind: str, corpus: Corpus) -> DataFrame:
 
 
 class LexicalIndex:
-    """A BM25 inverted index of token-id arrays from a larger corpus."""
+    """BM25 scores between token-id arrays from a larger corpus, each taken whole as the query.
+
+    Terms that many of the documents hold are scored for all pairs at once by
+    matrix products, the others through an inverted index. Terms of a single
+    document change no other's score and are left out.
+    """
 
     def __init__(self, docs: list[np.ndarray], corpus: Corpus):
-        terms = [np.unique(d, return_counts=True) for d in docs]
-        term, count = (np.concatenate([t[i] for t in terms]) for i in (0, 1))
-        doc = np.repeat(np.arange(len(docs)), [len(t[0]) for t in terms])
-        order = np.argsort(term, kind="stable")
-        self.terms, first = np.unique(term[order], return_index=True)
-        self.bounds = np.append(first, len(order))
-        self.rarity = corpus.rarity[self.terms]
-        self.doc = doc[order]
-        self.weight = corpus.weights(term[order], count[order], np.array([len(d) for d in docs])[self.doc])
-        self.own = terms
+        doc, term, count, lengths = postings(docs)
+        weight = corpus.weights(term, count, lengths[doc])
+        _, number, held = np.unique(term, return_inverse=True, return_counts=True)
+        common = held > max(1, len(docs) * COMMON)
+        self.pairs = self._products(len(docs), (np.cumsum(common) - 1)[number][common[number]], doc[common[number]], weight[common[number]])
+        rare = (~common & (held > 1))[number]
+        order = np.argsort(number[rare], kind="stable")
+        self.doc, self.weight = doc[rare][order], weight[rare][order]
+        sizes = np.where(common | (held == 1), 0, held)
+        self.first, self.sizes = np.cumsum(sizes) - sizes, sizes
+        self.own = np.split(number[rare], np.searchsorted(doc[rare], np.arange(1, len(docs))))
 
-    def scores(self, doc: int) -> np.ndarray:
-        """BM25 scores of all documents for the most telling terms of one of them."""
-        terms, counts = self.own[doc]
-        at = np.searchsorted(self.terms, terms)
-        telling = at[np.argsort(-self.rarity[at] * np.minimum(counts, 3), kind="stable")[:QUERY_TERMS]]
-        out = np.zeros(len(self.own))
-        for t in telling:
-            span = slice(self.bounds[t], self.bounds[t + 1])
-            out[self.doc[span]] += self.weight[span]  # a document is listed once under a term
+    @staticmethod
+    def _products(docs: int, number: np.ndarray, doc: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """For each document (row) the scores of all documents, by terms numbered from 0."""
+        out = np.zeros((docs, docs), np.float32)
+        for at in range(0, int(number.max(initial=-1)) + 1, TERMS_AT_ONCE):
+            now = (number >= at) & (number < at + TERMS_AT_ONCE)
+            weights, holds = np.zeros((2, docs, min(TERMS_AT_ONCE, int(number.max()) + 1 - at)), np.float32)
+            weights[doc[now], number[now] - at], holds[doc[now], number[now] - at] = weight[now], 1
+            out += holds @ weights.T
         return out
 
+    def scores(self, doc: int) -> np.ndarray:
+        """BM25 scores of all documents for all terms of one of them."""
+        sizes = self.sizes[self.own[doc]]
+        ends = np.cumsum(sizes)
+        at = np.repeat(self.first[self.own[doc]] - ends + sizes, sizes) + np.arange(sizes.sum())
+        return self.pairs[doc] + np.bincount(self.doc[at], self.weight[at], len(self.pairs))
+
 
 def _copies_last(order: np.ndarray, seed: int, text: np.ndarray) -> np.ndarray:
     """The documents of ``order``, with those whose text came before, or is the seed's, moved to the end."""
@@ -310,10 +336,20 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int = SHARD_DOCUMENTS) -> I
             yield table.slice(rows * i // parts, rows * (i + 1) // parts - rows * i // parts)
 
 
+def _halved(shard: pa.Table, most: int = SHARD_BYTES) -> Iterator[pa.Table]:
+    """A shard in parts that fit in memory: long documents can lie side by side."""
+    middle = shard.num_rows // 2
+    if middle and shard.nbytes > most:
+        yield from _halved(shard.slice(0, middle), most)
+        yield from _halved(shard.slice(middle), most)
+    else:
+        yield shard
+
+
 def _packed(kind: str, corpus: Corpus):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = TaskContext.get().partitionId() << 32
-        for shard in _shards(batches):
+        for shard in (part for whole in _shards(batches) for part in _halved(whole)):
             docs = [np.frombuffer(b, kind) for b in shard.column("ids").to_pylist()]
             d, start, length, sequence, offset = map(np.array, zip(*fill_windows(docs, corpus), strict=True))
             ids = pa.array([docs[i][s:s + n].astype("<u4").tobytes() for i, s, n in zip(d, start, length, strict=True)], pa.binary())

@@ -2,11 +2,12 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from regiomart.llm.mixing import mix_sources
-from regiomart.llm.packing import pack_documents
+from regiomart.llm.packing import Corpus, LexicalIndex, _halved, _shards, pack_documents
 from tests.llm.conftest import made_up_text
 
 
@@ -68,3 +69,23 @@ def test_related_documents_share_windows_in_a_large_corpus(spark):
     found = windows_of(pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string")))
     assert len(found) == 3000
     assert np.mean([bool(found[i] & found[i + 1]) for i in range(0, 3000, 2)]) > 0.5
+
+
+def test_every_shared_term_counts_for_a_neighbour():
+    random = np.random.default_rng(1)
+    docs = [random.integers(0, 400, random.integers(1, 300)) for _ in range(80)]
+    docs += [np.r_[1000:1040, 1000:1040, 900], np.r_[2000:2100, 900]]  # one common term, and many that no other document holds
+    held = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=2100)
+    corpus = Corpus(len(docs), float(np.mean([len(d) for d in docs])), held)
+    index = LexicalIndex(docs, corpus)
+    for seed in (0, 7, 80):
+        want = [sum(corpus.weights(t, (d == t).sum(), len(d)) for t in np.intersect1d(docs[seed], d) if held[t] > 1) for d in docs]
+        assert np.allclose(index.scores(seed), want, rtol=1e-4, atol=1e-4)
+    assert index.scores(80)[81] > 0
+
+
+def test_shards_are_bounded_and_keep_every_row():
+    batches = pa.table({"ids": [bytes(i % 50) for i in range(2345)], "row": range(2345)}).to_batches(max_chunksize=170)
+    shards = [part for whole in _shards(iter(batches), 100) for part in _halved(whole, 2000)]
+    assert [r for s in shards for r in s["row"].to_pylist()] == list(range(2345))
+    assert max(s.num_rows for s in shards) <= 100 and max(s.nbytes for s in shards) <= 2000
