@@ -83,10 +83,10 @@ def _decided(scored: DataFrame, threshold: float) -> DataFrame:
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: the language whose texts are most like it, learnt outside the held-out fold."""
+    """Per document: the language whose texts are most like it, learnt outside the held-out fold, and ``language``, which is ``und`` if even those are too different."""
     docs = _table(spark, tables_dir, "documents")
     found = docs.select("doc_id", language_of(F.col("text"), fit_languages(docs)).alias("found"))
-    return found.select("doc_id", F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"), F.col("found.nearest").alias("lang_pred"), "found.score")
+    return found.select("doc_id", F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"), F.col("found.nearest").alias("lang_pred"), "found.score", "found.language")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
