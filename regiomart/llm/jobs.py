@@ -14,6 +14,7 @@ from regiomart.llm.labelled import fold
 from regiomart.llm.language import fit_languages, language_of
 from regiomart.llm.mixing import mix_sources
 from regiomart.llm.packing import pack_documents
+from regiomart.llm.phrases import collocations
 from regiomart.llm.quality import fit_quality, quality_score
 from regiomart.llm.secrets import BASE_RULES, scan_secrets
 from regiomart.llm.simhash import near_copies
@@ -94,3 +95,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     model = fit_toxicity(docs, _table(spark, tables_dir, "labels"))
     return _decided(docs.select("doc_id", toxicity_score(F.col("text"), model).alias("score")), 0.5)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words stand together most above chance."""
+    return collocations(_table(spark, tables_dir, "documents"))
