@@ -29,8 +29,8 @@ DEPTH = 5
 LEAST = 100
 FIRST = 2000
 GROUP_SUFFIXES = 1_000_000
-PORTION = 4 << 20  # bytes of text that are split into words at once
-KNOWN_WORDS = 1_000_000  # that a task remembers at a time
+PORTION = 2 << 20  # bytes of text that are split into words at once
+KNOWN_WORDS = 300_000  # that a task remembers at a time
 PAGE_BITS = 32_768  # bits that bitmap_construct_agg packs into one value
 HASH_SEED = 42  # that of Spark's xxhash64
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -194,7 +194,7 @@ def _subtree(depth: int, least: int):
             lists = lists.combine_chunks()
         spelled = lists.flatten().dictionary_encode()
         lengths = lists.value_lengths().to_numpy()
-        words = np.zeros((len(lengths), depth), np.int64)
+        words = np.zeros((len(lengths), depth), np.int32)
         words[np.arange(depth) < lengths[:, None]] = spelled.indices.to_numpy() + 1
         totals, decisive = group["n"].to_numpy(), group["decisive"].to_numpy()
         langs = group["lang"].combine_chunks().dictionary_encode()
