@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from regiomart.llm.exact_dedup import find_copies
 from regiomart.llm.labelled import fold
 from regiomart.llm.language import fit_languages, language_of
+from regiomart.llm.licenses import scan_licenses
 from regiomart.llm.mixing import mix_sources
 from regiomart.llm.packing import pack_documents
 from regiomart.llm.phrases import collocations
@@ -100,3 +101,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's 2000 phrases whose words stand together most above chance."""
     return collocations(_table(spark, tables_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how often it names a licence and where, the licences of its notices, and how good the best match is."""
+    found = scan_licenses(_table(spark, tables_dir, "documents"))
+    named = F.filter("licenses", lambda s: s["phrase"])
+    listed = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(named)["start"].alias("first_word"), F.array_max(named)["start"].alias("last_word"),
+        listed(named).alias("base_labels"), listed(F.col("licenses")).alias("labels"), F.coalesce(F.array_max(F.transform("licenses", lambda s: s["alike"])), F.lit(0.0)).alias("score"))
