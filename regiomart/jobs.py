@@ -24,11 +24,18 @@ from regiomart.plans import national as N
 from regiomart.plans import sourcing as SO
 from regiomart.plans import tables as TB
 from regiomart.plans import state_metrics as SM
+from regiomart.plans.baskets import BASKET_SHARE
+from regiomart.plans.baskets import categories_bought_together as frequent_sets
 from regiomart.plans.fact import build_fact
+from regiomart.plans.hubs import choose_hubs
+from regiomart.plans.lanes import PERIOD, add_lane_summaries, lane_summaries, lateness_shifts
 from regiomart.plans.mart import REVIEW_EACH, REVIEW_MEAN, build_mart
+from regiomart.plans.misspellings import misspelt_city_names as find_misspellings
+from regiomart.plans.waiting import REPORT_TIME
+from regiomart.plans.waiting import lead_time_with_open_orders as waiting_times
 from regiomart.schemas import BUY, DEFAULT_STATE, MART_SCHEMA, METRO, SELL
 from regiomart.sources import read_mart_csv, read_stored, read_tables, store_table, work_root, write_mart_csv
-from regiomart.sources.tables import MarketplaceTables
+from regiomart.sources.tables import MarketplaceTables, read_table
 
 log = logging.getLogger(__name__)
 
@@ -381,6 +388,37 @@ def delivery_days_estimate(spark: SparkSession, tables_dir: str, since: dt.datet
     return estimate_delivery_days(spark, t, t.order_headers.where(F.col("order_purchase_timestamp") >= F.lit(since)), root)
 
 
+# ---------------------------------------------------------------- lanes, hubs, baskets and misspelt names
+
+def lead_time_with_open_orders(spark: SparkSession, tables_dir: str, at: dt.datetime = REPORT_TIME) -> DataFrame:
+    return waiting_times(_tables(spark, tables_dir), at)
+
+
+def hub_choice(spark: SparkSession, tables_dir: str, hubs: int = 10, days: int = 7) -> DataFrame:
+    return choose_hubs(_fact(spark, tables_dir), hubs, days)
+
+
+def misspelt_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City names of sellers, customers and typed addresses, each with the name it is a slip for."""
+    tables = [(t, f"{role}_state", f"{role}_city") for t, role in (("sellers", "seller"), ("customers", "customer"), ("address_entries", "entry"))]
+    return find_misspellings([read_table(spark, tables_dir, t).select(F.col(state).alias("state"), F.col(city).alias("city")) for t, state, city in tables])
+
+
+def lane_summaries_store(spark: SparkSession, tables_dir: str, first: str = PERIOD[0], last: str = PERIOD[1], root: str | None = None) -> DataFrame:
+    """Store the summaries of months that have none yet, then answer for the months from ``first`` to ``last``."""
+    add_lane_summaries(spark, _tables(spark, tables_dir), root=root)
+    return lane_summaries(spark, first, last, root)
+
+
+def lane_lateness_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lateness_shifts(_tables(spark, tables_dir))
+
+
+def categories_bought_together(spark: SparkSession, tables_dir: str, share: float = BASKET_SHARE) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return frequent_sets(t.order_items, t.products, share)
+
+
 # ---------------------------------------------------------------- per-table steps and checks
 
 def order_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# City names as people typed them into forms; no other table refers to it.
+RAW_SCHEMAS["address_entries"] = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("entry_city", T.StringType()),
+    T.StructField("entry_state", T.StringType()),
+])
+
 # Columns a table may lack in an older export; all others are required.
 OPTIONAL_COLUMNS: dict[str, frozenset[str]] = {
     "customers": frozenset({"customer_unique_id"}),

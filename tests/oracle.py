@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("sellers", "customers", "products", "order_headers", "order_items", "order_reviews")
+TABLES = ("sellers", "customers", "products", "order_headers", "order_items", "order_reviews", "address_entries")
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:

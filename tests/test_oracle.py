@@ -18,6 +18,9 @@ from regiomart.plans import sourcing as SO
 from regiomart.plans import state_metrics as SM
 from regiomart.plans import tables as TB
 from regiomart.plans.duckdb_sql import FACT_CTES, mart_ctes
+from regiomart.plans.lanes import LATENESS_SHIFTS_SQL
+from regiomart.plans.misspellings import MISSPELT_CITY_NAMES_SQL
+from regiomart.plans.waiting import LEAD_TIME_WITH_OPEN_ORDERS_SQL
 from tests.oracle import compare, duck_connection
 
 
@@ -116,6 +119,9 @@ CASES = {
     "local_sourcing_gain": (jobs.local_sourcing_gain, _fact(SO.LOCAL_SOURCING_GAIN_SQL)),
     "seller_cohort_retention": (jobs.seller_cohort_retention, SO.SELLER_COHORT_RETENTION_SQL),
     "review_word_scores": (jobs.review_word_scores, SO.REVIEW_WORD_SCORES_SQL),
+    "lead_time_with_open_orders": (jobs.lead_time_with_open_orders, LEAD_TIME_WITH_OPEN_ORDERS_SQL),
+    "misspelt_city_names": (jobs.misspelt_city_names, MISSPELT_CITY_NAMES_SQL),
+    "lane_lateness_shift": (jobs.lane_lateness_shift, LATENESS_SHIFTS_SQL),
     "clean_tables_build": (upkeep.clean_tables_build, upkeep.CLEAN_TABLES_SQL),
     "national_reports_publish": (upkeep.national_reports_publish, _status(upkeep.PUBLISHED_REPORTS_SQL)),
 }
