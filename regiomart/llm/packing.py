@@ -15,11 +15,14 @@ powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +32,11 @@ from regiomart.llm.storage import stored
 
 WINDOW = 2048
 SHARD_DOCUMENTS = 1000
-SHARD_BYTES = 16 << 20  # of token ids: thousands of windows
+SHARD_BYTES = 4 << 20  # of token ids: about a thousand windows
 COMMON = 1 / 16  # share of a shard's documents from which a term is scored by matrix product
 TERMS_AT_ONCE = 1024
 K1, B = 1.2, 0.75
-KNOWN_CHUNKS = 300_000
+KNOWN_CHUNKS = 600_000
 ROWS_AT_ONCE = 1000
 END_ID = 1
 SLOTS = 512
@@ -43,6 +46,9 @@ TURNS = 8
 TIES = 1 << 20  # places for documents that the order doesn't tell apart
 
 
+WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
+
+
 def _byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else the next free one from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -75,14 +81,20 @@ class ChunkIds(dict):
             else:
                 letters = word if word.isascii() else "".join(map(self.LETTERS.__getitem__, word.encode()))
                 ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
-        elif chunk[-1] in ".,;:!?" and word[:-1].isalpha():
-            ids = self[chunk[:-1]] + self[chunk[-1]]
+        elif word[0].isalpha() and (marked := WORD_AND_MARKS.fullmatch(chunk)):
+            ids = self[marked[1]] + self[marked[2]]
         else:
             ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         self[chunk] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _chunk_ids(definition: str) -> ChunkIds:
+    """The chunks that this Python process knows: they outlive a task, since most texts share their words."""
+    return ChunkIds(Tokenizer.from_str(definition))
+
+
 def _spaced(text: str) -> str:
     for space in "\t\n\r\v\f":
         text = text.replace(space, " ")
@@ -92,7 +104,7 @@ def _spaced(text: str) -> str:
 def _tokenized(definition: str, kind: str):
     """Batches of doc_id and text become doc_id and token ids (numbers of type ``kind``, end id included)."""
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ChunkIds(Tokenizer.from_str(definition))
+        known = _chunk_ids(definition)
         end = END_ID.to_bytes(4, "little")
         for batch in _few(batches):
             ids = [b"".join(map(known.__getitem__, _spaced(t or "").split(" "))) + end for t in batch.column(1).to_pylist()]
@@ -119,10 +131,13 @@ class Corpus:
 def postings(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Document, term and count for each term of each document, in this order, and the documents' lengths."""
     lengths = np.array([len(d) for d in docs], np.int64)
-    pairs = np.repeat(np.arange(len(docs), dtype=np.int64) << 32, lengths) | np.concatenate([np.zeros(0, np.int64), *docs])
+    terms = np.concatenate([np.zeros(0, np.uint16), *docs])
+    # Both numbers fit in 32 bits if the ids take 16, which halves the memory.
+    pair, bits = (np.uint32, 16) if terms.dtype == np.uint16 and len(docs) <= 1 << 16 else (np.uint64, 32)
+    pairs = np.repeat(np.arange(len(docs), dtype=pair) << pair(bits), lengths) | terms.astype(pair)
     pairs.sort()  # one sort is several times as fast as one for each document
-    first = np.flatnonzero(np.diff(pairs, prepend=-1))
-    return pairs[first] >> 32, pairs[first] & 0xFFFFFFFF, np.diff(first, append=len(pairs)), lengths
+    first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
+    return (pairs[first] >> pair(bits)).astype(np.int64), (pairs[first] & pair((1 << bits) - 1)).astype(np.int64), np.diff(first, append=len(pairs)), lengths
 
 
 def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,36 +335,39 @@ def fill_windows(docs: list[np.ndarray], corpus: Corpus, window: int = WINDOW) -
         sequence += 1
 
 
-def _shards(batches: Iterator[pa.RecordBatch], size: int = SHARD_DOCUMENTS) -> Iterator[pa.Table]:
-    """Rows in their order, cut into tables of ``size``; what is left at the end is cut evenly."""
-    held, rows = [], 0
+def _shards(batches: Iterator[pa.RecordBatch], size: int = SHARD_DOCUMENTS, most: int = SHARD_BYTES) -> Iterator[pa.Table]:
+    """Rows in their order, cut into tables of ``size`` rows, or fewer where they hold more than ``most`` bytes.
+
+    What is left at the end is cut evenly. A row of more than ``most`` bytes is a table of its own.
+    """
+    held, rows, held_bytes = [], 0, 0
     for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        while rows >= 2 * size:
-            table = pa.Table.from_batches(held)
-            yield table.slice(0, size)
-            held, rows = table.slice(size).to_batches(), rows - size
+        sizes = pc.binary_length(batch.column("ids")).to_numpy(zero_copy_only=False)
+        at = 0
+        for end in range(1, batch.num_rows + 1):
+            held_bytes += int(sizes[end - 1])
+            full = held_bytes > most
+            if not full and rows + end - at < 2 * size:
+                continue
+            table = pa.Table.from_batches([*held, batch.slice(at, end - at)])
+            # By bytes, all but the newest row fit; by rows, the first half is complete.
+            cut = max(1, table.num_rows - 1) if full else size
+            for start in range(0, cut, size):
+                yield table.slice(start, min(size, cut - start))
+            rest = table.slice(cut)
+            held, rows, held_bytes, at = rest.to_batches(), rest.num_rows, sum(pc.binary_length(rest["ids"]).to_pylist()), end
+        held.append(batch.slice(at))
+        rows += batch.num_rows - at
     if rows:
         table, parts = pa.Table.from_batches(held), -(-rows // size)
         for i in range(parts):
             yield table.slice(rows * i // parts, rows * (i + 1) // parts - rows * i // parts)
 
 
-def _halved(shard: pa.Table, most: int = SHARD_BYTES) -> Iterator[pa.Table]:
-    """A shard in parts that fit in memory: long documents can lie side by side."""
-    middle = shard.num_rows // 2
-    if middle and shard.nbytes > most:
-        yield from _halved(shard.slice(0, middle), most)
-        yield from _halved(shard.slice(middle), most)
-    else:
-        yield shard
-
-
 def _packed(kind: str, corpus: Corpus):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = TaskContext.get().partitionId() << 32
-        for shard in (part for whole in _shards(batches) for part in _halved(whole)):
+        for shard in _shards(batches):
             docs = [np.frombuffer(b, kind) for b in shard.column("ids").to_pylist()]
             d, start, length, sequence, offset = map(np.array, zip(*fill_windows(docs, corpus), strict=True))
             ids = pa.array([docs[i][s:s + n].astype("<u4").tobytes() for i, s, n in zip(d, start, length, strict=True)], pa.binary())

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from regiomart.llm.mixing import mix_sources
-from regiomart.llm.packing import Corpus, LexicalIndex, _halved, _shards, pack_documents
+from regiomart.llm.packing import Corpus, LexicalIndex, _shards, pack_documents
 from tests.llm.conftest import made_up_text
 
 
@@ -86,6 +86,24 @@ def test_every_shared_term_counts_for_a_neighbour():
 
 def test_shards_are_bounded_and_keep_every_row():
     batches = pa.table({"ids": [bytes(i % 50) for i in range(2345)], "row": range(2345)}).to_batches(max_chunksize=170)
-    shards = [part for whole in _shards(iter(batches), 100) for part in _halved(whole, 2000)]
+    shards = list(_shards(iter(batches), 100, 2000))
     assert [r for s in shards for r in s["row"].to_pylist()] == list(range(2345))
-    assert max(s.num_rows for s in shards) <= 100 and max(s.nbytes for s in shards) <= 2000
+    assert max(s.num_rows for s in shards) <= 100 and max(sum(map(len, s["ids"].to_pylist())) for s in shards) <= 2000
+
+
+def test_long_documents_are_packed_before_more_are_read():
+    most, read, packed = 100_000, 0, 0
+
+    def batches():
+        nonlocal read
+        for i in range(1000):
+            long = [bytes(20_000 + 100 * (i % 7))] * 3 + [bytes(250_000)] * (i % 50 == 0)
+            read += sum(map(len, long))
+            yield pa.RecordBatch.from_pydict({"ids": long})
+
+    for shard in _shards(batches(), most=most):
+        sizes = [len(x) for x in shard["ids"].to_pylist()]
+        assert sum(sizes) <= most or len(sizes) == 1
+        assert read - packed < 2 * most + 350_000
+        packed += sum(sizes)
+    assert packed == read
