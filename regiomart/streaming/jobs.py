@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from regiomart.schemas import DEFAULT_STATE, MART_SCHEMA
 from regiomart.sources import read_stored, read_tables, work_root
 from regiomart.streaming import queries as Q
-from regiomart.streaming.sinks import appended, run_append, run_snapshots
+from regiomart.streaming.lateness import PART, lateness, latest_deliveries
+from regiomart.streaming.sinks import appended, run_append, run_snapshots, run_updates
 from regiomart.streaming.sources import read_stream
 
 
@@ -71,6 +72,35 @@ def streaming_seller_review_scores(spark: SparkSession, landing_dir: str, tables
     return _snapshot_job(spark, stream, "streaming_seller_review_scores", root, available_now, processing_time)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+LATEST_DELIVERIES = "streaming_seller_lateness"
+
+
+def current_seller_lateness(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """The current table of ``streaming_seller_lateness``, also while the job keeps running."""
+    return lateness(read_stored(spark, LATEST_DELIVERIES, root=root))
+
+
+def streaming_seller_lateness(spark: SparkSession, landing_dir: str, tables_dir: str, root: str | None = None,
+                              available_now: bool = True, max_files_per_trigger: int | None = None,
+                              processing_time: str | None = None):
+    """Each seller's late deliveries among their ten latest, as orders arrive."""
+    orders = read_stream(spark, landing_dir, "order_headers", max_files_per_trigger)
+    stream = latest_deliveries(orders, read_tables(spark, tables_dir).order_items)
+    checkpoint = _checkpoint(spark, LATEST_DELIVERIES, root)
+    # Keyed state needs this store; a query keeps the one it was started with.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = run_updates(stream, LATEST_DELIVERIES, PART, checkpoint, root, available_now, processing_time)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    return _finish([query], spark, available_now, lambda: current_seller_lateness(spark, root))
+
+
 DAILY_ROWS, DAILY_DISTINCT = "streaming_daily_orders/rows", "streaming_daily_orders/distinct"
 
 

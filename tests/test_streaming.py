@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from regiomart import jobs
 from regiomart.operators import aggregates as A
 from regiomart.sources import read_stored
 from regiomart.streaming import jobs as S
+from regiomart.streaming.lateness import SELLER_LATENESS_SQL
 from regiomart.streaming.queries import daily_order_rows
 from regiomart.streaming.sinks import run_snapshots
 from regiomart.streaming.sources import read_stream
+from tests.oracle import duck_connection
 
 
 def land_in_two_waves(spark, folder, table, landing, run):
@@ -110,3 +113,13 @@ def test_csv_landing_files(spark, data_root, tmp_path):
     got = read_stored(spark, "csv_daily", root=root)
     assert got.agg(F.sum("order_rows")).first()[0] == rows_.where(
         F.col("order_purchase_timestamp").isNotNull()).count()
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_seller_lateness_keeps_the_ten_latest_deliveries(spark, data_root, tmp_path, sample):
+    folder = os.path.join(data_root, sample)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "work")
+    got = land_in_two_waves(spark, folder, "order_headers", landing, lambda: S.streaming_seller_lateness(
+        spark, landing, folder, root=root, max_files_per_trigger=2))
+    want = duck_connection(folder).sql(SELLER_LATENESS_SQL).fetchall()
+    assert rows(got) == sorted(want, key=repr)
