@@ -14,6 +14,7 @@ from __future__ import annotations
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -28,9 +29,12 @@ from regiomart.llm.storage import stored
 DEPTH = 5
 LEAST = 100
 FIRST = 2000
-GROUP_SUFFIXES = 1_000_000
-PORTION = 2 << 20  # bytes of text that are split into words at once
-KNOWN_WORDS = 300_000  # that a task remembers at a time
+GROUP_SUFFIXES = 400_000
+ROWS_AT_ONCE = 1000
+PORTION = 1 << 20  # bytes of text that are split into words at once
+KNOWN_WORDS = 200_000  # that a task remembers at a time
+CODED_WORDS = 65_000  # the most frequent, which are nearly all words of a text
+PAGE_SLOTS = 1024
 PAGE_BITS = 32_768  # bits that bitmap_construct_agg packs into one value
 HASH_SEED = 42  # that of Spark's xxhash64
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -58,10 +62,12 @@ def _portions(texts: list[bytes | None]) -> Iterator[list[bytes]]:
         yield b"\n".join(held).replace(b"\n", b" \n ").split(b" ")
 
 
-def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes | None]]]:
-    langs = batch.column(0)
-    for lang in pc.unique(langs).to_pylist():
-        yield lang, batch.column(1).filter(pc.equal(langs, lang)).cast(pa.binary()).to_pylist()
+def _by_language(whole: pa.RecordBatch) -> Iterator[tuple[str, list[bytes | None]]]:
+    for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+        batch = whole.slice(at, ROWS_AT_ONCE)
+        langs = batch.column(0)
+        for lang in pc.unique(langs).to_pylist():
+            yield lang, batch.column(1).filter(pc.equal(langs, lang)).cast(pa.binary()).to_pylist()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,13 +92,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Vocabulary(dict):
     """Numbers the words of a language as they come up: -1 stands for nothing, 0 for a break.
 
-    A word that is too rare for any phrase is a break as well.
+    A word that is too rare for any phrase is a break as well. ``codes`` gives
+    the words that have a short code, ``coded`` the code of each number or 0.
     """
 
-    def __init__(self, lang: str, common: np.ndarray):
+    def __init__(self, lang: str, common: np.ndarray, codes: dict[bytes, int]):
         super().__init__({b"": -1, b"\n": 0})
         self.seed = xxhash.xxh64_intdigest(lang.encode(), HASH_SEED)
         self.common, self.words, self.hashes = common, [b""], array("Q", [0])
+        self.codes, self.coded = codes, array("I", [0])
 
     def __missing__(self, word: bytes) -> int:
         code = xxhash.xxh64_intdigest(word, self.seed)
@@ -102,103 +110,147 @@ class Vocabulary(dict):
             number = len(self.words)
             self.words.append(word)
             self.hashes.append(code)
+            self.coded.append(self.codes.get(word, 0))
         self[word] = number
         return number
 
 
+@dataclass
 class Groups:
-    """Which group each beginning of suffixes belongs to.
-
-    ``longer`` holds, for beginnings of one word, of two and so on, the hashes
-    of those that are too many for a group: at most one for every
-    ``GROUP_SUFFIXES`` words of the corpus.
+    """What tells the group of a suffix, and how suffixes are written.
+
+    The hash of a suffix's beginning gives a slot. ``full`` holds, for
+    beginnings of one word, of two and so on, the slots with more suffixes than
+    fit in a group; their beginnings are a word longer. ``group_of_slot`` packs
+    the slots into groups. ``spelled`` are the most frequent words: each is
+    written as its place in this list, any other word is spelled out once for
+    every group that some text's suffixes go to.
     """
 
-    def __init__(self, longer: list[np.ndarray], group_of_slot: np.ndarray):
-        self.longer, self.group_of_slot = longer, group_of_slot
+    common: np.ndarray
+    full: list[np.ndarray]
+    group_of_slot: np.ndarray
+    spelled: list[bytes]
 
     def beginnings(self, columns: list[np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For suffixes given as columns of word numbers: the hash and the number of words of what decides their group."""
-        code, words = hashes[columns[0]], np.ones(len(columns[0]), np.int8)
-        for depth, longer in enumerate(self.longer, 1):
-            more = np.flatnonzero(np.isin(code, longer) & (words == depth))
+        """For suffixes given as columns of word numbers: the slot, and the number of words that decide it."""
+        code, words = hashes[columns[0]], np.ones(len(columns[0]), np.int64)
+        last = np.uint64(len(self.group_of_slot) - 1)
+        for depth, full in enumerate(self.full, 1):
+            more = np.flatnonzero(full[code & last] & (words == depth))
             code[more] = (code[more] ^ code[more] >> np.uint64(29)) * MIX + hashes[columns[depth][more]]
+            code[more] ^= code[more] >> np.uint64(32)
             words[more] += 1
-        return code, words
+        return (code & last).astype(np.int64), words
 
 
-def _suffixes(common: np.ndarray, depth: int):
+def _suffixes(groups: Groups, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Vocabulary, list[np.ndarray]]]:
     """Columns of word numbers for the suffixes of two words and more in some texts at a time, with the vocabulary."""
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Vocabulary, list[np.ndarray]]]:
-        known: dict[str, Vocabulary] = {}
-        for batch in batches:
-            for lang, texts in _by_language(batch):
-                for words in _portions(texts):
-                    if lang not in known or len(known[lang]) > KNOWN_WORDS:
-                        known[lang] = Vocabulary(lang, common)
-                    numbers = np.fromiter(map(known[lang].__getitem__, words), np.int64, len(words))
-                    numbers = np.append(numbers[numbers >= 0], np.zeros(depth, np.int64))
-                    start = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-                    columns = [numbers[start]]
-                    for step in range(1, depth):
-                        columns.append(np.where(columns[-1] > 0, numbers[start + step], 0))
-                    yield lang, known[lang], columns
-    return of
-
-
-def _count_beginnings(common: np.ndarray, depth: int, longer: list[np.ndarray]):
-    """How many suffixes have each beginning that is a word longer than the last of ``longer``."""
+    known: dict[str, Vocabulary] = {}
+    codes = {word: code for code, word in enumerate(groups.spelled, 1)}
+    for batch in batches:
+        for lang, texts in _by_language(batch):
+            for words in _portions(texts):
+                if sum(map(len, known.values())) > KNOWN_WORDS:
+                    known.clear()
+                if lang not in known:
+                    known[lang] = Vocabulary(lang, groups.common, codes)
+                numbers = np.fromiter(map(known[lang].__getitem__, words), np.int64, len(words))
+                numbers = np.append(numbers[numbers >= 0], np.zeros(depth, np.int64))
+                start = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+                columns = [numbers[start]]
+                for step in range(1, depth):
+                    columns.append(np.where(columns[-1] > 0, numbers[start + step], 0))
+                yield lang, known[lang], columns
+
+
+def _count_slots(groups, depth: int):
+    """How many suffixes fall into each slot whose beginnings are a word longer than the last of ``full``, a page of slots in a row."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = Groups(longer, np.zeros(1))
-        for _, vocabulary, columns in _suffixes(common, depth)(batches):
-            code, words = groups.beginnings(columns, np.frombuffer(vocabulary.hashes, np.uint64).copy())
-            found, n = np.unique(code[words == len(longer) + 1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["code", "n"])
+        shared = groups.value
+        loads = np.zeros(len(shared.group_of_slot), np.int64)
+        for _, vocabulary, columns in _suffixes(shared, depth, batches):
+            slot, words = shared.beginnings(columns, np.array(vocabulary.hashes, np.uint64))
+            loads += np.bincount(slot[words == len(shared.full) + 1], minlength=len(loads))
+        pages = loads.reshape(-1, PAGE_SLOTS)
+        used = np.flatnonzero(pages.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([pages[p].tobytes() for p in used], pa.binary())], ["page", "loads"])
     return count
 
 
-def _deal(common: np.ndarray, depth: int, groups):
-    """Equal suffixes of some texts as one row: its group, the words that decide it, language, suffix, and how many there are."""
+def _add_pages(pages: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(p, np.int64) for p in pages["loads"].to_pylist())
+    return pa.table({"page": pages["page"].slice(0, 1), "loads": pa.array([total.tobytes()], pa.binary())})
+
+
+def _deal(groups, depth: int):
+    """The suffixes of some texts in one row for each group they belong to.
+
+    ``words`` holds ``depth`` 32-bit codes for each distinct suffix, 0 after its
+    end; codes beyond those of frequent words count through ``others``.
+    ``totals`` tells how many such suffixes there are, times 8, plus the number
+    of words that decide the group.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = groups.value
-        for lang, vocabulary, columns in _suffixes(common, depth)(batches):
+        for lang, vocabulary, columns in _suffixes(shared, depth, batches):
+            if not len(columns[0]):
+                continue
             bits = len(vocabulary.words).bit_length()
             fit = 63 // bits  # word numbers in one key
             keys = [reduce(lambda key, column: key << bits | column, columns[at:at + fit]) for at in range(0, depth, fit)]
-            order = np.lexsort(keys[::-1])
+            slot, decisive = shared.beginnings(columns, np.array(vocabulary.hashes, np.uint64))
+            group = shared.group_of_slot[slot]
+            order = np.lexsort([*keys[::-1], group])
             new = np.zeros(len(order), bool)
-            new[:1] = True
+            new[0] = True
             for key in keys:
                 new[1:] |= np.diff(key[order]) != 0
             first = np.flatnonzero(new)
-            columns = [column[order[first]] for column in columns]
-            code, words = shared.beginnings(columns, np.frombuffer(vocabulary.hashes, np.uint64).copy())
-            spelled = pa.array(vocabulary.words, pa.binary())
-            suffix = pc.binary_join_element_wise(*[spelled.take(pa.array(c, mask=c == 0)) for c in columns], b" ", null_handling="skip")
+            totals = np.diff(first, append=len(order)) * 8 + decisive[order[first]]
+            numbers, group = np.stack([c[order[first]] for c in columns], 1), group[order[first]]
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            ends = np.append(starts, len(group))
+            # Words without a code are numbered within their row.
+            codes = np.array(vocabulary.coded, np.uint32)[numbers]
+            at, word = np.nonzero((codes == 0) & (numbers > 0))
+            row = np.searchsorted(starts, at, "right") - 1
+            other, place = np.unique(row << 32 | numbers[at, word], return_inverse=True)
+            begins = np.searchsorted(other >> 32, np.arange(len(starts) + 1))
+            codes[at, word] = len(shared.spelled) + 1 + place - begins[row]
+            others = pa.array([vocabulary.words[i] for i in (other & 0xFFFFFFFF).tolist()], pa.binary())
+            blob = lambda values, width: pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(values)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shared.group_of_slot[code & np.uint64(len(shared.group_of_slot) - 1)]), pa.array(words), pa.array([lang], pa.string()).take(pa.array(np.zeros(len(first), np.int32))),
-                 suffix.cast(pa.string()), pa.array(np.diff(first, append=len(order)))], ["group", "decisive", "lang", "suffix", "n"])
+                [pa.array(group[starts]), pa.array([lang] * len(starts), pa.string()), blob(np.ascontiguousarray(codes), 4 * depth), blob(totals.astype(np.uint32), 4),
+                 pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), others)], ["group", "lang", "words", "totals", "others"])
     return deal
 
 
-def _subtree(depth: int, least: int):
+def _subtree(groups, depth: int, least: int):
     """Phrases of two words and more in one group, with the totals of their leaves.
 
     Where a group holds only part of a beginning's suffixes, the totals of the
     phrases above the decisive word are partial and are returned however small.
     """
     def build(group: pa.Table) -> pa.Table:
+        spelled = groups.value.spelled
         group = group.combine_chunks()
-        lists = pc.split_pattern(group["suffix"].combine_chunks(), " ")
-        if isinstance(lists, pa.ChunkedArray):
-            lists = lists.combine_chunks()
-        spelled = lists.flatten().dictionary_encode()
-        lengths = lists.value_lengths().to_numpy()
-        words = np.zeros((len(lengths), depth), np.int32)
-        words[np.arange(depth) < lengths[:, None]] = spelled.indices.to_numpy() + 1
-        totals, decisive = group["n"].to_numpy(), group["decisive"].to_numpy()
+        totals = np.frombuffer(b"".join(group["totals"].to_pylist()), np.uint32).astype(np.int64)
+        totals, decisive = totals >> 3, totals & 7
+        words = np.frombuffer(b"".join(group["words"].to_pylist()), np.uint32).reshape(-1, depth).astype(np.int64)
+        row = np.repeat(np.arange(len(group)), pc.binary_length(group["totals"]).to_numpy() // 4)
+        # Words that were spelled out get codes for the whole group.
+        lists = group["others"].to_pylist()
+        codes: dict[bytes, int] = {}
+        others = np.array([codes.setdefault(w, len(spelled) + 1 + len(codes)) for part in lists for w in part], np.int64)
+        begins = np.cumsum([0, *map(len, lists)])
+        at, word = np.nonzero(words > len(spelled))
+        words[at, word] = others[begins[row[at]] + words[at, word] - len(spelled) - 1] if len(at) else 0
+        more = list(codes)
+        spell = lambda code: spelled[code - 1] if code <= len(spelled) else more[code - len(spelled) - 1]
         langs = group["lang"].combine_chunks().dictionary_encode()
-        node, leaf = langs.indices.to_numpy().astype(np.int64), np.arange(len(lengths))
+        names, lang = langs.dictionary.to_pylist(), langs.indices.to_numpy()[row]
+        node, leaf = lang.astype(np.int64), np.arange(len(words))
         found = []
         for level in range(depth):
             deeper = words[leaf, level] > 0
@@ -207,12 +259,11 @@ def _subtree(depth: int, least: int):
             total = np.bincount(node, totals[leaf], len(first)).astype(np.int64)
             kept = (total >= least) | (decisive[leaf[first]] > level + 1)
             if level:
-                at = leaf[first[kept]]
-                phrase = pc.binary_join_element_wise(*[spelled.dictionary.take(pa.array(words[at, i] - 1)) for i in range(level + 1)], " ")
-                found.append(pa.table([langs.dictionary.take(pa.array(langs.indices.to_numpy()[at])), phrase, pa.array(total[kept])], ["lang", "phrase", "n"]))
+                found += [(names[lang[i]], b" ".join(map(spell, words[i, :level + 1].tolist())), n) for i, n in zip(leaf[first[kept]], total[kept].tolist(), strict=True)]
             # Whatever follows a rare phrase is as rare.
             leaf, node = leaf[kept[node]], node[kept[node]]
-        return pa.concat_tables(found)
+        columns = list(zip(*found, strict=True)) or [(), (), ()]
+        return pa.table([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.binary()).cast(pa.string()), pa.array(columns[2], pa.int64())], ["lang", "phrase", "n"])
     return build
 
 
@@ -245,23 +296,26 @@ def count_phrases(docs: DataFrame, depth: int = DEPTH, least: int = LEAST, group
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     every = stored(texts.mapInArrow(_count_words, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "word-counts")
     words = every.where(F.col("n") >= least)
-    common = _bitmap(words)
-    # Each count is of the suffixes with one beginning. Those that are too many get longer beginnings.
-    counts = words.select(F.xxhash64("lang", "phrase").alias("code"), "n")
-    slots = 1 << (16 * (words.agg(F.sum("n")).first()[0] or 0) // group_suffixes).bit_length()
-    loads, longer = np.zeros(slots, np.int64), []
-    while True:
-        fitting = F.col("n") <= group_suffixes if len(longer) < depth - 1 else F.lit(True)
-        for slot, n in counts.where(fitting).groupBy(F.pmod("code", F.lit(slots))).agg(F.sum("n")).collect():
-            loads[slot] += n
-        many = counts.where(~fitting).select("code").toPandas()["code"].to_numpy(np.int64).view(np.uint64)
-        if not len(many):
-            break
-        longer.append(many)
-        counts = stored(texts.mapInArrow(_count_beginnings(common, depth, longer), "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")), "beginning-counts")
-    groups = docs.sparkSession.sparkContext.broadcast(Groups(longer, _pack(loads, group_suffixes)))
-    suffixes = texts.mapInArrow(_deal(common, depth, groups), "group int, decisive tinyint, lang string, suffix string, n bigint")
-    phrases = (suffixes.groupBy("group").applyInArrow(_subtree(depth, least), "lang string, phrase string, n bigint")
+    spelled = [r.phrase.encode() for r in words.groupBy("phrase").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "phrase").limit(CODED_WORDS).select("phrase").collect()]
+    slots = max(PAGE_SLOTS, 1 << (16 * (words.agg(F.sum("n")).first()[0] or 0) // group_suffixes).bit_length())
+    send = docs.sparkSession.sparkContext.broadcast
+    groups = Groups(_bitmap(words), [], np.zeros(slots, np.int32), spelled)
+    loads, now = np.zeros(slots, np.int64), np.zeros(slots, np.int64)
+    for slot, n in words.groupBy(F.pmod(F.xxhash64("lang", "phrase"), F.lit(slots))).agg(F.sum("n")).collect():
+        now[slot] = n
+    while (now > group_suffixes).any() and len(groups.full) < depth - 1:
+        # The beginnings in slots that are too full become a word longer and are counted again.
+        loads += np.where(now > group_suffixes, 0, now)
+        groups.full.append(now > group_suffixes)
+        pages = texts.mapInArrow(_count_slots(send(groups), depth), "page bigint, loads binary").groupBy("page").applyInArrow(_add_pages, "page bigint, loads binary").toArrow()
+        now = np.zeros((slots // PAGE_SLOTS, PAGE_SLOTS), np.int64)
+        for page, counts in zip(pages["page"].to_pylist(), pages["loads"].to_pylist(), strict=True):
+            now[page] = np.frombuffer(counts, np.int64)
+        now = now.ravel()
+    groups.group_of_slot = _pack(loads + now, group_suffixes)
+    shared = send(groups)
+    suffixes = texts.mapInArrow(_deal(shared, depth), "group int, lang string, words binary, totals binary, others array<binary>")
+    phrases = (suffixes.groupBy("group").applyInArrow(_subtree(shared, depth, least), "lang string, phrase string, n bigint")
                .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     return stored(words.unionByName(phrases), "phrase-counts"), every.groupBy("lang").agg(F.sum("n").alias("n"))
 

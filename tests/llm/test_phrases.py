@@ -40,8 +40,10 @@ def texts():
     return rows + [("en", None), ("en", ""), (None, None), ("fr", "a b"), ("en", "one two three four five six " * 30), ("en", "x " * 5000)] + [rows[0]] * 5
 
 
-@pytest.mark.parametrize("group_suffixes", [1_000_000, 200, 20])
-def test_equals_brute_force_however_small_the_groups(spark, texts, group_suffixes):
+@pytest.mark.parametrize("group_suffixes, coded", [(1_000_000, 65_000), (200, 4), (20, 0)])
+def test_equals_brute_force_however_small_the_groups(spark, texts, monkeypatch, group_suffixes, coded):
+    monkeypatch.setattr(phrases, "CODED_WORDS", coded)
+    monkeypatch.setattr(phrases, "PAGE_SLOTS", 16)
     docs = spark.createDataFrame([(*t, "x", 1) for t in texts], "lang string, text string, phrase string, n int").repartition(3)
     got = collocations(docs, 5, 12, 40, group_suffixes)
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
