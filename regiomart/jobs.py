@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import sys
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regiomart.operators import aggregates as A
@@ -62,11 +63,13 @@ def mart_table_name(state: str, review_mode: str = REVIEW_EACH) -> str:
 def dashboard_mart_build(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,
                          root: str | None = None) -> DataFrame:
     """Build the state's dashboard mart, store it as a new committed version, and
-    return it as read back; the stored row count is logged."""
-    path = store_table(build_mart(_tables(spark, tables_dir), state), mart_table_name(state), root)
-    stored = read_stored(spark, mart_table_name(state), MART_SCHEMA, root)
-    log.info("dashboard mart for %s stored at %s with %d rows", state, path, stored.count())
-    return stored
+    return it as read back. The number of rows is counted while they are written
+    and printed."""
+    written = Observation()
+    mart = build_mart(_tables(spark, tables_dir), state).observe(written, F.count(F.lit(1)).alias("rows"))
+    path = store_table(mart, mart_table_name(state), root)
+    print(f"dashboard mart for {state}: {written.get['rows']} rows stored at {path}", file=sys.stderr)
+    return read_stored(spark, mart_table_name(state), MART_SCHEMA, root)
 
 
 def dashboard_mart_review_mean(spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE,

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file, or the list of a folder's files, last changed."""
+    fs, jpath = _fs_and_path(spark, path)
+    return fs.getFileStatus(jpath).getModificationTime()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     fs, jpath = _fs_and_path(spark, path)

@@ -5,7 +5,7 @@ are empty fields; fields with commas, quotes or line breaks are quoted with
 doubled inner quotes; timestamps are ``yyyy-MM-dd HH:mm:ss``; surrounding
 spaces are kept. An export's part files lie in the folder itself, so that any
 reader of the folder sees one mart. What an earlier export left there moves to
-a subfolder ``_earlier-...``, whose name makes readers pass it over; nothing is
+a folder beside it, named like it with ``-earlier-...`` added; nothing is
 deleted. The loader binds columns by name and types them with the mart schema.
 """
 
@@ -42,14 +42,15 @@ def write_mart_csv(mart: DataFrame, path: str) -> str:
     spark, path = mart.sparkSession, path.rstrip("/")
     out = mart.select(*[F.col(f.name).cast(f.dataType) for f in MART_SCHEMA])
     version = new_version()
-    written = f"{path}/_written-{version}"
+    written = f"{path}-written-{version}"
     (out.write.mode("errorifexists").options(**_CSV_OPTIONS)
      .option("quoteAll", "false").option("emptyValue", '""').option("nullValue", "")
      .csv(written))
     earlier = fs.visible(spark, path)
     if earlier:
-        fs.move_into(spark, path, earlier, f"{path}/_earlier-{version}")
+        fs.move_into(spark, path, earlier, f"{path}-earlier-{version}")
     fs.move_into(spark, written, fs.visible(spark, written), path)
+    fs.delete_folder(spark, written)
     return path
 
 

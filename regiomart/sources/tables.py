@@ -24,11 +24,6 @@ from regiomart.sources import fs
 
 NULL_TOKENS = ("", "NA", "NULL", "nan")
 
-# Tables with texts that may hold line breaks. One such CSV file is read by one
-# task, so the two tables of ids, numbers and times are left out.
-MULTILINE_TABLES = frozenset({"sellers", "customers", "products", "order_reviews"})
-
-
 @dataclass(frozen=True)
 class MarketplaceTables:
     """The six raw tables, typed by the declared schemas."""
@@ -54,14 +49,16 @@ def _checked_cast(c: Column, name: str, dtype: T.DataType) -> Column:
         F.lit(f"malformed value for {name} ({dtype.simpleString()}): "), c))).otherwise(parsed)
 
 
-def _all_parse(df: DataFrame, schema: T.StructType) -> Column:
+def _all_parse(df: DataFrame, schema: T.StructType, null_tokens: tuple[str, ...]) -> Column:
     """True for a row whose typed text values all parse; raises on the first that
     does not. As a filter it is kept even when no typed column is used later."""
+    text = {f.name for f in df.schema if isinstance(f.dataType, T.StringType)}
     messages = []
     for f in schema:
-        if f.name not in df.columns or isinstance(f.dataType, T.StringType):
+        if f.name not in text or isinstance(f.dataType, T.StringType):
             continue
-        c = F.when(~F.col(f"`{f.name}`").isin(*NULL_TOKENS), F.col(f"`{f.name}`"))
+        c = F.col(f"`{f.name}`")
+        c = F.when(~c.isin(*null_tokens), c) if null_tokens else c
         messages.append(F.when(c.isNotNull() & c.try_cast(f.dataType).isNull(), F.concat(
             F.lit(f"malformed value for {f.name} ({f.dataType.simpleString()}): "), c)))
     if not messages:
@@ -77,8 +74,7 @@ def _conform(df: DataFrame, table: str, from_text: bool) -> DataFrame:
     missing = [f.name for f in schema if f.name not in present and f.name not in optional]
     if missing:
         raise ValueError(f"table {table} lacks columns {missing}")
-    if from_text:
-        df = df.where(_all_parse(df, schema))
+    df = df.where(_all_parse(df, schema, NULL_TOKENS if from_text else ()))
     cols = []
     for f in schema:
         if f.name not in present:
@@ -108,25 +104,42 @@ def _locate(spark: SparkSession, root: str, name: str, fmt: str | None) -> tuple
     raise FileNotFoundError(f"table {name} not found under {root}")
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None, stored_as: str | None = None) -> DataFrame:
-    """Read one raw table, typed by its declared schema, from the file or folder ``stored_as`` or its own name."""
+#: Schemas of Parquet tables by path and time of change: finding one out takes a Spark job.
+_SCHEMAS: dict[tuple[str, int], T.StructType] = {}
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    key = path, fs.changed_at(spark, path)
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return spark.read.schema(_SCHEMAS[key]).parquet(path)
+
+
+def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None, stored_as: str | None = None, line_breaks: bool = True) -> DataFrame:
+    """Read one raw table, typed by its declared schema, from the file or folder ``stored_as`` or its own name.
+
+    Quoted CSV fields may hold line breaks, even in columns that no job uses, so
+    each CSV file is read by one task. Pass ``line_breaks=False`` for large files
+    known to have none: they are split among tasks.
+    """
     path, f = _locate(spark, root, stored_as or name, fmt)
     if f == "csv":
         raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-               .option("multiLine", name in MULTILINE_TABLES).option("mode", "FAILFAST")
+               .option("multiLine", line_breaks).option("mode", "FAILFAST")
                .option("inferSchema", False).option("nullValue", None)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path))
         return _conform(raw, name, from_text=True)
-    return _conform(spark.read.parquet(path), name, from_text=False)
+    return _conform(_read_parquet(spark, path), name, from_text=False)
 
 
-def read_tables(spark: SparkSession, root: str, fmt: str | None = None, names: dict[str, str] | None = None) -> MarketplaceTables:
+def read_tables(spark: SparkSession, root: str, fmt: str | None = None, names: dict[str, str] | None = None, line_breaks: bool = True) -> MarketplaceTables:
     """Read all six tables under ``root``; a missing one raises ``FileNotFoundError``.
 
-    ``names`` maps table names to file names, with or without their ending, for exports that are named differently.
+    ``names`` maps table names to file names, with or without their ending, for exports that are named differently;
+    ``line_breaks`` is explained at ``read_table``.
     """
-    return MarketplaceTables(**{n: read_table(spark, root, n, fmt, (names or {}).get(n)) for n in TABLE_NAMES})
+    return MarketplaceTables(**{n: read_table(spark, root, n, fmt, (names or {}).get(n), line_breaks) for n in TABLE_NAMES})
 
 
 def ingest_counts(tables: MarketplaceTables) -> DataFrame:

@@ -86,6 +86,7 @@ def test_mart_csv_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, data.collect()), key=repr)
     write_mart_csv(mart, folder)  # replaces the previous contents
     assert read_mart_csv(spark, folder).count() == mart.count()
+    assert not [name for name in os.listdir(folder) if os.path.isdir(os.path.join(folder, name))]
     # Any other reader of the folder sees one mart as well.
     for deep in ("false", "true"):
         plain = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("recursiveFileLookup", deep)
@@ -114,6 +115,20 @@ def test_line_break_in_a_city_splits_no_row(spark, tmp_path):
     assert [(r.seller_id, r.seller_city) for r in rows] == [("a", "two\nlines"), ("b", "null")]
 
 
+def test_line_break_in_an_unused_column_splits_no_order(spark, data_root, tmp_path):
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_headers.parquet")).limit(50)
+    # A remark made up for the test.
+    orders.withColumn("remark", F.lit('first "line"\nsecond, line')).coalesce(1).write.option("header", True).option("escape", '"').csv(str(tmp_path / "order_headers.csv"))
+    assert read_table(spark, str(tmp_path), "order_headers").count() == 50
+
+
+def test_malformed_timestamp_in_parquet_raises(spark, data_root, tmp_path):
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_headers.parquet"))
+    orders.withColumn("order_purchase_timestamp", F.lit("not a time")).write.parquet(str(tmp_path / "order_headers.parquet"))
+    with pytest.raises(Exception, match="malformed"):
+        read_table(spark, str(tmp_path), "order_headers").count()
+
+
 def test_missing_stored_mart_raises(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_mart_csv(spark, str(tmp_path / "nothing"))
@@ -133,6 +148,11 @@ def test_store_keeps_one_complete_version(spark, tmp_path):
     assert latest_version(spark, table_dir(spark, "t", root)).split("/")[-1].startswith("v")
 
 
+def test_mart_build_tells_its_row_count(spark, data_root, tmp_path, capsys):
+    mart = jobs.dashboard_mart_build(spark, os.path.join(data_root, "sf0.001"), root=str(tmp_path))
+    assert f"dashboard mart for BA: {mart.count()} rows stored" in capsys.readouterr().err
+
+
 def test_build_jobs_store_and_read_back(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     root = str(tmp_path)
