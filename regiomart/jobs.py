@@ -1,5 +1,11 @@
 """Runnable jobs: each reads the raw tables under ``tables_dir`` and returns its result.
 
+Instead of a folder, ``tables_dir`` may be tables that are read already:
+``read_tables`` with the user's own file names, or the clean tables
+(``regiomart.upkeep.read_clean_tables``). Jobs that report on the national fact
+also take the stored fact (``read_stored(spark, "national_fact")``), so that
+nothing is joined again.
+
 Every job has the signature ``job(spark, tables_dir, ...)`` with keyword
 parameters (the focus state defaults to ``'BA'``). Builds that store a table
 write it under the shared work folder (``spark.checkpoint.dir`` unless
@@ -41,16 +47,18 @@ from regiomart.sources.tables import MarketplaceTables, read_table
 log = logging.getLogger(__name__)
 
 
-def _tables(spark: SparkSession, tables_dir: str) -> MarketplaceTables:
-    return read_tables(spark, tables_dir)
+def _tables(spark: SparkSession, tables_dir: str | MarketplaceTables) -> MarketplaceTables:
+    if isinstance(tables_dir, DataFrame):
+        raise TypeError("this job needs the raw tables, not the national fact")
+    return tables_dir if isinstance(tables_dir, MarketplaceTables) else read_tables(spark, tables_dir)
 
 
 def _mart(spark: SparkSession, tables_dir: str, state: str) -> DataFrame:
     return build_mart(_tables(spark, tables_dir), state)
 
 
-def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_fact(_tables(spark, tables_dir))
+def _fact(spark: SparkSession, tables_dir: str | MarketplaceTables | DataFrame) -> DataFrame:
+    return tables_dir if isinstance(tables_dir, DataFrame) else build_fact(_tables(spark, tables_dir))
 
 
 def mart_table_name(state: str, review_mode: str = REVIEW_EACH) -> str:
@@ -402,9 +410,15 @@ def hub_choice(spark: SparkSession, tables_dir: str, hubs: int = 10, days: int =
 
 
 def misspelt_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """City names of sellers, customers and typed addresses, each with the name it is a slip for."""
-    tables = [(t, f"{role}_state", f"{role}_city") for t, role in (("sellers", "seller"), ("customers", "customer"), ("address_entries", "entry"))]
-    return find_misspellings([read_table(spark, tables_dir, t).select(F.col(state).alias("state"), F.col(city).alias("city")) for t, state, city in tables])
+    """City names of sellers, customers and typed addresses, each with the name it is a slip for.
+
+    Typed addresses are read from the folder ``tables_dir``; they take no part if it is tables read already.
+    """
+    tables = _tables(spark, tables_dir)
+    cities = [(tables.sellers, "seller"), (tables.customers, "customer")]
+    if isinstance(tables_dir, str):
+        cities.append((read_table(spark, tables_dir, "address_entries"), "entry"))
+    return find_misspellings([t.select(F.col(f"{role}_state").alias("state"), F.col(f"{role}_city").alias("city")) for t, role in cities])
 
 
 def lane_summaries_store(spark: SparkSession, tables_dir: str, first: str = PERIOD[0], last: str = PERIOD[1], root: str | None = None) -> DataFrame:

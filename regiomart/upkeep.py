@@ -54,6 +54,11 @@ def clean_tables_build(spark: SparkSession, tables_dir: str, names: dict[str, st
     return reduce(DataFrame.unionByName, counts)
 
 
+def read_clean_tables(spark: SparkSession, root: str | None = None) -> MarketplaceTables:
+    """The tables that ``clean_tables_build`` has stored, for any job; raises if one is missing."""
+    return MarketplaceTables(**{name: read_stored(spark, f"clean/{name}", root=root) for name in TABLE_NAMES})
+
+
 def read_monthly_fact(spark: SparkSession, root: str | None = None) -> DataFrame:
     """The fact that ``refresh_fact`` keeps; raises if there is none yet."""
     folders = [r.folder for r in read_stored(spark, "monthly_fact", root=root).select("folder").collect()]
@@ -109,9 +114,10 @@ def publish_reports(spark: SparkSession, root: str | None = None) -> DataFrame:
     return reduce(DataFrame.unionByName, listed)
 
 
-def national_reports_publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def national_reports_publish(spark: SparkSession, tables_dir: str | MarketplaceTables, root: str | None = None) -> DataFrame:
     """Store the national fact, then publish the reports made from it."""
-    store_table(build_fact(read_tables(spark, tables_dir)), "national_fact", root)
+    tables = tables_dir if isinstance(tables_dir, MarketplaceTables) else read_tables(spark, tables_dir)
+    store_table(build_fact(tables), "national_fact", root)
     return publish_reports(spark, root)
 
 
