@@ -37,6 +37,7 @@ from regiomart.plans.fact import build_fact
 from regiomart.plans.hubs import choose_hubs
 from regiomart.plans.lanes import PERIOD, add_lane_summaries, lane_summaries, lateness_shifts
 from regiomart.plans.mart import REVIEW_EACH, REVIEW_MEAN, build_mart
+from regiomart.plans.ledger import build_ledger
 from regiomart.plans.misspellings import misspelt_city_names as find_misspellings
 from regiomart.plans.waiting import REPORT_TIME
 from regiomart.plans.waiting import lead_time_with_open_orders as waiting_times
@@ -436,6 +437,11 @@ def categories_bought_together(spark: SparkSession, tables_dir: str, share: floa
     return frequent_sets(t.order_items, t.products, share)
 
 
+def order_ledger_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store one row per order with its value, freight, dispatch, delivery and review."""
+    return build_ledger(spark, _tables(spark, tables_dir), root)
+
+
 # ---------------------------------------------------------------- per-table steps and checks
 
 def order_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
