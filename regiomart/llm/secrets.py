@@ -12,6 +12,7 @@ never shuffled. All steps are Spark SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -44,6 +45,7 @@ MORE_RULES = (
     SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
 )
 SHARD_DOCUMENTS = 20_000
+BLOCK_MATCHES = 100
 NO_SPANS = "array<struct<start:int,rule:int,end:int,kind:string,text:string>>"
 
 
@@ -67,21 +69,39 @@ def candidates(index: DataFrame, queries: dict[int, list[frozenset[str]]]) -> Da
 
 
 def _spans(n: int, rule: SecretRule) -> Column:
-    """Spans of one rule in ``text``: the pieces between matches and the matches add up to positions."""
+    """Spans of one rule in ``text``: the pieces between matches and the matches add up to positions.
+
+    Appending to an array copies it, so matches are placed within blocks of
+    bounded size first and the blocks are then moved to where they begin.
+    """
     text, pattern = F.col("text"), F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     parts = F.arrays_zip(F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(found)).alias("gap"), found.alias("match"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
 
-    def step(done: Column, x: Column) -> Column:
+    def place(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["gap"])
         end = start + F.length(x["match"])
         span = F.struct(start.alias("start"), F.lit(n).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"), x["match"].alias("text"))
         return F.struct(end.alias("at"), F.when(F.length(x["value"]) >= rule.min_length, F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("spans"))
-    return F.when(F.rlike(text, pattern), F.aggregate(parts, begin, step, lambda done: done["spans"])).otherwise(F.array().cast(NO_SPANS))
+    def blocks(matches: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("spans"))
+        return F.transform(F.sequence(F.lit(1), F.size(matches), F.lit(BLOCK_MATCHES)), lambda i: F.aggregate(F.slice(matches, i, F.lit(BLOCK_MATCHES)), begin, place))
+
+    def moved(own: Column) -> Column:
+        begins = F.aggregate(own, F.array(F.lit(0)), lambda starts, b: F.concat(starts, F.array(F.element_at(starts, -1) + b["at"])))
+        shift = lambda s, by: F.struct((s["start"] + by).alias("start"), s["rule"].alias("rule"), (s["end"] + by).alias("end"), s["kind"].alias("kind"), s["text"].alias("text"))
+        return F.flatten(F.transform(F.arrays_zip(own.alias("block"), F.slice(begins, F.lit(1), F.size(own)).alias("by")),
+                                     lambda b: F.transform(b["block"]["spans"], lambda s: shift(s, b["by"]))))
+
+    return F.when(F.rlike(text, pattern), _once(_once(parts, blocks), moved)).otherwise(F.array().cast(NO_SPANS))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def scan_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
