@@ -1,10 +1,12 @@
 """Exact deduplication by a compressed exchange of fingerprints.
 
-Each input partition sorts the fingerprints of its texts, codes them with
-Golomb codes and sends each owner of a fingerprint range its part. Owners
-answer with a bitmap that marks the fingerprints seen more than once. Only
-rows so marked are suspects: their texts, and no others, are shuffled and
-grouped by their bytes.
+Each task sorts the fingerprints of its texts, codes them with Golomb codes
+and sends each range of fingerprints to a relay. A relay merges the lists of
+many senders and passes each owner in its range one list, so that messages
+stay long however many senders and owners there are. Owners answer with a
+bitmap that marks the fingerprints seen more than once, which relays translate
+for each sender. Only rows so marked are suspects: their texts, and no others,
+are shuffled and grouped by their bytes.
 """
 
 from __future__ import annotations
@@ -25,9 +27,11 @@ from regiomart.llm import golomb
 from regiomart.llm.membership import bit_is_set, mark_members
 from regiomart.llm.storage import stored
 
-OWNER_DOCUMENTS = 1_000_000  # fingerprints that one owner compares
-LEAST_OWNERS = 64
-SENT = "sender int, owner int, count int, bits int, code binary, repeated binary, doc_ids array<bigint>, digests array<binary>, places array<int>"
+OWNER_DOCUMENTS = 1_000_000  # fingerprints that one owner, or one relay, compares
+RANGES = 64  # parts of a sender's list
+SENDER_DOCUMENTS = 1 << 17  # a task with more texts sends several lists
+MESSAGE = "count int, bits int, code binary, repeated binary"
+SENT = f"sender bigint, range int, {MESSAGE}, doc_ids array<bigint>, digests array<binary>, places array<int>"
 
 
 def _fold(text: pa.Array) -> pa.Array:
@@ -39,40 +43,92 @@ def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([b.column(0), _fold(b.column(1))], ["doc_id", "folded"])
 
 
-def _sender(owners: int):
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, digests = [], []
-        for b in batches:
-            ids += b.column(0).to_pylist()
-            digests += [hashlib.sha256(t.as_buffer()).digest() for t in _fold(b.column(1)).cast(pa.large_binary())]
-        if not ids:
-            return
-        prints = np.frombuffer(b"".join(d[:8] for d in digests), ">u8").astype(np.uint64)
-        order = np.argsort(prints, kind="stable")
-        # The upper half of a fingerprint says who owns it, in ranges of equal size.
-        owner = ((prints[order] >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
-        rows = []
-        for part in np.split(order, np.flatnonzero(np.diff(owner)) + 1):
-            own, places, counts = np.unique(prints[part], return_inverse=True, return_counts=True)
-            o = int(((own[0] >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32))
-            bits = max(1, int(math.log2(2 ** 64 / owners / len(own))))
-            first = np.uint64(-(-(o << 32) // owners) << 32)
-            rows.append({"sender": TaskContext.get().partitionId(), "owner": o, "count": len(own), "bits": bits, "code": golomb.encode(own - first, bits),
-                         "repeated": np.packbits(counts > 1, bitorder="little").tobytes(), "doc_ids": [ids[i] for i in part],
-                         "digests": [digests[i] for i in part], "places": places.tolist()})
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([("sender", pa.int32()), ("owner", pa.int32()), ("count", pa.int32()), ("bits", pa.int32()), ("code", pa.binary()), (
-            "repeated", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("digests", pa.list_(pa.binary())), ("places", pa.list_(pa.int32()))]))
-    return send
-
-
-def _answer(sent: pd.DataFrame) -> pd.DataFrame:
-    """An owner's reply to each sender: which of its fingerprints occur more than once anywhere."""
-    lists = [golomb.decode(*x) for x in zip(sent["code"], sent["count"], sent["bits"], strict=True)]
-    repeated = [np.unpackbits(np.frombuffer(r, np.uint8), bitorder="little")[:n] for r, n in zip(sent["repeated"], sent["count"], strict=True)]
-    _, which, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    twice = (counts > 1) | (np.bincount(which, np.concatenate(repeated)) > 0)
-    marks = np.split(twice[which], np.cumsum([len(x) for x in lists])[:-1])
-    return pd.DataFrame({"sender": sent["sender"], "owner": sent["owner"], "copies": [np.packbits(m, bitorder="little").tobytes() for m in marks]})
+def _share(prints: np.ndarray, shares: int) -> np.ndarray:
+    """Which of ``shares`` equal ranges each fingerprint lies in, by its upper half."""
+    return ((prints >> np.uint64(32)) * np.uint64(shares)) >> np.uint64(32)
+
+
+def _message(prints: np.ndarray, repeated: np.ndarray, shares: int) -> dict:
+    """Ascending distinct fingerprints of one share, coded, and a bitmap of those known to occur more than once."""
+    bits = max(1, int(math.log2(2 ** 64 / shares / len(prints))))
+    return {"count": len(prints), "bits": bits, "code": golomb.encode(prints - _first(int(_share(prints[:1], shares)[0]), shares), bits),
+            "repeated": np.packbits(repeated, bitorder="little").tobytes()}
+
+
+def _first(share: int, shares: int) -> np.uint64:
+    return np.uint64(-(-(share << 32) // shares) << 32)
+
+
+def _flags(bitmap: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")[:count].astype(bool)
+
+
+def _merged(messages: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each message's numbers, all distinct ones in order, and which of these occur more than once."""
+    lists = [golomb.decode(*x) for x in zip(messages["code"], messages["count"], messages["bits"], strict=True)]
+    repeated = np.concatenate([_flags(*x) for x in zip(messages["repeated"], messages["count"], strict=True)])
+    numbers, which, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    return lists, numbers, (counts > 1) | (np.bincount(which, repeated) > 0)
+
+
+def _marks(lists: list[np.ndarray], numbers: np.ndarray, twice: np.ndarray) -> list[bytes]:
+    """For each list a bitmap of its numbers that occur more than once."""
+    return [np.packbits(twice[np.searchsorted(numbers, x)], bitorder="little").tobytes() for x in lists]
+
+
+def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids, digests, lists = [], [], 0
+    for b in batches:
+        ids.append(b.column(0).to_numpy(zero_copy_only=False) if not b.column(0).null_count else np.array(b.column(0).to_pylist(), object))
+        digests.append(b"".join(hashlib.sha256(t.as_buffer()).digest() for t in _fold(b.column(1)).cast(pa.large_binary())))
+        if sum(map(len, ids)) >= SENDER_DOCUMENTS:
+            yield _list(ids, digests, lists)
+            ids, digests, lists = [], [], lists + 1
+    if sum(map(len, ids)):
+        yield _list(ids, digests, lists)
+
+
+def _list(ids: list[np.ndarray], digests: list[bytes], number: int) -> pa.RecordBatch:
+    """The messages of one list, a row per range, with the documents that they stand for."""
+    ids, digests = np.concatenate(ids), np.frombuffer(b"".join(digests), "V32")
+    prints = np.frombuffer(digests.tobytes(), ">u8")[::4].astype(np.uint64)
+    order = np.argsort(prints, kind="stable")
+    share = _share(prints[order], RANGES)
+    rows = []
+    for part in np.split(order, np.flatnonzero(np.diff(share)) + 1):
+        own, places, counts = np.unique(prints[part], return_inverse=True, return_counts=True)
+        rows.append({"sender": (TaskContext.get().partitionId() << 32) + number, "range": int(_share(own[:1], RANGES)[0]), **_message(own, counts > 1, RANGES),
+                     "doc_ids": ids[part].tolist(), "digests": [d.tobytes() for d in digests[part]], "places": places.tolist()})
+    return pa.RecordBatch.from_pylist(rows, SENT_ARROW)
+
+
+SENT_ARROW = pa.schema([("sender", pa.int64()), ("range", pa.int32()), ("count", pa.int32()), ("bits", pa.int32()), ("code", pa.binary()), ("repeated", pa.binary()),
+                        ("doc_ids", pa.list_(pa.int64())), ("digests", pa.list_(pa.binary())), ("places", pa.list_(pa.int32()))])
+
+
+def _relay(owners: int):
+    def relay(key: tuple, sent: pd.DataFrame) -> pd.DataFrame:
+        """One list for each owner, merged from all senders of this relay."""
+        _, numbers, twice = _merged(sent)
+        prints = numbers + _first(int(key[0]), RANGES)
+        owner = _share(prints, owners)
+        cuts = np.flatnonzero(np.diff(owner)) + 1
+        return pd.DataFrame([{"range": key[0], "relay": key[1], "owner": int(_share(p[:1], owners)[0]), **_message(p, t, owners)}
+                             for p, t in zip(np.split(prints, cuts), np.split(twice, cuts), strict=True)])
+    return relay
+
+
+def _answer(lists: pd.DataFrame) -> pd.DataFrame:
+    """An owner's reply to each relay: which of its fingerprints occur more than once anywhere."""
+    return lists[["range", "relay", "owner", "count"]].assign(copies=_marks(*_merged(lists)))
+
+
+def _deliver(sent: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+    """The owners' replies to a relay, translated for each of its senders."""
+    lists, numbers, _ = _merged(sent)
+    replies = replies.sort_values("owner")
+    twice = np.concatenate([_flags(*x) for x in zip(replies["copies"], replies["count"], strict=True)])
+    return sent[["sender", "range"]].assign(copies=_marks(lists, numbers, twice))
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
@@ -84,14 +140,17 @@ def find_copies(docs: DataFrame) -> DataFrame:
     hexadecimal.
     """
     texts = docs.select("doc_id", "text")
-    owners = max(LEAST_OWNERS, -(-docs.count() // OWNER_DOCUMENTS))
-    sent = stored(texts.mapInArrow(_sender(owners), SENT), "fingerprints")
-    replies = (sent.select("sender", "owner", "count", "bits", "code", "repeated")
-               .groupBy("owner").applyInPandas(_answer, "sender int, owner int, copies binary"))
+    relays = max(1, -(-docs.count() // (OWNER_DOCUMENTS * RANGES)))  # for each range; there are as many owners
+    sent = stored(texts.mapInArrow(_send, SENT), "fingerprints")
+    messages = sent.select("sender", "range", F.pmod(F.xxhash64("sender"), F.lit(relays)).alias("relay"), "count", "bits", "code", "repeated")
+    replies = (messages.groupBy("range", "relay").applyInPandas(_relay(relays * RANGES), f"range int, relay bigint, owner int, {MESSAGE}")
+               .groupBy("owner").applyInPandas(_answer, "range int, relay bigint, owner int, count int, copies binary"))
+    delivered = (messages.groupBy("range", "relay").cogroup(replies.groupBy("range", "relay"))
+                 .applyInPandas(_deliver, "sender bigint, range int, copies binary"))
     members = F.arrays_zip("doc_ids", "digests", "places")
-    rows = stored(sent.select("sender", "owner", members.alias("members")).join(replies, ["sender", "owner"])
-                  .select("sender", "owner", "copies", F.posexplode("members").alias("place", "m"))
-                  .select(F.col("m.doc_ids").alias("doc_id"), F.lower(F.hex("m.digests")).alias("text_sha256"), F.struct("sender", "owner", "place").alias("row"),
+    rows = stored(sent.select("sender", "range", members.alias("members")).join(delivered, ["sender", "range"])
+                  .select("sender", "range", "copies", F.posexplode("members").alias("place", "m"))
+                  .select(F.col("m.doc_ids").alias("doc_id"), F.lower(F.hex("m.digests")).alias("text_sha256"), F.struct("sender", "range", "place").alias("row"),
                           bit_is_set(F.col("copies"), F.col("m.places")).alias("suspect")), "copy-suspects")
     suspects = rows.where("suspect")
     wanted = suspects.select(F.col("doc_id").alias("wanted_id"))

@@ -1,10 +1,11 @@
+import hashlib
 import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from regiomart.llm import golomb, simhash
+from regiomart.llm import exact_dedup, golomb, simhash
 from regiomart.llm.components import components
 from regiomart.llm.exact_dedup import find_copies
 from regiomart.llm.membership import keep_chosen
@@ -32,6 +33,19 @@ def test_copies_equal_grouping_by_text(odd_docs, odd_rows, no_docs):
     assert find_copies(no_docs).count() == 0
 
 
+def test_copies_meet_through_many_relays_and_lists(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "OWNER_DOCUMENTS", 5)
+    monkeypatch.setattr(exact_dedup, "SENDER_DOCUMENTS", 40)
+    # Text n % 700 occurs up to three times, and every fourth document is a copy of one text.
+    docs = spark.range(0, 1600, 1, 6).selectExpr("id doc_id", "if(id % 4 = 0, 'Hot', concat('text ', id % 700)) text")
+    groups = defaultdict(list)
+    for r in docs.collect():
+        groups[fold(r.text)].append(r.doc_id)
+    rows = find_copies(docs).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows) == sorted((i, max(g), len(g), i == max(g)) for g in groups.values() for i in g)
+    assert {r.text_sha256 for r in rows} == {hashlib.sha256(t.encode()).hexdigest() for t in groups}
+
+
 def test_one_row_of_each_group_stays_whole(odd_docs, odd_rows, no_docs):
     left = keep_chosen(odd_docs, find_copies(odd_docs))
     assert left.columns == odd_docs.columns
