@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read the files instead of computing ``df`` again, and Spark
     then knows the table's real size when it picks a join.
     """
-    spark = df.sparkSession
-    path = f"{work_root(spark)}/steps/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return stored_parts([df], name)
+
+
+def stored_parts(parts: Iterable[DataFrame], name: str) -> DataFrame:
+    """One or more tables of the same columns, computed and written one after another and read back as one.
+
+    The plan of the result stays the same however many parts there are.
+    """
+    path = None
+    for df in parts:
+        path = path or f"{work_root(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex}"
+        df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

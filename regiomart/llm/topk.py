@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiomart.llm.storage import stored
+from regiomart.llm.storage import stored, stored_parts
 
 QUERY_BLOCK = 4096  # queries that are broadcast and scored at once
 BINS = 512
@@ -109,7 +109,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
     counts as filled up with zeros. Rows with the query's own id are left out,
     ties go to the smaller vec_id, and with fewer than ``k`` others all are
     returned. Rows with a null id, a null vector, or null or non-finite
-    components take no part.
+    components take no part. Rows that share a vec_id are candidates each; as a
+    query, the least of their vectors counts.
     """
     sound = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("whole")
@@ -117,11 +118,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
     vectors, queries = stored(usable(vectors), "vectors"), usable(queries)
     size = vectors.agg(F.max(F.sqrt(F.aggregate("whole", F.lit(0.0), lambda s, x: s + x * x))).alias("norm"), F.max(F.size("whole")).alias("width")).first()
     blocks = -(-queries.count() // QUERY_BLOCK)
-    found = vectors.sparkSession.createDataFrame([], "query_id bigint, vec_id bigint, score bigint")
-    for n in range(blocks if size.width else 0):
-        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == n).dropDuplicates(["vec_id"]).orderBy("vec_id").toArrow()
-        if part.num_rows:
-            width = max(size.width, max(part.column(1).combine_chunks().value_lengths().to_pylist()))
-            found = found.unionByName(_search(vectors, part.column(0).to_numpy(), _matrix(part.column(1).combine_chunks(), width), size.norm, k))
+
+    def found() -> Iterator[DataFrame]:
+        yield vectors.sparkSession.createDataFrame([], "query_id bigint, vec_id bigint, score bigint")
+        for n in range(blocks if size.width else 0):
+            part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == n).groupBy("vec_id").agg(F.min("whole").alias("whole")).orderBy("vec_id").toArrow()
+            if part.num_rows:
+                width = max(size.width, max(part.column(1).combine_chunks().value_lengths().to_pylist()))
+                yield _search(vectors, part.column(0).to_numpy(), _matrix(part.column(1).combine_chunks(), width), size.norm, k)
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return stored_parts(found(), "best-scores").withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

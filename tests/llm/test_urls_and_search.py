@@ -1,5 +1,7 @@
 import numpy as np
+import pytest
 
+from regiomart.llm import topk
 from regiomart.llm.topk import top_k
 from regiomart.llm.url_filter import filter_urls
 
@@ -16,7 +18,9 @@ def test_longest_rule_decides(spark):
     assert {r.verdict for r in filter_urls(pages, rules.limit(0), "other").collect()} == {"other"}
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [2, 4096])
+def test_top_k_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(topk, "QUERY_BLOCK", block)
     random = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in random.normal(0, 3, 6).round(1)]) for i in range(200)]
     vectors += [(i, vectors[3][1]) for i in range(300, 340)]  # ties
@@ -35,3 +39,8 @@ def test_top_k_with_few_or_no_rows(spark):
     three = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [2.0])], "vec_id bigint, embedding array<double>")
     assert [(r.rank, r.vec_id) for r in top_k(three, three.where("vec_id = 0"), 5).orderBy("rank").collect()] == [(1, 1), (2, 2)]
     assert top_k(three, three.limit(0)).count() == top_k(three.limit(0), three).count() == 0
+
+
+def test_rows_sharing_an_id_are_candidates_each(spark):
+    rows = spark.createDataFrame([(0, [2.0]), (0, [1.0]), (1, [3.0]), (1, [4.0])], "vec_id bigint, embedding array<double>")
+    assert sorted((r["rank"], r.vec_id, r.score) for r in top_k(rows, rows.where("vec_id = 0")).collect()) == [(1, 1, 4 * 256 ** 2), (2, 1, 3 * 256 ** 2)]
