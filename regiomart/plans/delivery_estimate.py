@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from regiomart.functions import floored_days
 from regiomart.sources import MarketplaceTables, read_stored, store_table
+from regiomart.sources.store import new_version
 
 FEATURES = ("lane", "promised_days", "seller_id", "product_category_name")
 TRUST = 100  # orders at which a feature's effect counts half
@@ -44,18 +45,24 @@ def _with_effect(rows: DataFrame, feature: str, effects: DataFrame) -> DataFrame
 
 
 def fit_delivery_days(spark: SparkSession, tables: MarketplaceTables, until: dt.datetime, root: str | None = None) -> None:
-    """Learn from the orders purchased and delivered before ``until`` and store the model."""
+    """Learn from the orders purchased and delivered before ``until`` and store the model.
+
+    Each fit has tables of its own. The model names them and is stored last, so
+    a fit that stops half way leaves the earlier model as it was.
+    """
+    parts = f"{MODEL}_parts/{new_version()}"
     past = tables.order_headers.where((F.col("order_purchase_timestamp") < F.lit(until)) & (F.col("order_delivered_customer_date") < F.lit(until)))
-    store_table(_described(tables, past), f"{MODEL}/past", root)
-    rows = read_stored(spark, f"{MODEL}/past", root=root)
-    store_table(rows.agg(_median(F.col("delivery_days")).alias("effect")), f"{MODEL}/level", root)
-    rows = rows.withColumn("estimate", F.lit(read_stored(spark, f"{MODEL}/level", root=root).first().effect).cast("double"))
+    store_table(_described(tables, past), f"{parts}/past", root)
+    rows = read_stored(spark, f"{parts}/past", root=root)
+    level = rows.agg(_median(F.col("delivery_days")).alias("level")).first().level
+    rows = rows.withColumn("estimate", F.lit(level).cast("double"))
     for feature in FEATURES:
         left = F.col("delivery_days") - F.col("estimate")
         n = F.count(F.lit(1))
         effects = rows.where(F.col(feature).isNotNull()).groupBy(F.col(feature).cast("string").alias("value")).agg((_median(left) * n / (n + TRUST)).alias("effect"))
-        store_table(effects, f"{MODEL}/{feature}", root)
-        rows = _with_effect(rows, feature, read_stored(spark, f"{MODEL}/{feature}", root=root))
+        store_table(effects, f"{parts}/{feature}", root)
+        rows = _with_effect(rows, feature, read_stored(spark, f"{parts}/{feature}", root=root))
+    store_table(spark.createDataFrame([(level, parts)], "level double, parts string").coalesce(1), MODEL, root)
 
 
 def estimate_delivery_days(spark: SparkSession, tables: MarketplaceTables, orders: DataFrame, root: str | None = None) -> DataFrame:
@@ -64,8 +71,8 @@ def estimate_delivery_days(spark: SparkSession, tables: MarketplaceTables, order
     An order of several sellers or categories gets the mean of their estimates.
     Where nothing could be learned, the estimate is the promise.
     """
-    level = read_stored(spark, f"{MODEL}/level", root=root).first().effect
+    level, parts = read_stored(spark, MODEL, root=root).select("level", "parts").first()
     rows = _described(tables, orders).withColumn("estimate", F.coalesce(F.lit(level).cast("double"), F.col("promised_days").cast("double"), F.lit(0.0)))
     for feature in FEATURES:
-        rows = _with_effect(rows, feature, read_stored(spark, f"{MODEL}/{feature}", root=root))
+        rows = _with_effect(rows, feature, read_stored(spark, f"{parts}/{feature}", root=root))
     return rows.groupBy("order_id").agg(F.greatest(F.avg("estimate"), F.lit(0.0)).alias("estimated_days"), F.first("promised_days").alias("promised_days"))

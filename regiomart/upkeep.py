@@ -13,7 +13,7 @@ from regiomart.functions import revenue
 from regiomart.plans import national as N
 from regiomart.plans.fact import build_fact
 from regiomart.schemas import FACT_COLUMNS, RAW_SCHEMAS, TABLE_NAMES
-from regiomart.sources import MarketplaceTables, read_stored, read_tables, store_table, work_root
+from regiomart.sources import MarketplaceTables, fs, read_stored, read_tables, store_table, work_root
 from regiomart.sources.store import new_version
 
 NEED_AN_ORDER = ("order_items", "order_reviews")
@@ -35,16 +35,21 @@ def clean_tables_build(spark: SparkSession, tables_dir: str, names: dict[str, st
     lines and reviews of unknown orders go to ``set_aside/<table>``, unchanged.
     """
     tables = read_tables(spark, tables_dir, names=names)
-    known = tables.order_headers.select("order_id").distinct()
+    known = tables.order_headers.select("order_id").distinct().withColumn("_known", F.lit(True))
     counts = []
     for name in TABLE_NAMES:
         rows, aside = tables.get(name), F.lit(0).cast("bigint")
-        single = rows.distinct()
         if name in NEED_AN_ORDER:
-            store_table(single.join(known, "order_id", "left_anti").select(*RAW_SCHEMAS[name].fieldNames()), f"set_aside/{name}", root)
-            single = single.join(known, "order_id", "left_semi").select(*RAW_SCHEMAS[name].fieldNames())
+            columns = RAW_SCHEMAS[name].fieldNames()
+            # Repeats are found once; both parts are written from the result.
+            checked = store_table(rows.distinct().join(known, "order_id", "left"), f"checked/{name}", root)
+            single = spark.read.parquet(checked)
+            store_table(single.where("_known is null").select(*columns), f"set_aside/{name}", root)
+            store_table(single.where("_known").select(*columns), f"clean/{name}", root)
+            fs.delete_folder(spark, checked)
             aside = F.col("set_aside_rows")
-        store_table(single, f"clean/{name}", root)
+        else:
+            store_table(rows.distinct(), f"clean/{name}", root)
         count = lambda df, label: df.agg(F.count(F.lit(1)).alias(label), F.lit(name).alias("table_name"))
         row = count(rows, "rows_read").join(count(read_stored(spark, f"clean/{name}", root=root), "kept_rows"), "table_name")
         if name in NEED_AN_ORDER:

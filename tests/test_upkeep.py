@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from regiomart.functions import floored_days
 from regiomart.jobs import delivery_days_estimate
+from regiomart.plans import delivery_estimate
 from regiomart.plans.fact import build_fact
-from regiomart.sources import read_stored, read_tables
+from regiomart.sources import read_stored, read_tables, store_table
 from regiomart.upkeep import clean_tables_build, publish_reports, read_monthly_fact, refresh_fact
 
 
@@ -50,6 +51,25 @@ def test_reports_need_a_stored_fact(spark, work):
         publish_reports(spark, work)
 
 
+def test_a_stopped_fit_leaves_the_earlier_model(spark, data_root, work, monkeypatch):
+    tables = read_tables(spark, os.path.join(data_root, "sf0.001"))
+    estimates = lambda: sorted(map(tuple, delivery_estimate.estimate_delivery_days(spark, tables, tables.order_headers, work).collect()))
+    delivery_estimate.fit_delivery_days(spark, tables, dt.datetime(2018, 7, 1), work)
+    before = estimates()
+
+    def failing(df, name, root=None):
+        if name.endswith("seller_id"):
+            raise OSError("no space left")
+        return store_table(df, name, root)
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(delivery_estimate, "store_table", failing)
+        delivery_estimate.fit_delivery_days(spark, tables, dt.datetime(2017, 9, 1), work)
+    assert estimates() == before
+    delivery_estimate.fit_delivery_days(spark, tables, dt.datetime(2017, 9, 1), work)
+    assert estimates() != before
+
+
 def test_estimates_beat_the_promise(spark, data_root, work):
     folder = os.path.join(data_root, "sf0.01")
     orders = read_tables(spark, folder).order_headers.dropDuplicates(["order_id"])
