@@ -25,6 +25,7 @@ REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], tuple[str, ...]]] = {
     "monthly_state_trade": (N.monthly_state_trade, ("month", "state")),
     "lane_late_rate": (N.lane_late_rate, ("seller_state", "customer_state")),
 }
+FILE_LINES = 1_000_000  # of a month of the stored fact
 MONTHS = "month string, folder string, line_count bigint, revenue decimal(22,2), total decimal(38,0), parity bigint"
 
 
@@ -95,7 +96,8 @@ def refresh_fact(spark: SparkSession, tables: MarketplaceTables, root: str | Non
     changed = [m for m in now if digest(now[m]) != digest((before or {}).get(m))]
     folder = f"{work_root(spark, root)}/tables/monthly_fact_rows/{new_version()}"
     if changed:
-        fact.where(F.col("month").isin(changed)).repartition("month", F.pmod(F.xxhash64("order_id"), F.lit(64))).write.partitionBy("month").parquet(folder)
+        parts = F.create_map(*[F.lit(x) for m in changed for x in (m, -(-now[m].line_count // FILE_LINES))])
+        fact.where(F.col("month").isin(changed)).repartition("month", F.pmod(F.xxhash64("order_id"), parts[F.col("month")])).write.partitionBy("month").parquet(folder)
     if changed or before is None or before.keys() != now.keys():
         rows = [(m, f"{folder}/month={m}" if m in changed else before[m].folder, r.line_count, r.revenue, r.total, r.parity) for m, r in now.items()]
         store_table(spark.createDataFrame(rows, MONTHS).coalesce(1), "monthly_fact", root)
