@@ -12,15 +12,6 @@ KNOWN_WORDS = 100_000
 TABLE = 1 << 16
 PREFIXES = (None, 4, 5)  # whole words, and the beginnings that inflected forms share
 
-#: Frequent words that tell a language.
-FUNCTION_WORDS = {
-    "en": "the of and to in is was for with that this are by on it",
-    "de": "der die das und ist nicht mit von zu ein den sich auf für im",
-    "fr": "le les des et est dans pour une du que qui sur pas par la",
-    "es": "el los las una que con por para se del es en lo como y",
-}
-LANGUAGE_OF = {w: n for n, words in reversed(list(enumerate(FUNCTION_WORDS.values()))) for w in words.split()}
-
 
 class WordRows:
     """Numbers the words of texts and keeps each one's table rows; forgets them all when there are too many."""
@@ -31,14 +22,12 @@ class WordRows:
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.rows = np.zeros((0, len(PREFIXES)), np.uint16)
-        self.language = np.zeros(0, np.int8)
 
     def learn(self, words: list[str]) -> None:
         """Take in words that have no number yet."""
         rows = [[crc32(w[:n].encode("utf-8", "replace"), i) % TABLE for i, n in enumerate(PREFIXES)] for w in words]
         self.numbers |= zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=False)
         self.rows = np.concatenate([self.rows, np.array(rows, np.uint16)])
-        self.language = np.concatenate([self.language, np.array([LANGUAGE_OF.get(w, len(FUNCTION_WORDS)) for w in words], np.int8)])
 
     def number(self, texts: list[str | None]) -> list[np.ndarray]:
         """For each text the numbers of its words, in order and in lower case."""
