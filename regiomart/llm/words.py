@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 
 WORD = re.compile(r"\w+")
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 30_000
 TABLE = 1 << 16
 PREFIXES = (None, 4, 5)  # whole words, and the beginnings that inflected forms share
 
