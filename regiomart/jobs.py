@@ -39,6 +39,7 @@ from regiomart.plans.lanes import PERIOD, add_lane_summaries, lane_summaries, la
 from regiomart.plans.mart import REVIEW_EACH, REVIEW_MEAN, build_mart
 from regiomart.plans.ledger import build_ledger
 from regiomart.plans.misspellings import misspelt_city_names as find_misspellings
+from regiomart.plans.star import build_star, read_star, star_sales
 from regiomart.plans.waiting import REPORT_TIME
 from regiomart.plans.waiting import lead_time_with_open_orders as waiting_times
 from regiomart.schemas import BUY, DEFAULT_STATE, MART_SCHEMA, METRO, SELL
@@ -400,6 +401,14 @@ def delivery_days_estimate(spark: SparkSession, tables_dir: str, since: dt.datet
     return estimate_delivery_days(spark, t, t.order_headers.where(F.col("order_purchase_timestamp") >= F.lit(since)), root)
 
 
+def bad_review_warning(spark: SparkSession, tables_dir: str, since: dt.datetime = dt.datetime(2018, 7, 1), root: str | None = None) -> DataFrame:
+    """The chance of one or two stars for each order delivered from ``since`` on, learned from what was known before."""
+    from regiomart.plans.review_warning import estimate_bad_reviews, fit_bad_reviews
+    t = _tables(spark, tables_dir)
+    fit_bad_reviews(spark, t, since, root)
+    return estimate_bad_reviews(spark, t, t.order_headers.where(F.col("order_delivered_customer_date") >= F.lit(since)), root)
+
+
 # ---------------------------------------------------------------- lanes, hubs, baskets and misspelt names
 
 def lead_time_with_open_orders(spark: SparkSession, tables_dir: str, at: dt.datetime = REPORT_TIME) -> DataFrame:
@@ -442,6 +451,12 @@ def order_ledger_build(spark: SparkSession, tables_dir: str, root: str | None =
     return build_ledger(spark, _tables(spark, tables_dir), root)
 
 
+def bi_star_schema_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store the national sales with day, seller, customer and product tables around them; return every sale as read back through its keys."""
+    build_star(spark, _tables(spark, tables_dir), root)
+    return star_sales(read_star(spark, root))
+
+
 # ---------------------------------------------------------------- per-table steps and checks
 
 def order_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

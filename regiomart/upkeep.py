@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from regiomart.functions import revenue
 from regiomart.plans import national as N
 from regiomart.plans.fact import build_fact
+from regiomart.plans.restatement import restate_revenue
 from regiomart.schemas import FACT_COLUMNS, RAW_SCHEMAS, TABLE_NAMES
 from regiomart.sources import MarketplaceTables, fs, read_stored, read_tables, store_table, work_root
 from regiomart.sources.store import new_version
@@ -65,6 +66,13 @@ def read_clean_tables(spark: SparkSession, root: str | None = None) -> Marketpla
     return MarketplaceTables(**{name: read_stored(spark, f"clean/{name}", root=root) for name in TABLE_NAMES})
 
 
+def revenue_restatement(spark: SparkSession, tables_dir: str, names: dict[str, str] | None = None, root: str | None = None) -> DataFrame:
+    """Store clean tables, then every state's revenue and share with each order line counted once, beside the reported figures."""
+    clean_tables_build(spark, tables_dir, names, root)
+    store_table(restate_revenue(read_tables(spark, tables_dir, names=names), read_clean_tables(spark, root)), "restated_revenue", root)
+    return read_stored(spark, "restated_revenue", root=root)
+
+
 def read_monthly_fact(spark: SparkSession, root: str | None = None) -> DataFrame:
     """The fact that ``refresh_fact`` keeps; raises if there is none yet."""
     folders = [r.folder for r in read_stored(spark, "monthly_fact", root=root).select("folder").collect()]
