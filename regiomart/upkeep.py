@@ -91,7 +91,9 @@ def refresh_fact(spark: SparkSession, tables: MarketplaceTables, root: str | Non
     the number of rows, the sum and the parity of their hashes.
     """
     month = F.coalesce(F.substring(F.col("order_purchase_timestamp").cast("string"), 1, 7), F.lit("undated"))
-    fact = build_fact(tables).withColumn("month", month)
+    # The raw tables are joined once; both the digests and the months are made from the result.
+    joined = store_table(build_fact(tables).withColumn("month", month), "joined_fact", root)
+    fact = spark.read.parquet(joined)
     marked = [F.col(c) for c in FACT_COLUMNS] + [F.col(c).isNull() for c in FACT_COLUMNS]
     now = {r.month: r for r in fact.groupBy("month").agg(
         F.count(F.lit(1)).alias("line_count"), revenue().alias("revenue"),
@@ -109,6 +111,7 @@ def refresh_fact(spark: SparkSession, tables: MarketplaceTables, root: str | Non
     if changed or before is None or before.keys() != now.keys():
         rows = [(m, f"{folder}/month={m}" if m in changed else before[m].folder, r.line_count, r.revenue, r.total, r.parity) for m, r in now.items()]
         store_table(spark.createDataFrame(rows, MONTHS).coalesce(1), "monthly_fact", root)
+    fs.delete_folder(spark, joined)
     report = [(f"{m}-01", r.line_count, r.revenue, m in changed) for m, r in now.items() if m != "undated"]
     return spark.createDataFrame(report, "month string, line_count bigint, revenue decimal(22,2), rewritten boolean").withColumn("month", F.to_date("month"))
 

@@ -20,6 +20,18 @@ def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
 
+def test_refresh_joins_the_raw_tables_once(spark, folder, work):
+    tables, read = read_tables(spark, folder), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(order_id):
+        read.add(1)
+        return order_id
+
+    refresh_fact(spark, replace(tables, order_items=tables.order_items.withColumn("order_id", counted.asNondeterministic()("order_id"))), work)
+    assert read.value == tables.order_items.count()
+
+
 def test_refresh_rewrites_only_changed_months(spark, folder, work):
     tables = read_tables(spark, folder)
     march = F.trunc(F.to_date("order_purchase_timestamp"), "month") == dt.date(2018, 3, 1)
