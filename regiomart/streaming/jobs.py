@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from regiomart.schemas import DEFAULT_STATE, MART_SCHEMA
 from regiomart.sources import read_stored, read_tables, work_root
+from regiomart.sources.arranged import read_arranged, store_arranged
 from regiomart.streaming import queries as Q
 from regiomart.streaming.lateness import PART, lateness, latest_deliveries
 from regiomart.streaming.sinks import appended, run_append, run_snapshots, run_updates
@@ -43,13 +44,20 @@ def _snapshot_job(spark, stream, name, root, available_now, processing_time, fin
     return _finish([q], spark, available_now, lambda: read_stored(spark, name, root=root))
 
 
+def _arranged(lookup: DataFrame, name: str, key: str, root: str | None) -> DataFrame:
+    """A fixed lookup in buckets of its key: shuffled once at the start instead of in every micro-batch."""
+    store_arranged(lookup, f"lookups/{name}", key, root=root)
+    return read_arranged(lookup.sparkSession, f"lookups/{name}", key, root)
+
+
 def streaming_state_revenue(spark: SparkSession, landing_dir: str, tables_dir: str, root: str | None = None,
                             available_now: bool = True, max_files_per_trigger: int | None = None,
                             processing_time: str | None = None):
     """Running sell-side and buy-side revenue and lines per state as order lines arrive."""
     items = read_stream(spark, landing_dir, "order_items", max_files_per_trigger)
     tables = read_tables(spark, tables_dir)
-    return _snapshot_job(spark, Q.seller_sales(items, tables), "streaming_state_revenue", root, available_now,
+    buyers = _arranged(Q.order_buyers(tables), "streaming_state_revenue/buyers", "order_id", root)
+    return _snapshot_job(spark, Q.seller_sales(items, buyers), "streaming_state_revenue", root, available_now,
                          processing_time, lambda sales: Q.state_revenue(sales, tables.sellers))
 
 

@@ -16,15 +16,19 @@ from regiomart.schemas import BUY, DEFAULT_STATE, DELIVERED, SELL
 from regiomart.sources.tables import MarketplaceTables
 
 
-def seller_sales(items: DataFrame, tables: MarketplaceTables) -> DataFrame:
-    """Running revenue and lines per seller and buyer state (reviews play no part).
+def order_buyers(tables: MarketplaceTables) -> DataFrame:
+    """The buyer's state of each order, ``order_id`` and ``customer_state``; repeated rows multiply."""
+    return with_customers(tables.order_headers.select("order_id", "customer_id"),
+                          tables.customers.select("customer_id", "customer_state")).select("order_id", "customer_state")
+
+
+def seller_sales(items: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Running revenue and lines per seller and buyer state, given the ``order_buyers`` (reviews play no part).
 
     A busy seller's lines are added up before they are shuffled; joined with
     the sellers first, they would all go to one task.
     """
-    lines = with_orders(items.select("order_id", "seller_id", "price"),
-                        tables.order_headers.select("order_id", "customer_id"))
-    lines = with_customers(lines, tables.customers.select("customer_id", "customer_state"))
+    lines = with_orders(items.select("order_id", "seller_id", "price"), buyers)
     return lines.groupBy("seller_id", "customer_state").agg(F.sum("price").alias("price"), F.count(F.lit(1)).alias("lines"))
 
 

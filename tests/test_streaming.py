@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from regiomart import jobs
 from regiomart.operators import aggregates as A
-from regiomart.sources import read_stored
+from regiomart.sources import read_stored, read_tables
 from regiomart.streaming import jobs as S
+from regiomart.streaming import queries as Q
 from regiomart.streaming.lateness import SELLER_LATENESS_SQL
 from regiomart.streaming.queries import daily_order_rows
 from regiomart.streaming.sinks import run_snapshots
@@ -123,3 +124,15 @@ def test_seller_lateness_keeps_the_ten_latest_deliveries(spark, data_root, tmp_p
         spark, landing, folder, root=root, max_files_per_trigger=2))
     want = duck_connection(folder).sql(SELLER_LATENESS_SQL).fetchall()
     assert rows(got) == sorted(want, key=repr)
+
+
+def test_state_revenue_batches_shuffle_only_the_arriving_lines(spark, data_root, tmp_path):
+    tables = read_tables(spark, f"{data_root}/sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        buyers = S._arranged(Q.order_buyers(tables), "buyers", "order_id", str(tmp_path))
+        plan = Q.seller_sales(tables.order_items, buyers)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning(order_id") == 1 and "customer_id" not in plan
