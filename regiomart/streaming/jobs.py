@@ -11,6 +11,7 @@ started queries are returned instead.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,9 +149,13 @@ def streaming_mart_append(spark: SparkSession, landing_dir: str, tables_dir: str
                           max_files_per_trigger: int | None = None, processing_time: str | None = None):
     """Append the state's mart rows as order lines arrive; returns the appended table."""
     items = read_stream(spark, landing_dir, "order_items", max_files_per_trigger)
-    stream = Q.mart_rows(items, read_tables(spark, tables_dir), state)
     path = mart_stream_path(spark, state, root)
     name = f"streaming_mart/state={quote(state, safe='')}"
+    tables = read_tables(spark, tables_dir)
+    tables = replace(tables, order_headers=_arranged(tables.order_headers, f"{name}/orders", "order_id", root),
+                     order_reviews=_arranged(tables.order_reviews.select("order_id", "review_score"), f"{name}/reviews", "order_id", root),
+                     customers=_arranged(tables.customers.drop("customer_unique_id"), f"{name}/customers", "customer_id", root))
+    stream = Q.mart_rows(items, tables, state)
     q = run_append(stream, path, _checkpoint(spark, name, root), available_now, processing_time)
     return _finish([q], spark, available_now, lambda: appended(spark, path).select(
         *[F.col(f.name).cast(f.dataType) for f in MART_SCHEMA]))
