@@ -21,8 +21,8 @@ from regiomart.schemas import DEFAULT_STATE, MART_SCHEMA
 from regiomart.sources import read_stored, read_tables, work_root
 from regiomart.sources.arranged import read_arranged, store_arranged
 from regiomart.streaming import queries as Q
-from regiomart.streaming.lateness import PART, lateness, latest_deliveries
-from regiomart.streaming.sinks import appended, run_append, run_snapshots, run_updates
+from regiomart.streaming.lateness import lateness, latest_deliveries, order_sellers, seller_deliveries
+from regiomart.streaming.sinks import appended, run_append, run_merged, run_snapshots
 from regiomart.streaming.sources import read_stream
 
 
@@ -81,10 +81,6 @@ def streaming_seller_review_scores(spark: SparkSession, landing_dir: str, tables
     return _snapshot_job(spark, stream, "streaming_seller_review_scores", root, available_now, processing_time)
 
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 LATEST_DELIVERIES = "streaming_seller_lateness"
 
 
@@ -98,15 +94,9 @@ def streaming_seller_lateness(spark: SparkSession, landing_dir: str, tables_dir:
                               processing_time: str | None = None):
     """Each seller's late deliveries among their ten latest, as orders arrive."""
     orders = read_stream(spark, landing_dir, "order_headers", max_files_per_trigger)
-    stream = latest_deliveries(orders, read_tables(spark, tables_dir).order_items)
-    checkpoint = _checkpoint(spark, LATEST_DELIVERIES, root)
-    # Keyed state needs this store; a query keeps the one it was started with.
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        query = run_updates(stream, LATEST_DELIVERIES, PART, checkpoint, root, available_now, processing_time)
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    sellers = _arranged(order_sellers(read_tables(spark, tables_dir).order_items), f"{LATEST_DELIVERIES}/sellers", "order_id", root)
+    query = run_merged(seller_deliveries(orders, sellers), LATEST_DELIVERIES, latest_deliveries,
+                       _checkpoint(spark, LATEST_DELIVERIES, root), root, available_now, processing_time)
     return _finish([query], spark, available_now, lambda: current_seller_lateness(spark, root))
 
 

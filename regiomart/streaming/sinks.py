@@ -44,13 +44,14 @@ def run_snapshots(stream: DataFrame, name: str, checkpoint: str, root: str | Non
     return writer.start()
 
 
-def run_updates(stream: DataFrame, name: str, key: list[str], checkpoint: str, root: str | None = None,
-                available_now: bool = True, processing_time: str | None = None, keep: int = KEPT_SNAPSHOTS):
-    """Keep table ``name`` current from a stream that only puts out changed rows.
-
-    Each micro-batch writes the newest version anew with the rows of its keys
-    replaced. A batch that is repeated after a stop replaces them with the same
-    rows. Versions are named and dropped as in ``run_snapshots``."""
+def run_merged(stream: DataFrame, name: str, merge: Callable[[DataFrame], DataFrame], checkpoint: str, root: str | None = None,
+               available_now: bool = True, processing_time: str | None = None, keep: int = KEPT_SNAPSHOTS):
+    """Keep table ``name`` current from arriving rows of the same columns.
+
+    Each micro-batch writes what ``merge`` makes of the newest version's rows
+    and the arriving ones. Rows that come again must change nothing, as a batch
+    is repeated after a stop. Versions are named and dropped as in
+    ``run_snapshots``."""
     spark = stream.sparkSession
     base = table_dir(spark, name, root)
     written: list[str] = []
@@ -58,17 +59,14 @@ def run_updates(stream: DataFrame, name: str, key: list[str], checkpoint: str, r
     def write(batch: DataFrame, batch_id: int) -> None:
         before = latest_version(spark, base)
         if before:
-            changed = batch.persist()
-            batch = spark.read.schema(stream.schema).parquet(before).join(changed.select(*key).distinct(), key, "left_anti").unionByName(changed)
+            batch = spark.read.schema(stream.schema).parquet(before).unionByName(batch)
         version = f"{base}/{new_version()}"
-        batch.write.mode("errorifexists").parquet(version)
+        merge(batch).write.mode("errorifexists").parquet(version)
         written.append(version)
         while len(written) > keep:
             fs.delete_folder(spark, written.pop(0))
-        if before:
-            changed.unpersist()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 

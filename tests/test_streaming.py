@@ -12,7 +12,7 @@ from regiomart.operators import aggregates as A
 from regiomart.sources import read_stored, read_tables
 from regiomart.streaming import jobs as S
 from regiomart.streaming import queries as Q
-from regiomart.streaming.lateness import SELLER_LATENESS_SQL
+from regiomart.streaming.lateness import SELLER_LATENESS_SQL, latest_deliveries, order_sellers, seller_deliveries
 from regiomart.streaming.queries import daily_order_rows
 from regiomart.streaming.sinks import run_snapshots
 from regiomart.streaming.sources import read_stream
@@ -126,6 +126,13 @@ def test_seller_lateness_keeps_the_ten_latest_deliveries(spark, data_root, tmp_p
     assert rows(got) == sorted(want, key=repr)
 
 
+def test_seller_lateness_drops_older_deliveries_before_the_shuffle(spark, data_root):
+    tables = read_tables(spark, f"{data_root}/sf0.001")
+    latest = latest_deliveries(seller_deliveries(tables.order_headers, order_sellers(tables.order_items)))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2 and "Pandas" not in plan and "Python" not in plan
+
+
 def test_state_revenue_batches_shuffle_only_the_arriving_lines(spark, data_root, tmp_path):
     tables = read_tables(spark, f"{data_root}/sf0.001")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
