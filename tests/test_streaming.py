@@ -126,11 +126,15 @@ def test_seller_lateness_keeps_the_ten_latest_deliveries(spark, data_root, tmp_p
     assert rows(got) == sorted(want, key=repr)
 
 
-def test_seller_lateness_drops_older_deliveries_before_the_shuffle(spark, data_root):
-    tables = read_tables(spark, f"{data_root}/sf0.001")
-    latest = latest_deliveries(seller_deliveries(tables.order_headers, order_sellers(tables.order_items)))
+def test_seller_lateness_drops_older_deliveries_before_the_shuffle(spark):
+    orders = spark.range(30).selectExpr(
+        "format_string('o%02d', id % 15) order_id", "'delivered' order_status", "timestamp_ntz'2018-01-01' order_purchase_timestamp",
+        "timestamp_ntz'2018-01-10' order_estimated_delivery_date", "timestamp_ntz'2018-01-02' + make_dt_interval(int(id % 15)) order_delivered_customer_date")
+    items = spark.range(30).selectExpr("format_string('o%02d', id % 15) order_id", "'s' seller_id")
+    latest = latest_deliveries(seller_deliveries(orders, order_sellers(items)))
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") == 2 and "Pandas" not in plan and "Python" not in plan
+    assert sorted((r.order_id, r.late) for r in latest.collect()) == [(f"o{i:02d}", i > 8) for i in range(5, 15)]
 
 
 def test_state_revenue_batches_shuffle_only_the_arriving_lines(spark, data_root, tmp_path):
