@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from regiomart.llm.mixing import mix_sources
-from regiomart.llm.packing import Corpus, LexicalIndex, _shards, pack_documents
+from regiomart.llm.packing import Corpus, LexicalIndex, _chunk_ids, _counted, _shards, _tokenized, pack_documents
 from tests.llm.conftest import made_up_text
 
 
@@ -107,3 +107,14 @@ def test_long_documents_are_packed_before_more_are_read():
         assert read - packed < 2 * most + 350_000
         packed += sum(sizes)
     assert packed == read
+
+
+def test_chunks_are_remembered_until_all_texts_are_tokenised():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenize = _tokenized(file.read(), "<u2")
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["a few words"]})
+    for _ in range(2):
+        (tokens,) = tokenize([texts])
+    assert _chunk_ids.cache_info().currsize == 1 and _chunk_ids.cache_info().hits
+    (counts,) = _counted("<u2", 1 << 16)([tokens.select(["ids"])])
+    assert _chunk_ids.cache_info().currsize == 0 and counts.column(1)[-1].as_py() == len(tokens.column(1)[0].as_py()) // 2

@@ -1,6 +1,8 @@
 """The chained stages on odd rows, on empty tables, and on copies and insults made up for the test."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.conftest import made_up_text
@@ -45,3 +47,21 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert ids["exact copies"] == {*range(20, 400), *exact, *near}
     assert ids["near copies"] == {*range(20, 400), *exact}
     assert ids["source weights"] <= ids["near copies"] and ids["packing"] == ids["source weights"]
+
+
+def test_python_gets_few_whole_texts_at_a_time_even_when_a_result_is_written_later(spark, tmp_path, monkeypatch):
+    docs = spark.range(3 * corpus_pipeline.TEXTS_AT_ONCE, numPartitions=1).select(F.col("id").alias("doc_id"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["rows"])
+
+    monkeypatch.setattr(corpus_pipeline, "pack_documents", lambda docs: docs.mapInArrow(sizes, "rows bigint"))
+    before = spark.conf.get(corpus_pipeline.ROWS_AT_ONCE)
+    try:
+        for given, expected in ((10_000, [corpus_pipeline.TEXTS_AT_ONCE] * 3), (0, [corpus_pipeline.TEXTS_AT_ONCE] * 3), (300, [300] * 5)):
+            spark.conf.set(corpus_pipeline.ROWS_AT_ONCE, given)
+            packed = dict(corpus_pipeline.STAGES)["packing"](spark, docs, str(tmp_path))
+            assert [r.rows for r in packed.collect()] == expected
+    finally:
+        spark.conf.set(corpus_pipeline.ROWS_AT_ONCE, before)
