@@ -118,3 +118,24 @@ def test_chunks_are_remembered_until_all_texts_are_tokenised():
     assert _chunk_ids.cache_info().currsize == 1 and _chunk_ids.cache_info().hits
     (counts,) = _counted("<u2", 1 << 16)([tokens.select(["ids"])])
     assert _chunk_ids.cache_info().currsize == 0 and counts.column(1)[-1].as_py() == len(tokens.column(1)[0].as_py()) // 2
+
+
+def test_texts_are_tokenised_as_by_the_whole_tokenizer():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    random = np.random.default_rng(1)
+    signs = [*"abTsS '\u2019.,<|>-_09\u00b2\u03a3\u03c3\u0391\u0130\u0131\u1e9e\u00c9\u01c5\u0307\u0331H\n\t\x1c\x85\u3000\ud55c\u65e5", "<|endoftext|>", "'LL", "don't", " ", " "]
+    texts = ["".join(random.choice(signs, random.integers(0, 25))) for _ in range(20_000)] + ["\u0130.", "", None]  # made up for this test
+    with open(file, encoding="utf-8") as definition:
+        (tokens,) = _tokenized(definition.read(), "<u2")([pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})])
+    for text, ids in zip(texts, tokens.column(1).to_pylist(), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], text
+
+
+def test_a_word_is_tokenised_once_whatever_marks_follow():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    _chunk_ids.cache_clear()
+    list(_tokenized(definition, "<u2")([pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["harbour, Harbour! harbour", "Harbour, harbour..."]})]))
+    assert set(_chunk_ids(definition)) == {"", "harbour", ",", "!", "..."}
+    _chunk_ids.cache_clear()
